@@ -516,18 +516,18 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the enriched order-line fact and replace ``silver/order_lines``; returns it."""
-    return Lakehouse(spark).overwrite(_fact(spark, root), "silver", "order_lines")
+    return Lakehouse(spark, source=root).overwrite(_fact(spark, root), "silver", "order_lines")
 
 
 def top_products_job(spark: SparkSession, root: str) -> DataFrame:
     order = [F.col("times_ordered").desc()] + [F.col(c).asc_nulls_first() for c in ["product_id", "product_name", "department", "aisle"]]
     mart = stamp(top_products(_fact(spark, root)), "_gold_ts")
-    return Lakehouse(spark).overwrite(mart, "gold", "top_products").orderBy(*order)
+    return Lakehouse(spark, source=root).overwrite(mart, "gold", "top_products").orderBy(*order)
 
 
 def orders_by_dow_hour_job(spark: SparkSession, root: str) -> DataFrame:
     mart = stamp(orders_by_dow_hour(_fact(spark, root)), "_gold_ts")
-    return Lakehouse(spark).overwrite(mart, "gold", "orders_by_dow_hour").orderBy("order_dow", "order_hour_of_day")
+    return Lakehouse(spark, source=root).overwrite(mart, "gold", "orders_by_dow_hour").orderBy("order_dow", "order_hour_of_day")
 
 
 def orders_by_dow_hour_all_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -554,7 +554,7 @@ def row_loss_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_lines_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     """Write lost order lines to ``silver/order_lines_quarantine``; returns them."""
-    return Lakehouse(spark).overwrite(order_lines_quarantine(*_loss_inputs(spark, root)), "silver", "order_lines_quarantine")
+    return Lakehouse(spark, source=root).overwrite(order_lines_quarantine(*_loss_inputs(spark, root)), "silver", "order_lines_quarantine")
 
 
 def reorder_rate_by_department_job(spark: SparkSession, root: str) -> DataFrame:

@@ -541,12 +541,12 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean raw sales and replace the silver ``sales`` table; returns it."""
-    return Lakehouse(spark).overwrite(_silver(spark, root), "silver", "sales")
+    return Lakehouse(spark, source=root).overwrite(_silver(spark, root), "silver", "sales")
 
 
 def monthly_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Write silver sales, then publish the monthly category mart; returns the mart."""
-    lake = Lakehouse(spark)
+    lake = Lakehouse(spark, source=root)
     silver = lake.overwrite(_silver(spark, root), "silver", "sales")
     mart = stamp(monthly_by_category(silver), "_gold_ts").orderBy(*monthly_order())
     return lake.overwrite(mart, "gold", "monthly_by_category").orderBy(*monthly_order())
@@ -555,7 +555,7 @@ def monthly_by_category_job(spark: SparkSession, root: str) -> DataFrame:
 def segment_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the segment × category mart over cleaned sales; returns the mart."""
     mart = stamp(segment_by_category(_silver(spark, root)), "_gold_ts").orderBy(*segment_order())
-    return Lakehouse(spark).overwrite(mart, "gold", "segment_by_category").orderBy(*segment_order())
+    return Lakehouse(spark, source=root).overwrite(mart, "gold", "segment_by_category").orderBy(*segment_order())
 
 
 def top_month_category_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -575,7 +575,7 @@ def compare_layers_job(spark: SparkSession, root: str) -> DataFrame:
 def sales_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     """Write rejected raw sales to ``silver/sales_quarantine``; returns them."""
     quarantine = sales_quarantine(read_raw(spark, root, SHOP_SALES))
-    return Lakehouse(spark).overwrite(quarantine, "silver", "sales_quarantine")
+    return Lakehouse(spark, source=root).overwrite(quarantine, "silver", "sales_quarantine")
 
 
 def sales_rejection_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
@@ -636,7 +636,7 @@ def approx_revenue_quantiles_by_category_job(spark: SparkSession, root: str) ->
 
 def silver_sales_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned sales partitioned by year and month (dynamic overwrite); report partitions."""
-    table = Lakehouse(spark).overwrite(
+    table = Lakehouse(spark, source=root).overwrite(
         _silver(spark, root), "silver", "sales_by_month", partition_by=["year", "month"], dynamic_partitions=True
     )
     return partition_report(table)

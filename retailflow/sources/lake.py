@@ -10,6 +10,8 @@ second pass over the data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +43,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: keep the session's folder, or set one if unset."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 class Lakehouse:
-    """Read and replace layered tables under one root folder."""
+    """Read and replace layered tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``source`` names the raw data the tables derive from; tables of different
+    sources live in separate folders, so runs over different inputs never mix
+    (for example a merge into a current table of another source's keys).
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
-        self.root = (root or lakehouse_root(spark)).rstrip("/")
+        base = (root or lakehouse_root(spark)).rstrip("/")
+        if source is not None:
+            base = f"{base}/src_{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+        self.root = base
         self.last_counts: dict[str, int] = {}
 
     def path(self, layer: str, table: str) -> str:
@@ -77,8 +95,7 @@ class Lakehouse:
         ``df`` (older partitions stay).  The row count is observed during the
         write and kept in :attr:`last_counts`.
         """
-        if layer not in LAYERS:
-            raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
+        self._check_layer(layer)
         obs = Observation(f"{layer}.{table}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
@@ -88,3 +105,24 @@ class Lakehouse:
         writer.parquet(self.path(layer, table))
         self.last_counts[f"{layer}.{table}"] = int(obs.get.get("rows", 0))
         return self.read(layer, table)
+
+    def append(self, df: DataFrame, layer: str, table: str) -> int:
+        """Append rows to a table (one atomic job commit); returns the rows written."""
+        self._check_layer(layer)
+        obs = Observation(f"{layer}.{table}.append")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(layer, table))
+        return int(obs.get.get("rows", 0))
+
+    def replace_from(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Replace a table with rows computed from the table itself.
+
+        The new rows are checkpointed first (into the session's checkpoint
+        folder), so the overwrite never deletes files the plan still reads.
+        """
+        ensure_checkpoint_dir(self.spark)
+        return self.overwrite(df.checkpoint(eager=True), layer, table)
+
+    @staticmethod
+    def _check_layer(layer: str) -> None:
+        if layer not in LAYERS:
+            raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
