@@ -13,32 +13,32 @@ from retailflow.functions.scalar import sql_parse_sale_date
 
 _KEY = "date, product_category, price, discount, customer_segment, marketing_spend, units_sold"
 
-_TYPED = f"""
+TYPED_SALES = f"""
   SELECT date AS raw_date, {sql_parse_sale_date('date')} AS date, product_category, price, discount,
          customer_segment, marketing_spend, units_sold, _ingest_ts, _source_file
   FROM shop_sales"""
 
-_REASON = """CASE WHEN date IS NULL THEN 'bad_date'
+REJECTION_REASON = """CASE WHEN date IS NULL THEN 'bad_date'
        WHEN price IS NULL THEN 'null_price'
        WHEN units_sold IS NULL THEN 'null_units'
        WHEN product_category IS NULL THEN 'null_category'
        WHEN NOT (price > 0) THEN 'price_not_positive'
        WHEN NOT (units_sold > 0) THEN 'units_not_positive' END"""
 
-_SILVER_CTE = f"""
+SILVER_CTE = f"""
 silver AS (
   SELECT {_KEY},
          {rdbl('price * units_sold * (1 - discount / 100)')} AS total_revenue,
          CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
          _ingest_ts, _source_file
-  FROM ({_TYPED}) t
-  WHERE {_REASON} IS NULL
+  FROM ({TYPED_SALES}) t
+  WHERE {REJECTION_REASON} IS NULL
   QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY _ingest_ts, _source_file) = 1
 )"""
 
-SILVER_SALES_SQL = f"WITH {_SILVER_CTE} SELECT * FROM silver"
+SILVER_SALES_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
 
-_MONTHLY_CTE = f"""
+MONTHLY_CTE = f"""
 monthly AS (
   SELECT year, month, product_category,
          {rdec(f"sum({money('total_revenue')})")} AS total_revenue,
@@ -50,7 +50,7 @@ monthly AS (
   FROM silver GROUP BY year, month, product_category
 )"""
 
-MONTHLY_BY_CATEGORY_SQL = f"""WITH {_SILVER_CTE}, {_MONTHLY_CTE}
+MONTHLY_BY_CATEGORY_SQL = f"""WITH {SILVER_CTE}, {MONTHLY_CTE}
 SELECT *, current_timestamp AS _gold_ts FROM monthly ORDER BY year, month, total_revenue DESC"""
 
 _SEGMENT_CTE = f"""
@@ -64,13 +64,13 @@ segment AS (
   FROM silver GROUP BY customer_segment, product_category
 )"""
 
-SEGMENT_BY_CATEGORY_SQL = f"""WITH {_SILVER_CTE}, {_SEGMENT_CTE}
+SEGMENT_BY_CATEGORY_SQL = f"""WITH {SILVER_CTE}, {_SEGMENT_CTE}
 SELECT *, current_timestamp AS _gold_ts FROM segment ORDER BY total_revenue DESC"""
 
-TOP_MONTH_CATEGORY_ROWS_SQL = f"""WITH {_SILVER_CTE}, {_MONTHLY_CTE}
+TOP_MONTH_CATEGORY_ROWS_SQL = f"""WITH {SILVER_CTE}, {MONTHLY_CTE}
 SELECT * FROM monthly ORDER BY total_revenue DESC NULLS LAST, year, month, product_category LIMIT 5"""
 
-MART_REVENUE_RECONCILIATION_SQL = f"""WITH {_SILVER_CTE}, {_MONTHLY_CTE}, {_SEGMENT_CTE}
+MART_REVENUE_RECONCILIATION_SQL = f"""WITH {SILVER_CTE}, {MONTHLY_CTE}, {_SEGMENT_CTE}
 SELECT 'silver' AS source, {rdec(f"sum({money('total_revenue')})")} AS revenue,
        CAST(sum(units_sold) AS BIGINT) AS units, count(*) AS groups FROM silver
 UNION ALL
@@ -78,12 +78,12 @@ SELECT 'monthly', {rdec(f"sum({money('total_revenue')})")}, CAST(sum(total_units
 UNION ALL
 SELECT 'segment', {rdec(f"sum({money('total_revenue')})")}, CAST(sum(total_units) AS BIGINT), count(*) FROM segment"""
 
-COMPARE_LAYERS_SQL = f"""WITH {_SILVER_CTE},
+COMPARE_LAYERS_SQL = f"""WITH {SILVER_CTE},
 c AS (SELECT (SELECT count(*) FROM shop_sales) AS b, (SELECT count(*) FROM silver) AS a)
 SELECT 'sales' AS table_name, b AS before, a AS after, b - a AS diff,
        coalesce({ratio('b - a', 'b', 100)}, 0.0) AS pct_removed FROM c"""
 
-_JUDGED = f"SELECT *, {_REASON} AS reason FROM ({_TYPED}) t"
+_JUDGED = f"SELECT *, {REJECTION_REASON} AS reason FROM ({TYPED_SALES}) t"
 
 SALES_QUARANTINE_SQL = f"""WITH judged AS ({_JUDGED}),
 ranked AS (
@@ -96,7 +96,7 @@ UNION ALL
 SELECT raw_date, product_category, price, discount, customer_segment, marketing_spend, units_sold,
        _ingest_ts, _source_file, 'duplicate' FROM ranked WHERE rn > 1"""
 
-SALES_REJECTION_BREAKDOWN_SQL = f"""WITH {_SILVER_CTE}, judged AS ({_JUDGED}),
+SALES_REJECTION_BREAKDOWN_SQL = f"""WITH {SILVER_CTE}, judged AS ({_JUDGED}),
 counts AS (
   SELECT reason, count(*) AS rows FROM judged WHERE reason IS NOT NULL GROUP BY reason
   UNION ALL
@@ -128,7 +128,7 @@ _CAT_MONTH_CTE = f"""
 cm AS (SELECT year, month, product_category, sum({money('total_revenue')}) AS rev
        FROM silver GROUP BY year, month, product_category)"""
 
-TOP_CATEGORY_PER_MONTH_SQL = f"""WITH {_SILVER_CTE}, {_CAT_MONTH_CTE},
+TOP_CATEGORY_PER_MONTH_SQL = f"""WITH {SILVER_CTE}, {_CAT_MONTH_CTE},
 r AS (
   SELECT *, sum(rev) OVER (PARTITION BY year, month) AS month_rev,
          row_number() OVER (PARTITION BY year, month ORDER BY rev DESC NULLS LAST, product_category) AS rn
@@ -137,19 +137,19 @@ r AS (
 SELECT year, month, product_category, {rdec('rev')} AS revenue, {ratio('rev', 'month_rev', 100)} AS share_pct
 FROM r WHERE rn = 1"""
 
-CATEGORY_MONTH_OVER_MONTH_SQL = f"""WITH {_SILVER_CTE}, {_CAT_MONTH_CTE},
+CATEGORY_MONTH_OVER_MONTH_SQL = f"""WITH {SILVER_CTE}, {_CAT_MONTH_CTE},
 ix AS (SELECT *, year * 12 + month - 1 AS idx FROM cm)
 SELECT a.product_category, a.year, a.month, {rdec('a.rev')} AS revenue, {rdec('p.rev')} AS prev_revenue,
        {ratio('a.rev - p.rev', 'p.rev', 100)} AS growth_pct
 FROM ix a LEFT JOIN ix p ON a.product_category = p.product_category AND a.idx = p.idx + 1"""
 
-MARKETING_EFFICIENCY_BY_CATEGORY_SQL = f"""WITH {_SILVER_CTE},
+MARKETING_EFFICIENCY_BY_CATEGORY_SQL = f"""WITH {SILVER_CTE},
 g AS (SELECT year, product_category, sum({money('total_revenue')}) AS rev, sum({money('marketing_spend')}) AS spend
       FROM silver GROUP BY year, product_category)
 SELECT year, product_category, {rdec('rev')} AS revenue, {rdec('spend')} AS marketing_spend,
        {ratio('rev', 'spend')} AS revenue_per_spend FROM g"""
 
-DISCOUNT_BAND_REVENUE_SQL = f"""WITH {_SILVER_CTE},
+DISCOUNT_BAND_REVENUE_SQL = f"""WITH {SILVER_CTE},
 b AS (
   SELECT CASE WHEN discount IS NULL THEN 'missing' WHEN discount < 0 THEN 'negative'
               WHEN discount = 0 THEN 'none' WHEN discount <= 10 THEN '0-10' WHEN discount <= 20 THEN '10-20'
@@ -160,13 +160,13 @@ b AS (
                 sum({money('total_revenue')}) AS rev FROM b GROUP BY band)
 SELECT band, rows, units, {rdec('rev')} AS revenue, {ratio('units', 'rows')} AS avg_units FROM g"""
 
-SEGMENT_SHARE_OF_REVENUE_SQL = f"""WITH {_SILVER_CTE},
+SEGMENT_SHARE_OF_REVENUE_SQL = f"""WITH {SILVER_CTE},
 g AS (SELECT year, customer_segment, sum({money('total_revenue')}) AS rev FROM silver GROUP BY year, customer_segment),
 y AS (SELECT year, sum(rev) AS year_rev FROM g GROUP BY year)
 SELECT g.year, customer_segment, {rdec('rev')} AS revenue, {ratio('rev', 'year_rev', 100)} AS share_pct
 FROM g JOIN y ON g.year = y.year"""
 
-DAILY_REVENUE_MOVING_AVERAGE_SQL = f"""WITH {_SILVER_CTE},
+DAILY_REVENUE_MOVING_AVERAGE_SQL = f"""WITH {SILVER_CTE},
 d AS (SELECT date, count(*) AS rows, sum({money('total_revenue')}) AS rev FROM silver GROUP BY date),
 cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date,
                min(date) AS lo FROM d),
@@ -186,7 +186,7 @@ SELECT normalized, count(*) AS variants, CAST(sum(n) AS BIGINT) AS rows,
        arg_min(cat, (-n, cat)) AS top_spelling
 FROM s GROUP BY normalized"""
 
-SALES_ROLLUP_SQL = f"""WITH {_SILVER_CTE},
+SALES_ROLLUP_SQL = f"""WITH {SILVER_CTE},
 r AS (
   SELECT grouping(year, product_category, customer_segment) AS gid, year, product_category, customer_segment,
          count(*) AS rows, CAST(sum(units_sold) AS BIGINT) AS units, sum({money('total_revenue')}) AS rev
@@ -195,7 +195,7 @@ r AS (
 SELECT CAST(CASE gid WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
        year, product_category, customer_segment, rows, units, {rdec('rev')} AS revenue FROM r"""
 
-PRICE_PERCENTILES_BY_CATEGORY_SQL = f"""WITH {_SILVER_CTE},
+PRICE_PERCENTILES_BY_CATEGORY_SQL = f"""WITH {SILVER_CTE},
 r AS (SELECT product_category, price,
              row_number() OVER (PARTITION BY product_category ORDER BY price) AS pos,
              count(*) OVER (PARTITION BY product_category) AS n FROM silver)
@@ -206,6 +206,6 @@ SELECT product_category, n AS rows,
        max(price) AS max_price
 FROM r GROUP BY product_category, n"""
 
-SILVER_SALES_PARTITIONED_WRITE_SQL = f"""WITH {_SILVER_CTE}
+SILVER_SALES_PARTITIONED_WRITE_SQL = f"""WITH {SILVER_CTE}
 SELECT year, month, count(*) AS rows, {rdec(f"sum({money('total_revenue')})")} AS total_revenue
 FROM silver GROUP BY year, month"""

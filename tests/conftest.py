@@ -38,8 +38,8 @@ def data_root(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_test_session():
+    """A local session with its own scratch warehouse and checkpoint folders."""
     from retailflow.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -56,6 +56,12 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_test_session()
     yield session
     session.stop()
 
