@@ -15,7 +15,7 @@ ranked AS (
   FROM lines
 )"""
 
-_FACT = f"""{_LINES},
+FACT_CTE = f"""{_LINES},
 fact AS (
   SELECT l.order_id, o.user_id, l.product_id, p.product_name, p.department_id, d.department,
          p.aisle_id, a.aisle, l.add_to_cart_order, l.reordered, o.order_number, o.order_dow,
@@ -31,9 +31,9 @@ fact AS (
 _DAY = """CASE order_dow WHEN 0 THEN 'Sunday' WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday' WHEN 3 THEN 'Wednesday'
        WHEN 4 THEN 'Thursday' WHEN 5 THEN 'Friday' WHEN 6 THEN 'Saturday' END"""
 
-SILVER_ORDER_LINES_SQL = f"WITH {_FACT} SELECT *, current_timestamp AS _silver_ts FROM fact"
+SILVER_ORDER_LINES_SQL = f"WITH {FACT_CTE} SELECT *, current_timestamp AS _silver_ts FROM fact"
 
-TOP_PRODUCTS_SQL = f"""WITH {_FACT},
+TOP_PRODUCTS_SQL = f"""WITH {FACT_CTE},
 g AS (SELECT product_id, product_name, department, aisle, count(*) AS times_ordered,
              CAST(sum(reordered) AS BIGINT) AS times_reordered, count(DISTINCT user_id) AS unique_customers
       FROM fact GROUP BY ALL)
@@ -52,22 +52,22 @@ by_cell AS (
   FROM firsts GROUP BY order_dow, order_hour_of_day
 )"""
 
-ORDERS_BY_DOW_HOUR_SQL = f"""WITH {_FACT}, {_FIRSTS}
+ORDERS_BY_DOW_HOUR_SQL = f"""WITH {FACT_CTE}, {_FIRSTS}
 SELECT order_dow, {_DAY} AS day_name, order_hour_of_day, num_orders, unique_departments,
        current_timestamp AS _gold_ts
 FROM by_cell ORDER BY order_dow, order_hour_of_day"""
 
-ORDERS_BY_DOW_HOUR_ALL_LINES_SQL = f"""WITH {_FACT}
+ORDERS_BY_DOW_HOUR_ALL_LINES_SQL = f"""WITH {FACT_CTE}
 SELECT order_dow, {_DAY} AS day_name, order_hour_of_day, count(DISTINCT order_id) AS num_orders,
        count(DISTINCT department) AS unique_departments
 FROM fact GROUP BY order_dow, order_hour_of_day ORDER BY order_dow, order_hour_of_day"""
 
-ORDER_HEATMAP_SQL = f"""WITH {_FACT}, {_FIRSTS}
+ORDER_HEATMAP_SQL = f"""WITH {FACT_CTE}, {_FIRSTS}
 SELECT order_dow, {_DAY} AS day_name,
        {', '.join(f"CAST(coalesce(sum(num_orders) FILTER (WHERE order_hour_of_day = {h}), 0) AS BIGINT) AS h{h:02d}" for h in range(24))}
 FROM by_cell GROUP BY order_dow ORDER BY order_dow NULLS FIRST"""
 
-RECONCILE_SOURCES_SQL = f"""WITH {_FACT},
+RECONCILE_SOURCES_SQL = f"""WITH {FACT_CTE},
 c AS (SELECT (SELECT count(*) FROM grocery_lines_prior) + (SELECT count(*) FROM grocery_lines_train) AS inputs,
              (SELECT count(*) FROM fact) AS output)
 SELECT inputs, output, inputs - output AS diff FROM c"""
@@ -99,28 +99,28 @@ SELECT input_lines, input_lines - keys AS duplicate_key, missing_order, missing_
 
 _RATE = ratio("sum(reordered)", "count(reordered)", 100)
 
-REORDER_RATE_BY_DEPARTMENT_SQL = f"""WITH {_FACT}
+REORDER_RATE_BY_DEPARTMENT_SQL = f"""WITH {FACT_CTE}
 SELECT department, count(*) AS lines, CAST(sum(reordered) AS BIGINT) AS reordered,
        count(DISTINCT product_id) AS products, {_RATE} AS reorder_rate_pct
 FROM fact GROUP BY department"""
 
-REORDER_RATE_BY_AISLE_SQL = f"""WITH {_FACT}
+REORDER_RATE_BY_AISLE_SQL = f"""WITH {FACT_CTE}
 SELECT department, aisle, count(*) AS lines, CAST(sum(reordered) AS BIGINT) AS reordered,
        {_RATE} AS reorder_rate_pct, count(DISTINCT user_id) AS users
 FROM fact GROUP BY department, aisle"""
 
-BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {_FACT},
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {FACT_CTE},
 s AS (SELECT order_id, CAST(count(DISTINCT product_id) AS INTEGER) AS basket_size FROM fact GROUP BY order_id),
 d AS (SELECT basket_size, count(*) AS orders FROM s GROUP BY basket_size)
 SELECT basket_size, orders, {ratio('orders', '(SELECT count(*) FROM s)', 100)} AS share_pct FROM d"""
 
-ADD_TO_CART_POSITION_BY_PRODUCT_SQL = f"""WITH {_FACT}
+ADD_TO_CART_POSITION_BY_PRODUCT_SQL = f"""WITH {FACT_CTE}
 SELECT product_id, count(*) AS lines,
        {ratio('sum(add_to_cart_order)', 'count(add_to_cart_order)')} AS avg_position,
        {ratio('count(*) FILTER (WHERE add_to_cart_order = 1)', 'count(add_to_cart_order)', 100)} AS first_in_cart_pct
 FROM fact GROUP BY product_id"""
 
-USER_ORDER_SUMMARY_SQL = f"""WITH {_FACT},
+USER_ORDER_SUMMARY_SQL = f"""WITH {FACT_CTE},
 u AS (SELECT user_id, count(DISTINCT order_id) AS orders, count(*) AS lines, count(DISTINCT product_id) AS products,
              {ratio('sum(reordered)', 'count(reordered)')} AS reorder_ratio FROM fact GROUP BY user_id),
 g AS (SELECT user_id, {ratio(f"sum({money('days_since_prior_order')})", 'count(days_since_prior_order)')} AS avg_days_between
@@ -128,12 +128,12 @@ g AS (SELECT user_id, {ratio(f"sum({money('days_since_prior_order')})", 'count(d
       GROUP BY user_id)
 SELECT u.*, g.avg_days_between FROM u LEFT JOIN g ON u.user_id = g.user_id"""
 
-DEPARTMENT_DEMAND_BY_HOUR_SQL = f"""WITH {_FACT},
+DEPARTMENT_DEMAND_BY_HOUR_SQL = f"""WITH {FACT_CTE},
 c AS (SELECT order_hour_of_day, department, count(*) AS lines, count(DISTINCT order_id) AS orders
       FROM fact GROUP BY order_hour_of_day, department)
 SELECT *, {ratio('lines', 'sum(lines) OVER (PARTITION BY order_hour_of_day)', 100)} AS share_pct FROM c"""
 
-USER_PRODUCT_HISTORY_SQL = f"""WITH {_FACT},
+USER_PRODUCT_HISTORY_SQL = f"""WITH {FACT_CTE},
 p AS (SELECT * FROM fact WHERE eval_set = 'prior'),
 up AS (SELECT user_id, product_id, count(DISTINCT order_id) AS orders, min(order_number) AS first_order_number,
               max(order_number) AS last_order_number,
@@ -144,11 +144,11 @@ SELECT up.user_id, product_id, orders, first_order_number, last_order_number, us
        {ratio('orders', 'user_orders')} AS order_share, avg_position
 FROM up JOIN u ON up.user_id = u.user_id"""
 
-REORDER_RATE_BY_ORDER_NUMBER_SQL = f"""WITH {_FACT}
+REORDER_RATE_BY_ORDER_NUMBER_SQL = f"""WITH {FACT_CTE}
 SELECT order_number, count(DISTINCT order_id) AS orders, count(*) AS lines, {_RATE} AS reorder_rate_pct
 FROM fact GROUP BY order_number"""
 
-DEPARTMENT_AISLE_ROLLUP_SQL = f"""WITH {_FACT}
+DEPARTMENT_AISLE_ROLLUP_SQL = f"""WITH {FACT_CTE}
 SELECT CAST(CASE grouping(department, aisle) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
        department, aisle, count(*) AS lines, count(DISTINCT order_id) AS orders,
        count(DISTINCT product_id) AS products
