@@ -28,6 +28,23 @@ def parse_sale_date(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
+def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
+    """Text to date: ISO ``yyyy[-m[m][-d[d]]]`` by default, else the first format that parses.
+
+    Every attempt is a ``try_to_date``, so text that fits no format is NULL.
+    """
+    if not formats:
+        return parse_sale_date(c)
+    text = F.trim(_col(c).cast("string"))
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+
+
+def lookup(c: Column | str, mapping: dict) -> Column:
+    """Map values through a literal dictionary; keys not in it give NULL."""
+    pairs = [x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))]
+    return F.try_element_at(F.create_map(*pairs), _col(c))
+
+
 def net_revenue(price: Column | str, units: Column | str, discount_pct: Column | str) -> Column:
     """price × units × (1 − discount/100), rounded half away from zero to cents.
 

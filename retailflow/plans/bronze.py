@@ -268,3 +268,9 @@ def bronze_ingest_file_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_ingest_all_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_all(_landing(spark, root), Lakehouse(spark, source=root))
+
+
+def table_truncation_check(bronze_table: DataFrame, limit: int = 1_048_575) -> DataFrame:
+    """Per source file of a raw table: its rows and whether they equal the export limit."""
+    per = bronze_table.groupBy("_source_file").agg(F.count(F.lit(1)).alias("data_rows"))
+    return per.select("_source_file", "data_rows", (F.col("data_rows") == limit).alias("truncated"))

@@ -126,3 +126,14 @@ class Lakehouse:
     def _check_layer(layer: str) -> None:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
+
+
+def publish_mart(lake: Lakehouse, df: DataFrame, table: str, description: str = "", ts=None) -> dict:
+    """Stamp ``_gold_ts``, replace ``gold.<table>`` and report what was written.
+
+    Returns ``{"table", "rows", "description"}``; the row count is observed
+    during the write.
+    """
+    value = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
+    lake.overwrite(df.withColumn("_gold_ts", value), "gold", table)
+    return {"table": f"gold.{table}", "rows": lake.last_counts[f"gold.{table}"], "description": description}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-import re
+import unicodedata
 
 import pytest
 
@@ -32,8 +32,15 @@ FILES = {
 
 
 def expected_name(text: str) -> str:
-    lowered = text.strip(" ").lower()
-    return re.sub(r"^_+|_+$", "", re.sub(r"[^\w]+|[²³¹¼-¾]", "_", lowered))
+    out, junk = [], False
+    for ch in text.strip(" ").lower():
+        keep = ch == "_" or unicodedata.category(ch).startswith("L") or unicodedata.category(ch) == "Nd"
+        if keep:
+            out.append(ch)
+        elif not junk:
+            out.append("_")
+        junk = not keep
+    return "".join(out).strip("_")
 
 
 def python_fields(line: str, delimiter: str) -> list[str]:
