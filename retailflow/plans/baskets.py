@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.rounding import exact_ratio, money
 from retailflow.functions.scalar import weekday_name
 from retailflow.operators.cleaning import min_struct_per_key
+from retailflow.operators.relational import enrich, top_k
 from retailflow.operators.replicate import replicate_rows
 from retailflow.plans.sales import stamp
 from retailflow.sources.lake import Lakehouse
@@ -108,14 +109,8 @@ def enrich_order_lines(
     p = _typed(products, ["product_id", "product_name", "aisle_id", "department_id"])
     a = _typed(aisles, ["aisle_id", "aisle"])
     d = _typed(departments, ["department_id", "department"])
-    fact = (
-        lines.join(o, "order_id", "inner")
-        .join(p, "product_id", "inner")
-        .join(a, "aisle_id", "left")
-        .join(d, "department_id", "left")
-        .filter(F.col("user_id").isNotNull())
-        .fillna({"days_since_prior_order": 0.0})
-    )
+    joined = enrich(lines, [(o, "order_id", "inner"), (p, "product_id", "inner"), (a, "aisle_id", "left"), (d, "department_id", "left")])
+    fact = joined.filter(F.col("user_id").isNotNull()).fillna({"days_since_prior_order": 0.0})
     return stamp(fact.select(*FACT_COLUMNS), "_silver_ts", ts)
 
 
@@ -136,7 +131,7 @@ def top_products(fact: DataFrame, k: int = 20) -> DataFrame:
         F.count_distinct("user_id").alias("unique_customers"),
     )
     out = agg.withColumn("reorder_rate_pct", exact_ratio("times_reordered", "times_ordered", 100))
-    return out.orderBy(F.col("times_ordered").desc(), *[F.col(c).asc_nulls_first() for c in keys]).limit(k)
+    return top_k(out, [F.col("times_ordered").desc(), *[F.col(c).asc_nulls_first() for c in keys]], k)
 
 
 def one_line_per_order(fact: DataFrame) -> DataFrame:

@@ -524,6 +524,11 @@ def approx_revenue_quantiles_by_category(silver: DataFrame, accuracy: int = 10_0
     return agg.select("product_category", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def read_month(lake: Lakehouse, year: int, month: int, table: str = "sales_by_month") -> DataFrame:
+    """One month of the month-partitioned cleaned sales; only that partition's files are read."""
+    return lake.read("silver", table).filter((F.col("year") == year) & (F.col("month") == month))
+
+
 def partition_report(table: DataFrame) -> DataFrame:
     """Rows and revenue per (year, month) partition of a cleaned sales table."""
     agg = table.groupBy("year", "month").agg(
