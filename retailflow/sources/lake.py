@@ -137,3 +137,31 @@ def publish_mart(lake: Lakehouse, df: DataFrame, table: str, description: str =
     value = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
     lake.overwrite(df.withColumn("_gold_ts", value), "gold", table)
     return {"table": f"gold.{table}", "rows": lake.last_counts[f"gold.{table}"], "description": description}
+
+
+BUCKET = "_bucket"
+
+
+def key_bucket(key_cols: list[str], buckets: int):
+    """The hash bucket of a key, as used to lay out mergeable tables."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+
+
+def merge_bucketed(lake: Lakehouse, layer: str, table: str, incoming: DataFrame, key_cols: list[str], merge, buckets: int = 64) -> DataFrame:
+    """Merge ``incoming`` into a table laid out by key bucket, rewriting only touched buckets.
+
+    ``merge(current_rows_or_None, incoming_rows)`` returns the new rows of the
+    touched buckets; both inputs carry the ``_bucket`` column and so must the
+    result.  Current rows are read only from the touched buckets (partition
+    pruning), the result is checkpointed, and a dynamic partition overwrite
+    replaces just those buckets.  Returns the whole table without ``_bucket``.
+    """
+    inc = incoming.withColumn(BUCKET, key_bucket(key_cols, buckets))
+    current = None
+    if lake.exists(layer, table):
+        touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
+        current = lake.read(layer, table).filter(F.col(BUCKET).isin(touched))
+    merged = merge(current, inc)
+    ensure_checkpoint_dir(lake.spark)
+    lake.overwrite(merged.checkpoint(eager=True), layer, table, partition_by=[BUCKET], dynamic_partitions=True)
+    return lake.read(layer, table).drop(BUCKET)
