@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,17 +133,20 @@ def ingest_all(
     hdr.unpersist()
     recs = stage_records(landing, lake, layer)
     inferred = infer_types(recs) if set(columns) - set(schemas or {}) else {}
-    summary = []
-    for target, _ in L.TARGETS:
-        if target not in columns:
-            continue
+    present = [target for target, _ in L.TARGETS if target in columns]
+
+    def write(target: str) -> tuple:
         texts = text_table(recs, target, columns[target])
         types = _schema_types((schemas or {}).get(target)) or {
             c: inferred.get((target, c), "string") for c in columns[target]
         }
         lake.overwrite(typed_table(texts, columns[target], types, ts), layer, target)
-        rows = lake.last_counts[f"{layer}.{target}"]
-        summary.append((target, files.get(target, 0), rows, len(columns[target]) + 2))
+        return (target, files.get(target, 0), lake.last_counts[f"{layer}.{target}"], len(columns[target]) + 2)
+
+    # the target tables are independent jobs; submitting them together lets the
+    # scheduler fill the cluster when some targets are small
+    with ThreadPoolExecutor(max_workers=max(len(present), 1)) as pool:
+        summary = list(pool.map(write, present))
     total = (None, sum(s[1] for s in summary), sum(s[2] for s in summary), None)
     return spark.createDataFrame(summary + [total], "table string, files bigint, rows bigint, columns int")
 
@@ -261,8 +265,13 @@ def bronze_ingest_file_job(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError("; ".join(problems))
     lake = Lakehouse(spark, source=root)
     recs = stage_records(landing, lake)
-    for r in L.headers(landing).select("file_path", "names").collect():
-        ingest_file(recs, r["file_path"], list(r["names"]), lake, f"file_{_slug(r['file_path'])}")
+    files = L.headers(landing).select("file_path", "names").collect()
+
+    def one(r) -> int:
+        return ingest_file(recs, r["file_path"], list(r["names"]), lake, f"file_{_slug(r['file_path'])}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(one, files))
     return file_report(landing)
 
 
