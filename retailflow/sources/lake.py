@@ -54,13 +54,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 class Lakehouse:
     """Read and replace layered tables under one root folder.
 
-    ``source`` names the raw data the tables derive from; tables of different
+    Tables are stored in the format ``fmt``: Parquet by default; a transactional
+    format can be named where its connector is installed.  ``source`` names the raw data the tables derive from; tables of different
     sources live in separate folders, so runs over different inputs never mix
     (for example a merge into a current table of another source's keys).
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None, fmt: str = "parquet"):
         self.spark = spark
+        self.fmt = fmt
         base = (root or lakehouse_root(spark)).rstrip("/")
         if source is not None:
             base = f"{base}/src_{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
@@ -71,11 +73,11 @@ class Lakehouse:
         return f"{self.root}/{layer}/{table}"
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.format(self.fmt).load(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, table)).schema
+            self.read(layer, table).schema
             return True
         except AnalysisException:
             return False
@@ -102,7 +104,7 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
             if dynamic_partitions:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(layer, table))
+        writer.format(self.fmt).save(self.path(layer, table))
         self.last_counts[f"{layer}.{table}"] = int(obs.get.get("rows", 0))
         return self.read(layer, table)
 
@@ -110,7 +112,7 @@ class Lakehouse:
         """Append rows to a table (one atomic job commit); returns the rows written."""
         self._check_layer(layer)
         obs = Observation(f"{layer}.{table}.append")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(layer, table))
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(self.fmt).save(self.path(layer, table))
         return int(obs.get.get("rows", 0))
 
     def replace_from(self, df: DataFrame, layer: str, table: str) -> DataFrame:
