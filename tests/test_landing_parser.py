@@ -126,3 +126,26 @@ def test_manifest_and_truncation(landing):
 def test_invalid_headers_are_reported_with_their_text(landing):
     problems = bronze.invalid_headers(landing)
     assert len(problems) == 1 and "a b" in problems[0] and "products.csv" in problems[0]
+
+
+def test_schema_drift_against_base_file(spark):
+    # made-up drops: the base sales file, a later one with a renamed and an extra
+    # column, and train lines listing the prior columns in another order
+    rows = [
+        ("landing/d1/ecommerce/sales.csv", 1, "Date,Price,Units_Sold"),
+        ("landing/d2/ecommerce/sales.csv", 1, "Price,DATE,Units,Note"),
+        ("landing/d1/supermarket/order_products__prior.csv", 1, "order_id;product_id;reordered"),
+        ("landing/d1/supermarket/order_products__train.csv", 1, "product_id;order_id;reordered"),
+        ("landing/d3/ecommerce/sales.csv", 1, "Date,Price,Units_Sold"),
+    ]
+    landing = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    got = {(r["file_path"].split("/")[1], r["family"], r["column"]): (r["status"], r["position"], r["base_position"]) for r in L.schema_drift(landing).collect()}
+    assert got == {
+        ("d2", "sales", "date"): ("moved", 2, 1),
+        ("d2", "sales", "price"): ("moved", 1, 2),
+        ("d2", "sales", "units_sold"): ("missing", None, 3),
+        ("d2", "sales", "units"): ("extra", 3, None),
+        ("d2", "sales", "note"): ("extra", 4, None),
+        ("d1", "order_lines", "product_id"): ("moved", 1, 2),
+        ("d1", "order_lines", "order_id"): ("moved", 2, 1),
+    }
