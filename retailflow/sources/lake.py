@@ -157,13 +157,16 @@ def merge_bucketed(lake: Lakehouse, layer: str, table: str, incoming: DataFrame,
     result.  Current rows are read only from the touched buckets (partition
     pruning), the result is checkpointed, and a dynamic partition overwrite
     replaces just those buckets.  Returns the whole table without ``_bucket``.
+    The bucket count is part of a table's layout: keep it fixed for a table
+    and size it so a bucket holds on the order of a gigabyte.
     """
     inc = incoming.withColumn(BUCKET, key_bucket(key_cols, buckets))
     current = None
     if lake.exists(layer, table):
         touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
         current = lake.read(layer, table).filter(F.col(BUCKET).isin(touched))
-    merged = merge(current, inc)
+    # one writer task per bucket, so a merge adds one file per touched bucket
+    merged = merge(current, inc).repartition(BUCKET)
     ensure_checkpoint_dir(lake.spark)
     lake.overwrite(merged.checkpoint(eager=True), layer, table, partition_by=[BUCKET], dynamic_partitions=True)
     return lake.read(layer, table).drop(BUCKET)
