@@ -52,7 +52,7 @@ class BasketStreams:
             def publish(batch: DataFrame, batch_id: int, path: str = path) -> None:
                 batch.write.mode("overwrite").parquet(path)
 
-            run_available(agg.writeStream.outputMode("complete").foreachBatch(publish), f"{self.ckpt}/{name}")
+            run_available(self.spark, agg.writeStream.outputMode("complete").foreachBatch(publish), f"{self.ckpt}/{name}")
 
     def product_counts(self) -> DataFrame:
         lines = self.spark.read.parquet(f"{self.out}/product_lines")
@@ -89,7 +89,7 @@ class BasketStreams:
             state.read(batch_id, "cells").write.mode("overwrite").parquet(path)
             state.write(batch_id, "meta", meta)
 
-        run_available(firsts.writeStream.outputMode("update").foreachBatch(fold), f"{self.ckpt}/order_cells")
+        run_available(self.spark, firsts.writeStream.outputMode("update").foreachBatch(fold), f"{self.ckpt}/order_cells")
 
     def order_cells(self) -> DataFrame:
         cells = read_or_empty(self.spark, f"{self.out}/orders_by_dow_hour", "order_dow int, order_hour_of_day int, orders bigint")

@@ -19,10 +19,23 @@ def read_drops(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop (progress kept in ``checkpoint``)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop (progress kept in ``checkpoint``).
+
+    A stateful query fixes its number of state partitions when its checkpoint
+    is created, from ``spark.sql.shuffle.partitions`` at that moment.  It is set
+    to ``state_partitions`` (default: the cluster's default parallelism) while
+    the query runs and restored afterwards; later restarts keep the
+    checkpoint's own count.
+    """
+    n = state_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

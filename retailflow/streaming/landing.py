@@ -73,7 +73,7 @@ class LandingStream:
             hdr.unpersist()
             batch.unpersist()
 
-        run_available(lines.writeStream.foreachBatch(ingest), f"{self.ckpt}/landing_ingest")
+        run_available(self.spark, lines.writeStream.foreachBatch(ingest), f"{self.ckpt}/landing_ingest")
 
     def table(self, target: str) -> DataFrame:
         schema = ", ".join(f"{c} {t}" for c, t in TARGET_SCHEMAS[target])

@@ -128,7 +128,7 @@ class SalesStreams:
             new.unpersist()
             state.write(batch_id, "meta", meta)
 
-        run_available(kept_sales(self._raw()).writeStream.outputMode("update").foreachBatch(fold), f"{self.ckpt}/silver")
+        run_available(self.spark, kept_sales(self._raw()).writeStream.outputMode("update").foreachBatch(fold), f"{self.ckpt}/silver")
 
     def process_silver(self) -> None:
         self.process(with_mart=False)
@@ -179,7 +179,7 @@ class SalesStreams:
             meta = self.spark.createDataFrame([(new_max,)], "max_date date")
             state.write(batch_id, "meta", meta)
 
-        run_available(rows.writeStream.foreachBatch(fold), f"{self.ckpt}/daily")
+        run_available(self.spark, rows.writeStream.foreachBatch(fold), f"{self.ckpt}/daily")
 
     def daily(self) -> DataFrame:
         state = BatchVersions(self.spark, f"{self.ckpt}/daily_state")
@@ -215,7 +215,7 @@ class SalesStreams:
             )
             batch.unpersist()
 
-        run_available(judged.writeStream.foreachBatch(route), f"{self.ckpt}/quarantine")
+        run_available(self.spark, judged.writeStream.foreachBatch(route), f"{self.ckpt}/quarantine")
 
     def quarantine(self) -> DataFrame:
         return read_or_empty(self.spark, self.quarantine_path(), QUARANTINE_SCHEMA + ", b bigint").drop("b")
