@@ -256,16 +256,17 @@ def _slug(path: str) -> str:
 def bronze_ingest_file_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest each landed file on its own into ``bronze/file_<path>``; report per file.
 
-    Files whose normalized header names collide or are empty fail with a
-    message quoting their headers.
+    A file whose normalized header names collide or are empty fails on its
+    own: it is not written, and its message, quoting the headers, goes to
+    ``bronze/_ingest_errors``.  The other files are ingested and reported.
     """
     landing = _landing(spark, root)
-    problems = invalid_headers(landing)
-    if problems:
-        raise ValueError("; ".join(problems))
     lake = Lakehouse(spark, source=root)
+    problems = invalid_headers(landing)
+    errors = spark.createDataFrame([(p,) for p in problems], "message string")
+    lake.overwrite(errors, "bronze", "_ingest_errors")
     recs = stage_records(landing, lake)
-    files = L.headers(landing).select("file_path", "names").collect()
+    files = L.headers(landing).filter("valid").select("file_path", "names").collect()
 
     def one(r) -> int:
         return ingest_file(recs, r["file_path"], list(r["names"]), lake, f"file_{_slug(r['file_path'])}")

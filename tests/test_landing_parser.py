@@ -149,3 +149,18 @@ def test_schema_drift_against_base_file(spark):
         ("d1", "order_lines", "product_id"): ("moved", 1, 2),
         ("d1", "order_lines", "order_id"): ("moved", 2, 1),
     }
+
+
+def test_file_ingest_fails_only_the_bad_file(spark, landing, tmp_path):
+    from retailflow.plans.bronze import file_report, ingest_file, stage_records
+    from retailflow.sources.lake import Lakehouse
+
+    lake = Lakehouse(spark, root=str(tmp_path))
+    recs = stage_records(landing, lake)
+    good = [r for r in L.headers(landing).collect() if r["valid"] and L.base_name(r["file_path"]) != "readme.csv"]
+    for r in good:
+        ingest_file(recs, r["file_path"], list(r["names"]), lake, L.base_name(r["file_path"]).replace(".csv", ""))
+    report = {r["file_path"]: r["data_rows"] for r in file_report(landing).collect()}
+    assert "landing/d1/supermarket/products.csv" not in report
+    assert report["landing/d1/ecommerce/sales_empty.csv"] == 0
+    assert lake.read("bronze", "aisles").count() == 3
