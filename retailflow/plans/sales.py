@@ -480,16 +480,29 @@ def sales_rollup(silver: DataFrame) -> DataFrame:
 
 
 def price_percentiles_by_category(silver: DataFrame, percents=(25, 50, 75)) -> DataFrame:
-    """Exact nearest-rank price percentiles per category.
-
-    Counts per (category, price) first, so the running count is taken over
-    distinct prices only; the rank of percentile p is ceil(p × n / 100).
+    """Exact nearest-rank price percentiles per category: the price at position ceil(p × n / 100).
+
+    Running counts are a distributed prefix sum, so a category holding most of
+    the rows is spread over many tasks: (category, price) counts are range
+    partitioned (sampled bounds split a hot category's prices across
+    partitions), counts run within each bounded (partition, category) slice,
+    and each slice is offset by the totals of the slices before it, taken from
+    a small per-(category, partition) table.
     """
     counted = silver.groupBy("product_category", "price").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("product_category")
-    running = counted.withColumn("cum", F.sum("c").over(w.orderBy("price").rowsBetween(Window.unboundedPreceding, 0)))
-    running = running.withColumn("n", F.sum("c").over(w))
-    aggs = [F.sum("c").alias("rows"), F.max("price").alias("max_price")]
+    sliced = counted.repartitionByRange("product_category", "price").withColumn("pid", F.spark_partition_id())
+    within = Window.partitionBy("pid", "product_category").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn("local_cum", F.sum("c").over(within))
+    totals = sliced.groupBy("product_category", "pid").agg(F.sum("c").alias("t"))
+    before = Window.partitionBy("product_category").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "product_category",
+        "pid",
+        F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
+        F.sum("t").over(Window.partitionBy("product_category")).alias("n"),
+    )
+    running = local.join(offsets, ["product_category", "pid"]).withColumn("cum", F.col("local_cum") + F.col("offset"))
+    aggs = [F.max("n").alias("rows"), F.max("price").alias("max_price")]
     for p in percents:
         rank = F.ceil(F.col("n") * p / 100)
         aggs.append(F.min(F.when(F.col("cum") >= rank, F.col("price"))).alias(f"p{p}"))
