@@ -88,3 +88,9 @@ def test_generic_operators(spark, tmp_path):
     lake = Lakehouse(spark, root=str(tmp_path / "lake"))
     info = publish_mart(lake, lines, "lines_mart", "made-up mart", ts=dt.datetime(2024, 1, 1))
     assert info["rows"] == 4 and lake.read("gold", "lines_mart").columns[-1] == "_gold_ts"
+
+
+def test_dense_index_numbers_distinct_values_in_order(spark):
+    df = spark.createDataFrame([(v,) for v in [50, 7, 7, 9_000_000_000, -3, 50, 12]], "v bigint").repartition(3)
+    got = sorted((r["v"], r["index"]) for r in R.dense_index(df, "v").collect())
+    assert got == [(-3, 0), (7, 1), (12, 2), (50, 3), (9_000_000_000, 4)]
