@@ -253,7 +253,8 @@ def row_loss_breakdown(prior: DataFrame, train: DataFrame, orders: DataFrame, pr
         F.count_if(F.col("reason") == "missing_product").alias("missing_product"),
         F.count_if(F.col("reason") == "null_user").alias("null_user"),
     )
-    row = total.withColumn("__k", F.lit(1)).join(F.broadcast(per.withColumn("__k", F.lit(1))), "__k")
+    # the raw line count is an uncorrelated scalar subquery, computed once
+    row = per.withColumn("input_lines", total.scalar())
     dup = F.col("input_lines") - F.col("keys")
     return row.select(
         "input_lines",
@@ -292,9 +293,9 @@ def reorder_rate_by_aisle(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    # attach a one-row total by a literal key (a single-row broadcast)
-    return df.withColumn("__k", F.lit(1)).join(F.broadcast(total.withColumn("__k", F.lit(1))), "__k").drop("__k")
+def _with_total(df: DataFrame, total: DataFrame, name: str) -> DataFrame:
+    """Attach a one-row, one-column aggregate as column ``name`` (a scalar subquery, run once)."""
+    return df.withColumn(name, total.scalar())
 
 
 def basket_sizes(fact: DataFrame) -> DataFrame:
@@ -307,7 +308,7 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
     sizes = basket_sizes(fact)
     dist = sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
     total = dist.agg(F.sum("orders").alias("all_orders"))
-    return _with_total(dist, total).select(
+    return _with_total(dist, total, "all_orders").select(
         "basket_size", "orders", exact_ratio("orders", "all_orders", 100).alias("share_pct")
     )
 
@@ -443,7 +444,7 @@ def approx_heavy_hitter_products(prior: DataFrame, train: DataFrame, share: floa
     """
     counts = raw_lines(prior, train).groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
     total = counts.agg(F.sum("lines_estimate").alias("L"))
-    j = _with_total(counts, total)
+    j = _with_total(counts, total, "L")
     return j.filter(F.col("lines_estimate") >= F.col("L") * share).select("product_id", "lines_estimate")
 
 
@@ -456,7 +457,7 @@ def product_key_skew(prior: DataFrame, train: DataFrame, k: int = 10) -> DataFra
         "rank",
         F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("product_id").asc_nulls_first())),
     )
-    return _with_total(ranked, total).select(
+    return _with_total(ranked, total, "L").select(
         F.col("rank").cast("int"), "product_id", "lines", (F.col("lines") / F.col("L")).alias("share")
     )
 

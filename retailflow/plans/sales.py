@@ -169,10 +169,8 @@ def sales_rejection_breakdown(raw: DataFrame, silver: DataFrame | None = None) -
     rows = counts.filter(F.col("reason") != "__valid").unionByName(dup).filter(
         (F.col("rows") > 0) | (F.col("reason") == "kept")
     )
-    # The raw total is a one-row aggregate; attaching it by a literal key keeps
-    # the plan a broadcast of a single row rather than a cartesian product.
-    total = totals.select(F.lit(1).alias("__k"), "raw_rows")
-    out = rows.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k").drop("__k")
+    # the raw total is an uncorrelated scalar subquery, computed once
+    out = rows.withColumn("raw_rows", totals.select("raw_rows").scalar())
     return out.select(
         "reason", F.col("rows").cast("long").alias("rows"), exact_ratio(F.col("rows"), F.col("raw_rows"), 100).alias("pct")
     )

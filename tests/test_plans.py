@@ -67,3 +67,17 @@ def test_order_lines_share_one_shuffle_for_dedup_and_order_join(spark, tables):
     # to orders reuse that partitioning instead of shuffling on (order_id, product_id)
     assert len(re.findall(r"hashpartitioning\(order_id#\d+L, \d+\), REPARTITION_BY_COL", text)) == 1
     assert not re.search(r"hashpartitioning\(order_id#\d+L, product_id#\d+L", text)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda t: S.sales_rejection_breakdown(t.shop_sales),
+        lambda t: B.basket_size_distribution(B.fact_from(t)),
+        lambda t: B.product_key_skew(t.grocery_lines_prior, t.grocery_lines_train),
+        lambda t: B.row_loss_breakdown(t.grocery_lines_prior, t.grocery_lines_train, t.grocery_orders, t.grocery_products),
+    ],
+)
+def test_totals_attach_as_scalar_subqueries_not_cross_joins(tables, build):
+    text = plan_text(build(tables))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
