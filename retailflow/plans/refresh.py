@@ -63,7 +63,6 @@ class Refresh:
         self.warehouse = warehouse.rstrip("/")
         self.load_ts = load_ts
         self.prefix = namespace_prefix
-        self.lake = Lakehouse(spark, root=self.warehouse)
 
     # --- the log ------------------------------------------------------------------
 
@@ -116,6 +115,8 @@ class Refresh:
 
     def run(self, until: str | None = None) -> DataFrame:
         """Run (or resume) the refresh, optionally stopping after step ``until``; returns the inventory."""
+        if until is not None and until not in STEP_ORDER:
+            raise ValueError(f"unknown step {until!r}; steps are {STEP_ORDER}")
         for layer in ("bronze", "silver", "gold"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}`")
         done = self.finished()
