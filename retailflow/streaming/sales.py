@@ -152,6 +152,7 @@ class SalesStreams:
         greatest date are small state tables versioned by batch id.
         """
         state = BatchVersions(self.spark, f"{self.ckpt}/daily_state")
+        closed_path = self.closed_days_path()
         valid = rejection_reason(typed_sales(self._raw())).filter(F.col("reason").isNull())
         rows = add_revenue(valid).select("date", "total_revenue")
 
@@ -176,11 +177,27 @@ class SalesStreams:
             state.write(batch_id, "daily", merged)
             batch_max = batch.agg(F.max("date").alias("m")).first()["m"]
             new_max = max([d for d in (max_date, batch_max) if d is not None], default=None)
+            if new_max is not None:
+                # days the watermark has now passed: later rows for them are late, so their
+                # kept totals are final and are emitted once
+                closes = F.col("date") < F.date_sub(F.lit(new_max), lateness_days)
+                was_closed = F.lit(False) if max_date is None else F.col("date") < F.date_sub(F.lit(max_date), lateness_days)
+                closed = state.read(batch_id, "daily").filter(closes & ~was_closed)
+                closed.select("date", "kept_rows", round_decimal("rev").alias("revenue")).write.mode("overwrite").parquet(
+                    f"{closed_path}/b={batch_id}"
+                )
             meta = self.spark.createDataFrame([(new_max,)], "max_date date")
             state.write(batch_id, "meta", meta)
 
         run_available(self.spark, rows.writeStream.foreachBatch(fold), f"{self.ckpt}/daily")
 
+    def closed_days_path(self) -> str:
+        return f"{self.out}/daily_revenue_closed"
+
+    def closed_days(self) -> DataFrame:
+        """Days emitted as the watermark passed them, each once, with their final kept totals."""
+        return read_or_empty(self.spark, self.closed_days_path(), "date date, kept_rows bigint, revenue double, b bigint").drop("b")
+
     def daily(self) -> DataFrame:
         state = BatchVersions(self.spark, f"{self.ckpt}/daily_state")
         last = state.latest_before(1 << 62)
