@@ -26,6 +26,7 @@ def _jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the requested command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="retailflow")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="run or resume the bronze -> silver -> gold refresh")

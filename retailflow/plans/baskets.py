@@ -115,6 +115,7 @@ def enrich_order_lines(
 
 
 def fact_from(tables: RawTables) -> DataFrame:
+    """The enriched order-line fact over the six grocery tables of ``tables``."""
     g = tables.grocery()
     return enrich_order_lines(g["prior"], g["train"], g["orders"], g["products"], g["aisles"], g["departments"])
 
@@ -276,6 +277,7 @@ def _rate(reordered: str = "reordered") -> F.Column:
 
 
 def reorder_rate_by_department(fact: DataFrame) -> DataFrame:
+    """Lines, reorders, distinct products and reorder rate (of lines with a known flag) per department."""
     return fact.groupBy("department").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("reordered").cast("long").alias("reordered"),
@@ -285,6 +287,7 @@ def reorder_rate_by_department(fact: DataFrame) -> DataFrame:
 
 
 def reorder_rate_by_aisle(fact: DataFrame) -> DataFrame:
+    """Lines, reorders, reorder rate and distinct customers per (department, aisle)."""
     return fact.groupBy("department", "aisle").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("reordered").cast("long").alias("reordered"),
@@ -305,6 +308,7 @@ def basket_sizes(fact: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(fact: DataFrame) -> DataFrame:
+    """How many orders have each basket size (distinct products), with their share of all orders."""
     sizes = basket_sizes(fact)
     dist = sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
     total = dist.agg(F.sum("orders").alias("all_orders"))
@@ -314,6 +318,7 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
 
 
 def add_to_cart_position_by_product(fact: DataFrame) -> DataFrame:
+    """Per product: lines, mean cart position and share of lines added to the cart first."""
     return fact.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         exact_ratio(F.sum("add_to_cart_order"), F.count("add_to_cart_order")).alias("avg_position"),
@@ -324,6 +329,7 @@ def add_to_cart_position_by_product(fact: DataFrame) -> DataFrame:
 
 
 def user_order_summary(fact: DataFrame) -> DataFrame:
+    """Per customer: orders, lines, distinct products, reorder ratio and mean days between orders."""
     per_user = fact.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
@@ -341,6 +347,7 @@ def user_order_summary(fact: DataFrame) -> DataFrame:
 
 
 def department_demand_by_hour(fact: DataFrame) -> DataFrame:
+    """Lines and orders per (hour, department), with the department's share of the hour's lines."""
     cells = fact.groupBy("order_hour_of_day", "department").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
     )
@@ -352,6 +359,7 @@ def department_demand_by_hour(fact: DataFrame) -> DataFrame:
 
 
 def user_product_history(fact: DataFrame) -> DataFrame:
+    """Per (customer, product) over prior orders: orders, first and last order number, share of the customer's orders and mean cart position."""
     prior = fact.filter(F.col("eval_set") == "prior")
     up = prior.groupBy("user_id", "product_id").agg(
         F.count_distinct("order_id").alias("orders"),
@@ -374,12 +382,14 @@ def user_product_history(fact: DataFrame) -> DataFrame:
 
 
 def reorder_rate_by_order_number(fact: DataFrame) -> DataFrame:
+    """Orders, lines and reorder rate per position in the customer's order sequence."""
     return fact.groupBy("order_number").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), _rate().alias("reorder_rate_pct")
     )
 
 
 def department_aisle_rollup(fact: DataFrame) -> DataFrame:
+    """Lines, orders and products per (department, aisle) with department subtotals and a grand total; ``level`` tells subtotals from NULL names."""
     agg = fact.rollup("department", "aisle").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
@@ -432,6 +442,7 @@ def approx_basket_size_quantiles(fact: DataFrame, quantiles=(0.5, 0.9, 0.99), ac
 
 
 def raw_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Prior and train lines as delivered (repeats kept), with their source."""
     return tagged_lines(prior, train)
 
 
@@ -463,6 +474,7 @@ def product_key_skew(prior: DataFrame, train: DataFrame, k: int = 10) -> DataFra
 
 
 def eval_set_summary(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Per evaluation set: orders, customers, and raw prior and train lines of its orders."""
     o = _typed(orders, ["order_id", "user_id", "eval_set"])
     per_set = o.groupBy("eval_set").agg(
         F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("users")
@@ -525,6 +537,7 @@ def unmatched_dimension_report(
 
 
 # --- jobs over a raw root ----------------------------------------------------------
+# Each ``<name>_job(spark, root)`` runs ``<name>`` over the raw tables under ``root``.
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:

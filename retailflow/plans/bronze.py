@@ -219,6 +219,7 @@ def cast_failures(landing: DataFrame) -> DataFrame:
 
 
 # --- jobs over a raw root ----------------------------------------------------------
+# Each ``<name>_job(spark, root)`` runs ``<name>`` over the raw tables under ``root``.
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:

@@ -233,6 +233,7 @@ def layer_inventory(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 # --- jobs over a raw root ----------------------------------------------------------
+# Each ``<name>_job(spark, root)`` runs ``<name>`` over the raw tables under ``root``.
 
 
 def _warehouse(spark: SparkSession, root: str) -> str:

@@ -549,6 +549,7 @@ def partition_report(table: DataFrame) -> DataFrame:
 
 
 # --- jobs over a raw root ----------------------------------------------------------
+# Each ``<name>_job(spark, root)`` runs ``<name>`` over the raw tables under ``root``.
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,7 @@ def clean_line(line: Column) -> Column:
 
 
 def count_char(line: Column, ch: str) -> Column:
+    """How many times ``ch`` occurs in ``line``."""
     return (F.length(line) - F.length(F.regexp_replace(line, re.escape(ch), ""))).cast("int")
 
 
@@ -222,4 +223,5 @@ def target_columns(header_rows: DataFrame) -> dict[str, list[str]]:
 
 
 def base_name(path: str) -> str:
+    """The file name part of a landed path."""
     return posixpath.basename(path)

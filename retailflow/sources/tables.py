@@ -31,6 +31,7 @@ RAW_TABLES = (
 
 
 def raw_path(root: str, name: str) -> str:
+    """Where raw table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -41,6 +41,7 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A batch read of ``path``, or an empty frame of ``schema`` when nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
