@@ -57,6 +57,21 @@ def sales_by_weekday(silver: DataFrame) -> DataFrame:
     )
 
 
+def aisle_order_penetration(fact: DataFrame) -> DataFrame:
+    """Per (department, aisle): orders containing it and their share of all orders.
+
+    NULL names form their own groups; the order total is a scalar subquery.
+    """
+    pairs = fact.select("department", "aisle", "order_id").distinct()
+    per = pairs.groupBy("department", "aisle").agg(F.count(F.lit(1)).alias("orders"))
+    total = fact.agg(F.count_distinct("order_id")).scalar()
+    return per.select("department", "aisle", "orders", exact_ratio(F.col("orders"), total, 100).alias("share_pct"))
+
+
+def aisle_order_penetration_job(spark: SparkSession, root: str) -> DataFrame:
+    return aisle_order_penetration(fact_from(RawTables(spark, root)))
+
+
 def layer_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     raw = t.shop_sales

@@ -22,3 +22,7 @@ g AS (SELECT CAST(dayofweek(date) AS INTEGER) AS weekday, count(*) AS rows, CAST
 SELECT weekday, CASE weekday WHEN 0 THEN 'Sunday' WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday' WHEN 3 THEN 'Wednesday'
        WHEN 4 THEN 'Thursday' WHEN 5 THEN 'Friday' WHEN 6 THEN 'Saturday' END AS day_name,
        rows, units, {rdec('rev')} AS revenue, {ratio('rev', 'rows')} AS avg_ticket FROM g"""
+
+AISLE_ORDER_PENETRATION_SQL = f"""WITH {FACT_CTE},
+p AS (SELECT department, aisle, count(DISTINCT order_id) AS orders FROM fact GROUP BY department, aisle)
+SELECT department, aisle, orders, {ratio('orders', '(SELECT count(DISTINCT order_id) FROM fact)', 100)} AS share_pct FROM p"""

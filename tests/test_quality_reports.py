@@ -15,6 +15,7 @@ from .conftest import assert_same_rows, data_root, duck_for
     [
         (quality.layer_quality_report_job, quality_sql.LAYER_QUALITY_REPORT_SQL),
         (quality.sales_by_weekday_job, quality_sql.SALES_BY_WEEKDAY_SQL),
+        (quality.aisle_order_penetration_job, quality_sql.AISLE_ORDER_PENETRATION_SQL),
     ],
 )
 def test_report_matches_reference_sql(spark, root_name, job, sql):
