@@ -94,3 +94,10 @@ def test_dense_index_numbers_distinct_values_in_order(spark):
     df = spark.createDataFrame([(v,) for v in [50, 7, 7, 9_000_000_000, -3, 50, 12]], "v bigint").repartition(3)
     got = sorted((r["v"], r["index"]) for r in R.dense_index(df, "v").collect())
     assert got == [(-3, 0), (7, 1), (12, 2), (50, 3), (9_000_000_000, 4)]
+
+
+def test_read_csv_combines_files_of_different_delimiters(spark, landed):
+    both = C.read_csv(spark, [str(landed / "ecommerce" / "sales.csv"), str(landed / "supermarket" / "aisles.csv")])
+    assert set(both.columns) == {"date", "product_category", "price", "marketing_spend", "aisle_id", "aisle", "_source_file"}
+    assert both.count() == 4
+    assert both.filter("aisle IS NOT NULL").count() == 2 and both.filter("price IS NOT NULL").count() == 2
