@@ -76,6 +76,12 @@ class Lakehouse:
         return self.spark.read.format(self.fmt).load(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
+        """Whether the table has been written, by resolving its files.
+
+        A missing table fails analysis and returns False; when an
+        ``Observation`` was used earlier in the session, Spark's listener bus
+        also logs that failed probe at ERROR level, which is expected.
+        """
         try:
             self.read(layer, table).schema
             return True
