@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.cleaning import first_per_key
+from retailflow.sources.lake import ensure_checkpoint_dir
 
 
 def union_sources(*dfs: DataFrame) -> DataFrame:
@@ -41,6 +42,19 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return first_per_key(df, keys, order_by)
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: Column | None = None, max_bytes: int = 32 << 20) -> DataFrame:
+    """Write ``df`` to a checkpoint, measure it, and mark it for broadcast if it is small enough.
+
+    Joined to a large table it then saves that table's shuffle; beyond
+    ``max_bytes`` the optimizer joins by shuffle as usual.  ``row_bytes``
+    estimates a row's size, by default 100 bytes.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    written = df.checkpoint()
+    size = written.agg(F.sum(F.lit(100) if row_bytes is None else row_bytes).alias("size")).first()["size"] or 0
+    return F.broadcast(written) if size <= max_bytes else written
+
+
 def top_k(df: DataFrame, by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under ``by`` (which should end with tie-breaking keys).
 
