@@ -18,12 +18,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     do, whatever the length of a chain.  Each pass is a written checkpoint, so
     lost executors cost one pass at most.
 
-    Self loops, repeated and reversed edges are fine; an edge with a null end
-    links nothing.  Returns ``node, component`` for the nodes of real edges.
+    Repeated and reversed edges are fine, an edge from a node to itself only
+    names the node, and one with a null end counts for nothing.  Returns
+    ``node, component``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
-    stars = edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    named = edges.filter(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    pairs = named.distinct().checkpoint()
+    stars = pairs.filter("u != v")
     while _unsettled(stars):
         both = stars.union(stars.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -32,9 +35,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         lower = upper.join(lowest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = lower.union(lowest).distinct().checkpoint()
     centres = stars.select(F.col("v").alias("node")).distinct()
-    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+    linked = stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         centres.select("node", F.col("node").alias("component"))
     )
+    alone = pairs.filter("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return linked.union(alone.join(linked, "node", "left_anti"))
 
 
 def _unsettled(stars: DataFrame) -> bool:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.cleaning import first_per_key
+from retailflow.operators.running import running_total
 from retailflow.sources.lake import ensure_checkpoint_dir
 
 
@@ -87,15 +88,8 @@ def with_date_parts(df: DataFrame, col: str) -> DataFrame:
 def dense_index(df: DataFrame, col: str, index_col: str = "index") -> DataFrame:
     """Number the distinct values of ``col`` 0, 1, 2, … in ascending order, without the driver.
 
-    Distinct values are range partitioned, ranked within each partition, and
-    offset by the counts of the partitions before them (a table with one row
-    per partition).  Returns ``(col, index_col)``.
+    ``col`` is numeric.  Values are counted per range and continued inside each
+    range, so an index depends on the values alone.  Returns ``(col, index_col)``.
     """
-    values = df.select(col).distinct().repartitionByRange(col).withColumn("__pid", F.spark_partition_id())
-    local = values.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(col)))
-    sizes = values.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__pid", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
-    )
-    out = local.join(offsets, "__pid")
-    return out.select(col, (F.col("__off") + F.col("__local") - 1).alias(index_col))
+    values = df.select(col).distinct().withColumn("__one", F.lit(1))
+    return running_total(values, col, "__one", index_col).select(col, index_col)

@@ -12,8 +12,8 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) ->
     """Emit each row ``count_col`` times (0 or less emits nothing).
 
     A row standing for millions of copies is first split into chunks of at most
-    ``chunk`` copies, which are spread over tasks by a round-robin repartition,
-    so one huge count never lands on a single task.  ``count_col`` is dropped.
+    ``chunk`` copies, which are spread over tasks by row and chunk number, so
+    one huge count never lands on a single task.  ``count_col`` is dropped.
     """
     n = F.col(count_col)
     chunks = df.filter(n > 0).withColumn(
@@ -22,6 +22,6 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) ->
     sized = chunks.withColumn(
         "__copies", F.least(F.lit(chunk).cast("long"), n.cast("long") - F.col("__chunk") * chunk)
     )
-    spread = sized.repartition(F.col("__chunk")) if chunk > 0 else sized
+    spread = sized.repartition(F.xxhash64(*df.columns), "__chunk")
     out = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
     return out.drop(count_col, "__chunk", "__copies", "__copy")

@@ -400,32 +400,16 @@ def department_aisle_rollup(fact: DataFrame) -> DataFrame:
     return agg.select(level.cast("int").alias("level"), "department", "aisle", "lines", "orders", "products")
 
 
-def approx_unique_customers_by_product(fact: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+def approx_unique_customers_by_product(fact: DataFrame, log_size: int = 14) -> DataFrame:
     """Exact lines and an estimate of distinct customers per product.
 
-    Every product gets a HyperLogLog++ estimate (fixed-size sketches merged
-    map-side, so a hot product costs no more than any other).  Products whose
-    estimate is under ``exact_below`` are then counted exactly from their
-    distinct (product, customer) pairs: at small counts a sketch's register
-    collisions can exceed a tight relative bound, while exact counting there is
-    cheap and free of skew.  Large products keep the sketch, whose relative
-    error is about ``rsd``.
+    Every product gets one mergeable sketch of at most ``2 ** log_size`` bytes,
+    built map-side, so a hot product costs no more than any other.  The sketch
+    is almost exact for few customers and off by about one percent for many.
     """
-    est = fact.groupBy("product_id").agg(
+    return fact.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("user_id", rsd).alias("sketch"),
-    )
-    small = est.filter(F.col("sketch") < exact_below).select("product_id")
-    exact = (
-        fact.join(small, "product_id", "left_semi")
-        .select("product_id", "user_id")
-        .distinct()
-        .groupBy("product_id")
-        .agg(F.count("user_id").alias("exact"))
-    )
-    j = est.join(exact, "product_id", "left")
-    return j.select(
-        "product_id", "lines", F.coalesce("exact", "sketch").cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).cast("double").alias("customers_estimate"),
     )
 
 

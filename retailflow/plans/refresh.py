@@ -21,18 +21,33 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.plans import baskets, bronze, sales
 from retailflow.sources import landing as L
-from retailflow.sources.lake import Lakehouse
+from retailflow.sources.lake import Lakehouse, read_entries, write_entry
 from retailflow.sources.tables import LANDING_FILES, read_raw
 
 LOG = "_refresh_log"
+LOG_SCHEMA = "step string, fingerprint string, tables string, finished_at timestamp"
+#: Held while catalog tables are dropped and created again, which isn't one step.
+CATALOG = threading.Lock()
+#: Columns of the raw tables, for those that no file has landed for.
+RAW_COLUMNS = {
+    "bronze.sales": "date string, product_category string, price double, discount double, customer_segment string,"
+    " marketing_spend double, units_sold int",
+    "bronze.orders": "order_id bigint, user_id bigint, eval_set string, order_number int, order_dow int, order_hour_of_day int,"
+    " days_since_prior_order double",
+    "bronze.order_lines_prior": "order_id bigint, product_id bigint, add_to_cart_order int, reordered int",
+    "bronze.order_lines_train": "order_id bigint, product_id bigint, add_to_cart_order int, reordered int",
+    "bronze.products": "product_id bigint, product_name string, aisle_id bigint, department_id bigint",
+    "bronze.aisles": "aisle_id bigint, aisle string",
+    "bronze.departments": "department_id bigint, department string",
+}
 BRONZE_TABLES = [t for t, _ in L.TARGETS]
 STEP_ORDER = (
     "bronze",
@@ -71,26 +86,22 @@ class Refresh:
 
     def finished(self) -> dict[tuple[str, str], list[TableVersion]]:
         """Finished steps by (step, fingerprint), with the tables each one wrote."""
-        try:
-            rows = self.spark.read.json(self._log_path()).collect()
-        except AnalysisException:
-            return {}
         out = {}
-        for r in rows:
+        for r in read_entries(self.spark, self._log_path(), LOG_SCHEMA).orderBy("finished_at").collect():
             out[(r["step"], r["fingerprint"])] = [TableVersion(**t) for t in json.loads(r["tables"])]
         return out
 
     def _record(self, step: str, fingerprint: str, tables: list[TableVersion]) -> None:
         entry = [(step, fingerprint, json.dumps([t.__dict__ for t in tables]))]
         df = self.spark.createDataFrame(entry, "step string, fingerprint string, tables string")
-        df.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self._log_path())
+        write_entry(df.withColumn("finished_at", F.current_timestamp()), self._log_path())
 
     # --- writing ------------------------------------------------------------------
 
     def _write(self, df: DataFrame, layer: str, table: str, fingerprint: str) -> TableVersion:
         version = Lakehouse(self.spark, root=f"{self.warehouse}/v_{fingerprint}")
         version.overwrite(df, layer, table)
-        path = version.path(layer, table)
+        path = version.last_paths[f"{layer}.{table}"]
         return TableVersion(layer, table, path, version.last_counts[f"{layer}.{table}"], len(df.columns))
 
     def _fingerprint(self, *parts: str) -> str:
@@ -105,11 +116,12 @@ class Refresh:
 
     def register(self, versions: list[TableVersion]) -> None:
         """Point session catalog tables ``<layer>.<table>`` at the current versions."""
-        for v in versions:
-            db = f"{self.prefix}{v.layer}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{v.table}`")
-            self.spark.catalog.createTable(f"{db}.{v.table}", path=v.path, source="parquet")
+        with CATALOG:
+            for v in versions:
+                db = f"{self.prefix}{v.layer}"
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+                self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{v.table}`")
+                self.spark.catalog.createTable(f"{db}.{v.table}", path=v.path, source="parquet")
 
     # --- steps --------------------------------------------------------------------
 
@@ -124,25 +136,27 @@ class Refresh:
 
         def step(name: str, fingerprint: str, build) -> None:
             key = (name, fingerprint)
-            if key in done:
-                versions = done[key]
-            else:
-                versions = build(fingerprint)
-                self._record(name, fingerprint, versions)
+            versions = done[key] if key in done else build(fingerprint)
+            self._record(name, fingerprint, versions)  # a skipped step's tables are current again
             for v in versions:
                 current[f"{v.layer}.{v.table}"] = v
             self.register(versions)
 
         def read(name: str) -> DataFrame:
+            if name not in current:  # no file for this table has landed
+                return self.spark.createDataFrame([], f"{RAW_COLUMNS[name]}, _ingest_ts timestamp, _source_file string")
             return self.spark.read.parquet(current[name].path)
 
+        def version_of(name: str) -> str:
+            return current[name].path if name in current else "absent"
+
         landing = read_raw(self.spark, self.raw_root, LANDING_FILES)
 
         def build_bronze(fp: str) -> list[TableVersion]:
             version = Lakehouse(self.spark, root=f"{self.warehouse}/v_{fp}")
             summary = bronze.ingest_all(landing, version, ts=self.load_ts).collect()
             return [
-                TableVersion("bronze", r["table"], version.path("bronze", r["table"]), r["rows"], r["columns"])
+                TableVersion("bronze", r["table"], version.last_paths[f"bronze.{r['table']}"], r["rows"], r["columns"])
                 for r in summary
                 if r["table"] is not None
             ]
@@ -150,14 +164,14 @@ class Refresh:
         steps = [("bronze", lambda: self._landing_fingerprint(landing), build_bronze)]
 
         def silver_sales_fp() -> str:
-            return self._fingerprint("silver_sales", current["bronze.sales"].path)
+            return self._fingerprint("silver_sales", version_of("bronze.sales"))
 
         def build_silver_sales(fp: str) -> list[TableVersion]:
             return [self._write(sales.clean_sales(read("bronze.sales")), "silver", "sales", fp)]
 
         def lines_fp() -> str:
             names = ["orders", "order_lines_prior", "order_lines_train", "products", "aisles", "departments"]
-            return self._fingerprint("silver_order_lines", *[current[f"bronze.{n}"].path for n in names])
+            return self._fingerprint("silver_order_lines", *[version_of(f"bronze.{n}") for n in names])
 
         def build_lines(fp: str) -> list[TableVersion]:
             fact = baskets.enrich_order_lines(
@@ -217,10 +231,7 @@ def run_refresh(spark: SparkSession, raw_root: str, warehouse: str, load_ts=None
 
 def layer_inventory(spark: SparkSession, warehouse: str) -> DataFrame:
     """Tables of the latest finished refresh steps, with row and column counts."""
-    try:
-        log = spark.read.json(f"{warehouse.rstrip('/')}/{LOG}")
-    except AnalysisException:
-        return spark.createDataFrame([], "layer string, table_name string, rows bigint, columns int")
+    log = read_entries(spark, f"{warehouse.rstrip('/')}/{LOG}", LOG_SCHEMA)
     latest = log.groupBy("step").agg(F.max(F.struct("finished_at", "tables")).alias("e"))
     schema = "array<struct<layer:string,table:string,path:string,rows:bigint,columns:int>>"
     tables = latest.select(F.explode(F.from_json("e.tables", schema)).alias("t"))

@@ -22,6 +22,7 @@ from retailflow.functions.rounding import exact_ratio, money, round_decimal
 from retailflow.functions.scalar import net_revenue, parse_sale_date, utc_date
 from retailflow.operators.cleaning import audit_last, lowercase_columns, min_struct_per_key
 from retailflow.operators.replicate import replicate_rows
+from retailflow.operators.running import running_total
 from retailflow.sources.lake import Lakehouse
 from retailflow.sources.tables import SHOP_SALES, read_raw
 
@@ -166,7 +167,8 @@ def sales_rejection_breakdown(raw: DataFrame, silver: DataFrame | None = None) -
         F.lit("duplicate").alias("reason"),
         (F.coalesce("valid_rows", F.lit(0)) - F.coalesce("kept_rows", F.lit(0))).alias("rows"),
     )
-    rows = counts.filter(F.col("reason") != "__valid").unionByName(dup).filter(
+    kept_row = totals.select(F.lit("kept").alias("reason"), F.coalesce("kept_rows", F.lit(0)).alias("rows"))
+    rows = counts.filter(~F.col("reason").isin("__valid", "kept")).unionByName(kept_row).unionByName(dup).filter(
         (F.col("rows") > 0) | (F.col("reason") == "kept")
     )
     # the raw total is an uncorrelated scalar subquery, computed once
@@ -480,26 +482,13 @@ def sales_rollup(silver: DataFrame) -> DataFrame:
 def price_percentiles_by_category(silver: DataFrame, percents=(25, 50, 75)) -> DataFrame:
     """Exact nearest-rank price percentiles per category: the price at position ceil(p × n / 100).
 
-    Running counts are a distributed prefix sum, so a category holding most of
-    the rows is spread over many tasks: (category, price) counts are range
-    partitioned (sampled bounds split a hot category's prices across
-    partitions), counts run within each bounded (partition, category) slice,
-    and each slice is offset by the totals of the slices before it, taken from
-    a small per-(category, partition) table.
+    Rows are first counted by category and price.  Running counts are taken per
+    price range, so a category holding most of the rows is spread over tasks.
     """
     counted = silver.groupBy("product_category", "price").agg(F.count(F.lit(1)).alias("c"))
-    sliced = counted.repartitionByRange("product_category", "price").withColumn("pid", F.spark_partition_id())
-    within = Window.partitionBy("pid", "product_category").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("local_cum", F.sum("c").over(within))
-    totals = sliced.groupBy("product_category", "pid").agg(F.sum("c").alias("t"))
-    before = Window.partitionBy("product_category").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "product_category",
-        "pid",
-        F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"),
-        F.sum("t").over(Window.partitionBy("product_category")).alias("n"),
-    )
-    running = local.join(offsets, ["product_category", "pid"]).withColumn("cum", F.col("local_cum") + F.col("offset"))
+    sizes = counted.groupBy(F.col("product_category").alias("category")).agg(F.sum("c").alias("n"))
+    ranked = running_total(counted, "price", "c", "before", ["product_category"])
+    running = ranked.join(sizes, F.col("product_category").eqNullSafe(F.col("category"))).withColumn("cum", F.col("before") + F.col("c"))
     aggs = [F.max("n").alias("rows"), F.max("price").alias("max_price")]
     for p in percents:
         rank = F.ceil(F.col("n") * p / 100)

@@ -3,14 +3,18 @@
 Tables live at ``<root>/<layer>/<table>``.  The root comes from the session
 setting ``spark.retailflow.lakehouse`` when present, else from Spark's own
 ``spark.sql.warehouse.dir``, so on a cluster tables land on the shared
-warehouse storage.  Writes replace rows and schema (``mode("overwrite")``),
-and count rows during the write with an :class:`Observation` instead of a
-second pass over the data.
+warehouse storage.  A table is replaced by writing a new folder and then
+publishing it with one small log entry: readers see the old or the new rows
+and never a half-written table, and jobs that replace a table at the same time
+don't touch each other's files.  Rows are counted during the write with an
+:class:`Observation` instead of a second pass over the data.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,6 +55,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+ENTRY_SCHEMA = "at long, path string"
+
+
+def write_entry(entry: DataFrame, log: str) -> None:
+    """Add one small JSON entry to a log folder; entries never share a folder, so writers don't collide."""
+    entry.coalesce(1).write.json(f"{log}/{time.time_ns()}_{uuid.uuid4().hex}")
+
+
+def read_entries(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """All entries of a log folder; none if it doesn't exist."""
+    try:
+        return spark.read.schema(schema).json(f"{log}/*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class Lakehouse:
     """Read and replace layered tables under one root folder.
 
@@ -68,12 +88,19 @@ class Lakehouse:
             base = f"{base}/src_{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
         self.root = base
         self.last_counts: dict[str, int] = {}
+        self.last_paths: dict[str, str] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def current_path(self, layer: str, table: str) -> str:
+        """The folder published last; the table's own folder if its partitions are replaced in place."""
+        latest = read_entries(self.spark, f"{self.path(layer, table)}/_published", ENTRY_SCHEMA)
+        entry = latest.agg(F.max_by("path", "at").alias("path")).first()
+        return entry["path"] or self.path(layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+        return self.spark.read.format(self.fmt).load(self.current_path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table has been written, by resolving its files.
@@ -96,7 +123,7 @@ class Lakehouse:
         partition_by: list[str] | None = None,
         dynamic_partitions: bool = False,
     ) -> DataFrame:
-        """Replace a table's rows and schema; returns the table as written.
+        """Replace a table's rows and schema; returns the rows just written, whatever others write later.
 
         With ``partition_by`` the table is laid out in Hive-style folders, and
         ``dynamic_partitions=True`` replaces only the partitions present in
@@ -110,9 +137,16 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
             if dynamic_partitions:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.format(self.fmt).save(self.path(layer, table))
+        path = self.path(layer, table)
+        if not dynamic_partitions:
+            path = f"{path}/{uuid.uuid4().hex}"
+        writer.format(self.fmt).save(path)
+        if not dynamic_partitions:
+            entry = self.spark.createDataFrame([(time.time_ns(), path)], ENTRY_SCHEMA)
+            write_entry(entry, f"{self.path(layer, table)}/_published")
         self.last_counts[f"{layer}.{table}"] = int(obs.get.get("rows", 0))
-        return self.read(layer, table)
+        self.last_paths[f"{layer}.{table}"] = path
+        return self.spark.read.format(self.fmt).load(path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> int:
         """Append rows to a table (one atomic job commit); returns the rows written."""

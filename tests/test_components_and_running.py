@@ -29,7 +29,7 @@ def test_components_of_chains_stars_and_random_edges(spark):
     edges = [e for e in edges if e[0] != e[1]]
     df = spark.createDataFrame([*edges, *[(b, a) for a, b in edges[:9]], (7, 7), (None, 3)], "src long, dst long")
     got = {r.node: r.component for r in connected_components(df).collect()}
-    assert got == _labels(edges)
+    assert got == _labels(edges) | {7: 7}
 
 
 def test_components_of_no_edges(spark):

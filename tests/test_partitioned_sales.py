@@ -32,3 +32,15 @@ def test_overwrite_replaces_only_present_months_and_reads_prune(spark, tmp_path)
         S.read_month(lake, *rest[0]).explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(year" in out.getvalue()
     silver.unpersist()
+
+
+def test_jobs_that_replace_one_table_at_the_same_time(spark, tmp_path):
+    """Each writer gets its own rows back, and the table is one of them as a whole."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(n):
+        return Lakehouse(spark, root=str(tmp_path)).overwrite(spark.range(n * 100), "silver", "shared").count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(write, range(1, 5))) == [100, 200, 300, 400]
+    assert Lakehouse(spark, root=str(tmp_path)).read("silver", "shared").count() in {100, 200, 300, 400}

@@ -35,3 +35,12 @@ def test_replicate_rows_splits_a_huge_count(spark):
     out = replicate_rows(counted, "n", chunk=100_000)
     got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert got == {"a": 250_001, "b": 3}
+
+
+def test_replicated_rows_are_spread_over_partitions(spark):
+    from retailflow.operators.replicate import replicate_rows
+
+    df = spark.createDataFrame([(i, 10) for i in range(400)], "k long, n long")
+    out = replicate_rows(df, "n")
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000
