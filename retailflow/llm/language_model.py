@@ -192,9 +192,26 @@ def training_windows(texts: DataFrame) -> DataFrame:
     return texts.select(F.slice(closed, 1, WINDOW_WORDS).alias("words"))
 
 
+def common_words(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent words with their counts, :data:`COMMON_WORDS` at most.
+
+    Words are first counted in classes of similar frequency; as many classes
+    are taken as fit, so never more than that many rows reach the driver.
+    """
+    words = counts.filter(F.col("word") != END).withColumn("level", F.floor(F.log2("n") * 16))
+    least, taken = None, 0
+    for level in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        taken += level["count"]
+        if taken > COMMON_WORDS:
+            break
+        least = level["level"]
+    chosen = words.filter(F.col("level") >= least) if least is not None else words.limit(0)
+    return chosen.select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def fit(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, Network]:
     """Learn from the rows of ``text``, given their word counts."""
-    common = counts.filter(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = common_words(counts)
     total = counts.agg(F.sum(F.col("n") + 1).alias("mass"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     number = {word.encode(): i for i, word in enumerate(common["word"])}
     windows = training_windows(texts).checkpoint()
