@@ -10,6 +10,7 @@ delta encoded where a row group has too many different ones.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +24,8 @@ from pyspark.sql import types as T
 from retailflow.operators.running import running_total
 
 END_ID = 1
-#: Words whose tokens a task keeps for its next batches.
-CACHED_WORDS = 500_000
+#: Words after which a task starts to forget those it hasn't met again.
+CACHED_WORDS = 300_000
 WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -49,31 +50,49 @@ class WordEncoder:
         probe = self._ids(["Probe", "probe", "probe,", ",", "probe.", ".", "probe probe"])
         if probe[0] != probe[1] or probe[2] != probe[1] + probe[3] or probe[4] != probe[1] + probe[5] or probe[6] != probe[1] * 2:
             raise ValueError("the tokenizer must lower capitals and split at white space and punctuation")
-        self.marks = {",": probe[3], ".": probe[5]}
-        self.known: dict[str, list[int]] = {}
+        self.marks = {",": packed(probe[3]), ".": packed(probe[5])}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        cut = [w[:-1] if w[-1:] in self.marks and w[-2:-1].isascii() and w[-2:-1].isalpha() else w for w in words]
-        new = [w for w in dict.fromkeys(cut) if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(dict.fromkeys(cut))
-        self.known.update(zip(new, self._ids(new)))
-        return [self.known[c] if c is w else self.known[c] + self.marks[w[-1]] for c, w in zip(cut, words)]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as packed 32-bit integers.
+
+        Words stay known until as many others have come since their last use.
+        """
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        found = [self.known.get(w) for w in words]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = {}
+        for i in missing:
+            word = words[i]
+            if ids := self.older.get(word):
+                self.known[word] = ids
+            else:
+                cut = word[-1:] in self.marks and word[-2:-1].isascii() and word[-2:-1].isalpha()
+                new[word] = word[:-1] if cut else word
+        stems = [s for s in dict.fromkeys(new.values()) if s not in self.known]
+        self.known.update(zip(stems, map(packed, self._ids(stems))))
+        for word, stem in new.items():
+            if stem is not word:
+                self.known[word] = self.known[stem] + self.marks[word[-1]]
+        for i in missing:
+            found[i] = self.known[words[i]]
+        return found
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text, then the end id; a null text counts as empty."""
-        texts = pc.fill_null(texts, "")
-        special = pc.match_substring(texts, "<|")  # special tokens are written in lower case only
-        lowered = pa.array([t if s else t.encode().lower().decode() for t, s in zip(texts.to_pylist(), special.to_pylist())], pa.large_string())
+        # special tokens are written in lower case only, so texts that may hold one stay as they are
+        plain = [t or "" for t in texts.to_pylist()]
+        lowered = pa.array([t if "<|" in t else t.encode().lower().decode() for t in plain], pa.large_string())
         words = pc.split_pattern(pc.replace_substring(lowered, "\n", " "), " ")
         found = words.flatten().dictionary_encode()
-        ids = [*self.encode_words(found.dictionary.to_pylist()), [END_ID]]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.int32, int(size.sum()))
+        ids = [*self.encode_words(found.dictionary.to_pylist()), packed([END_ID])]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         ends = np.cumsum(pc.list_value_length(words).to_numpy())
         use = np.insert(found.indices.to_numpy().astype(np.int64), ends, len(ids) - 1)
         stops = np.cumsum(size[use])
@@ -82,6 +101,10 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat[places], pa.int32()))
 
 
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_path: str) -> WordEncoder:
     return WordEncoder(tokenizer_path)
