@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.operators.relational import broadcast_if_small
+
 #: Pages of a host that its wrapper is learned from.
 SAMPLE_PAGES = 4
 #: Share of the slot text that the content element must hold.
@@ -253,7 +255,7 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
         host_of(url_col).alias("host"), F.xxhash64(url_col).alias("mark"), F.col(html_col).alias("page")
     ).withColumn("place", F.pmod("mark", F.lit(SAMPLE_PAGES)))
     chosen = marked.groupBy("host", "place").agg(F.min("mark").alias("mark"))
-    samples = marked.join(chosen, ["host", "place", "mark"]).dropDuplicates(["host", "place"])
+    samples = marked.join(broadcast_if_small(chosen), ["host", "place", "mark"]).dropDuplicates(["host", "place"])
     return samples.groupBy("host").agg(F.sort_array(F.collect_list("page")).alias("pages")).select("host", _learned("pages").alias("wrapper"))
 
 
@@ -269,7 +271,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     wrappers = host_wrappers(pages, url_col, html_col).withColumnRenamed("host", "known")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"), host_of(url_col).alias("host"))
-    text = rows.join(wrappers, F.col("host").eqNullSafe(F.col("known")), "left").select(
+    text = rows.join(broadcast_if_small(wrappers, F.length("wrapper") + 100), F.col("host").eqNullSafe(F.col("known")), "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), _extracted("page", "wrapper").alias("text")
     )
     return text.withColumn("n_chars", F.length("text").cast("long"))
