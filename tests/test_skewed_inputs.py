@@ -42,5 +42,7 @@ def test_replicated_rows_are_spread_over_partitions(spark):
 
     df = spark.createDataFrame([(i, 10) for i in range(400)], "k long, n long")
     out = replicate_rows(df, "n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(sizes) == 4000 and max(sizes) < 4000
