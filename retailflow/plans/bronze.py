@@ -11,11 +11,10 @@ counts are observed during the write rather than counted in extra passes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -151,49 +150,68 @@ def ingest_all(
     return spark.createDataFrame(summary + [total], "table string, files bigint, rows bigint, columns int")
 
 
-def file_report(landing: DataFrame) -> DataFrame:
-    """Per valid file: delimiter, normalized names, record count and column count."""
-    hdr = L.headers(landing).filter("valid")
-    counts = L.landed_lines(landing).groupBy("file_path").agg(F.count_if(F.col("line_no") > 1).alias("data_rows"))
-    out = hdr.join(counts, "file_path")
-    return out.select(
-        "file_path",
-        "delimiter",
-        F.col("names").alias("column_names"),
-        F.col("data_rows").cast("long"),
-        (F.size("names") + 2).cast("int").alias("columns"),
-    )
+def invalid_headers(landing: DataFrame) -> DataFrame:
+    """``file_path, message`` of files whose normalized names collide or are empty, quoting their headers."""
+    bad = L.headers(landing).filter(~F.col("valid"))
+    text = F.format_string("headers [%s] normalize to [%s]", F.array_join("original", ", "), F.array_join("names", ", "))
+    return bad.select("file_path", text.alias("message"))
 
 
-def invalid_headers(landing: DataFrame) -> list[str]:
-    """Messages for files whose normalized names collide or are empty, quoting their headers."""
-    bad = L.headers(landing).filter(~F.col("valid")).select("file_path", "original", "names").collect()
-    return [f"{r['file_path']}: headers {list(r['original'])} normalize to {list(r['names'])}" for r in bad]
+FILES_TABLE = "landed_files"
 
 
-def ingest_file(
-    recs: DataFrame,
-    file_path: str,
-    names: list[str],
-    lake: Lakehouse,
-    table: str,
-    schema: StructType | None = None,
-    ts=None,
-    layer: str = "bronze",
-) -> int:
-    """Ingest one landed file's parsed records into ``layer.table``, replacing it.
+def _file_key(path: Column) -> Column:
+    # a folder name of fixed length that no two paths share
+    return F.concat(F.lit("f"), F.sha2(path, 256))
 
-    ``recs`` are parsed records (:func:`stage_records`); ``names`` the file's
-    normalized header.  Returns the row count observed during the write.
+
+def ingest_files(
+    landing: DataFrame, lake: Lakehouse, ts=None, schemas: Mapping[str, StructType] | None = None, layer: str = "bronze"
+) -> DataFrame:
+    """Write every valid file's records to ``<layer>/landed_files`` in one job; returns a report per file.
+
+    Each file has a partition of its own, so ingesting it again replaces its
+    rows and columns and no others.  One row of a partition describes the file:
+    delimiter, column names and types.  Types are inferred per file unless
+    ``schemas[file_path]`` gives them.  Read a file back with :func:`landed_file`.
     """
-    one = recs.filter(F.col("file_path") == file_path).withColumn("target", F.lit(table))
-    texts = text_table(one, table, names)
-    if schema is not None:
-        types = _schema_types(schema)
-    else:
-        types = {c: t for (_, c), t in infer_types(one).items()}
-    lake.overwrite(typed_table(texts, names, types, ts), layer, table)
-    return lake.last_counts[f"{layer}.{table}"]
+    spark = landing.sparkSession
+    hdr = L.headers(landing).filter("valid")
+    recs = L.records(landing).select("file_path", "values")
+    cells = recs.select("file_path", F.posexplode("values").alias("i", "value"))
+    misfits = cells.groupBy("file_path", "i").agg(
+        *[F.count_if(F.col("value").isNotNull() & ~converts(F.col("value"), t)).alias(t) for t in ("int", "bigint", "double")]
+    )
+    narrowest = F.when(F.col("int") == 0, "int").when(F.col("bigint") == 0, "bigint").when(F.col("double") == 0, "double").otherwise("string")
+    inferred = misfits.groupBy("file_path").agg(F.array_sort(F.collect_list(F.struct("i", narrowest.alias("t")))).alias("inferred"))
+    given = [(path, [f.dataType.simpleString() for f in schema.fields]) for path, schema in (schemas or {}).items()]
+    given = spark.createDataFrame(given, "file_path string, given array<string>")
+    types = F.coalesce("given", F.col("inferred.t"), F.transform("names", lambda _: F.lit("string")))
+    described = hdr.join(inferred, "file_path", "left").join(given, "file_path", "left").select(
+        "file_path", "delimiter", "names", types.alias("types")
+    )
+    load = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
+    rows = described.unionByName(recs, allowMissingColumns=True).select(
+        "delimiter", "names", "types", "values", load.alias("_ingest_ts"), F.col("file_path").alias("_source_file"),
+        _file_key(F.col("file_path")).alias("file"),
+    )
+    written = lake.overwrite(rows.hint("rebalance", "file"), layer, FILES_TABLE, partition_by=["file"], dynamic_partitions=True)
+    mine = written.join(hdr.select(_file_key(F.col("file_path")).alias("file")), "file", "left_semi")
+    report = mine.groupBy(F.col("_source_file").alias("file_path")).agg(
+        F.max("delimiter").alias("delimiter"), F.max("names").alias("column_names"), F.count("values").alias("data_rows")
+    )
+    return report.withColumn("columns", (F.size("column_names") + 2).cast("int"))
+
+
+def landed_file(lake: Lakehouse, file_path: str, layer: str = "bronze") -> DataFrame:
+    """One ingested file as a table: its columns, typed, and the audit columns."""
+    rows = lake.read(layer, FILES_TABLE).filter(F.col("file") == _file_key(F.lit(file_path)))
+    header = rows.filter(F.col("names").isNotNull()).select("names", "types").first()
+    if header is None:
+        raise ValueError(f"{file_path} has not been ingested")
+    columns = [F.trim(F.col("values")[i]) if t != "string" else F.col("values")[i] for i, t in enumerate(header["types"])]
+    typed = [c.try_cast(t).alias(name) for c, t, name in zip(columns, header["types"], header["names"])]
+    return rows.filter(F.col("values").isNotNull()).select(*typed, "_ingest_ts", "_source_file")
 
 
 def cast_failures(landing: DataFrame) -> DataFrame:
@@ -250,12 +268,8 @@ def cast_failure_report_job(spark: SparkSession, root: str) -> DataFrame:
     return cast_failures(_landing(spark, root))
 
 
-def _slug(path: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_]+", "_", path).strip("_")
-
-
 def bronze_ingest_file_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest each landed file on its own into ``bronze/file_<path>``; report per file.
+    """Ingest each landed file into a partition of its own; report per file.
 
     A file whose normalized header names collide or are empty fails on its
     own: it is not written, and its message, quoting the headers, goes to
@@ -263,18 +277,8 @@ def bronze_ingest_file_job(spark: SparkSession, root: str) -> DataFrame:
     """
     landing = _landing(spark, root)
     lake = Lakehouse(spark, source=root)
-    problems = invalid_headers(landing)
-    errors = spark.createDataFrame([(p,) for p in problems], "message string")
-    lake.overwrite(errors, "bronze", "_ingest_errors")
-    recs = stage_records(landing, lake)
-    files = L.headers(landing).filter("valid").select("file_path", "names").collect()
-
-    def one(r) -> int:
-        return ingest_file(recs, r["file_path"], list(r["names"]), lake, f"file_{_slug(r['file_path'])}")
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(one, files))
-    return file_report(landing)
+    lake.overwrite(invalid_headers(landing), "bronze", "_ingest_errors")
+    return ingest_files(landing, lake)
 
 
 def bronze_ingest_all_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,12 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailflow.sources import landing as L
-from retailflow.sources.lake import Lakehouse
+from retailflow.sources.lake import Lakehouse, ensure_checkpoint_dir
 
 
 def _kept(ch: str) -> bool:
@@ -61,10 +61,15 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def file_path() -> Column:
+    """The path of the file a row comes from, as written; the metadata column holds it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def with_ingest_audit(df: DataFrame, ts=None) -> DataFrame:
     """Add ``_ingest_ts`` (load time, or the fixed ``ts``) and ``_source_file``."""
     load = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
-    return df.withColumns({"_ingest_ts": load, "_source_file": F.col("_metadata.file_path")})
+    return df.withColumns({"_ingest_ts": load, "_source_file": file_path()})
 
 
 def detect_delimiters(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -74,7 +79,7 @@ def detect_delimiters(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     file; only those splits are scanned for it.
     """
     text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        file_path().alias("file_path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("pos"),
         "value",
@@ -88,6 +93,27 @@ def detect_delimiters(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     )
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files anywhere under ``folder`` as line rows, for :mod:`retailflow.sources.landing`.
+
+    ``line_no`` is 1 for the first line of a file and 2 for all others: a file
+    is read in pieces, and the jobs need to tell the header only.  Lines are
+    written to a checkpoint before the header is looked for, so a repeated
+    task can't number them differently.
+    """
+    ensure_checkpoint_dir(spark)
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("lineSep", "\n")
+    lines = reader.text(folder).select(
+        file_path().alias("file_path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    ).checkpoint()
+    first = lines.filter(F.col("start") == 0).groupBy("file_path").agg(F.min("at").alias("first"))
+    line_no = F.when(F.col("at") == F.col("first"), 1).otherwise(2).cast("long")
+    return lines.join(first, "file_path").select("file_path", line_no.alias("line_no"), "line")
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -115,7 +141,7 @@ def read_csv(
         for k, v in options.items():
             reader = reader.option(k, v)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(infer_schema).lower())
-        frames.append(normalize_columns(reader.csv(files)).withColumn("_source_file", F.col("_metadata.file_path")))
+        frames.append(normalize_columns(reader.csv(files)).withColumn("_source_file", file_path()))
     if not frames:
         raise ValueError(f"no files found under {paths}")
     out = frames[0]

@@ -5,8 +5,8 @@ header.  Everything here is a column expression over those rows, so files of
 any size are parsed in parallel, line by line, inside whole-stage codegen:
 
 * the delimiter is ``;`` when the header holds more ``;`` than ``,``, else ``,``;
-* fields are split on delimiters outside double quotes; enclosing quotes are
-  removed and a doubled quote inside them becomes one quote;
+* fields are split on delimiters outside double quotes; only a quote that
+  starts a field opens a quoted part, where a doubled quote stands for one;
 * a trailing carriage return is not data; empty fields are NULL;
 * header names are trimmed, lower-cased, each run of characters other than
   Unicode letters, digits and ``_`` becomes ``_``, and outer ``_`` are removed.
@@ -37,9 +37,13 @@ AUDIT_COLUMNS = ("_ingest_ts", "_source_file")
 NAME_JUNK = r"[^\p{L}\p{Nd}_]+"
 
 
-def _outside_quotes(delim: str) -> str:
-    # a delimiter followed by an even number of quotes up to the end of the line
-    return re.escape(delim) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: What a quote at the start of a field encloses, and what follows it.
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?+'
+
+
+def _field_pattern(delim: str) -> str:
+    # a field after its delimiter, read once from left to right
+    return rf'{delim}("[^"]*+(?:""[^"]*+)*+(?:"[^{delim}]*+)?+|[^{delim}]*+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -58,18 +62,19 @@ def delimiter_of(header: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove enclosing double quotes and undouble quotes inside them."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """Remove the quotes around a field's quoted part and undouble those inside it."""
+    inner = F.regexp_replace(F.regexp_extract(field, QUOTED, 1), '""', '"')
+    rest = F.regexp_replace(field, f"^{QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """The raw fields of a line, split on the delimiter outside quotes."""
-    by_semi = F.split(line, _outside_quotes(";"), -1)
-    by_comma = F.split(line, _outside_quotes(","), -1)
-    raw = F.when(delimiter == ";", by_semi).otherwise(by_comma)
-    return F.transform(raw, unquote)
+    """The fields of a line, split on the delimiter outside quotes."""
+
+    def fields(delim: str) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(_field_pattern(delim)), F.lit(1))
+
+    return F.transform(F.when(delimiter == ";", fields(";")).otherwise(fields(",")), unquote)
 
 
 def normalize_name(name: Column) -> Column:

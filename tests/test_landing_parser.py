@@ -6,6 +6,7 @@ import csv
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.plans import bronze
 from retailflow.sources import landing as L
@@ -124,8 +125,8 @@ def test_manifest_and_truncation(landing):
 
 
 def test_invalid_headers_are_reported_with_their_text(landing):
-    problems = bronze.invalid_headers(landing)
-    assert len(problems) == 1 and "a b" in problems[0] and "products.csv" in problems[0]
+    (problem,) = bronze.invalid_headers(landing).collect()
+    assert "a b" in problem["message"] and problem["file_path"].endswith("products.csv")
 
 
 def test_schema_drift_against_base_file(spark):
@@ -151,16 +152,32 @@ def test_schema_drift_against_base_file(spark):
     }
 
 
-def test_file_ingest_fails_only_the_bad_file(spark, landing, tmp_path):
-    from retailflow.plans.bronze import file_report, ingest_file, stage_records
+def test_each_file_is_ingested_under_its_exact_path(spark, landing, tmp_path):
     from retailflow.sources.lake import Lakehouse
 
     lake = Lakehouse(spark, root=str(tmp_path))
-    recs = stage_records(landing, lake)
-    good = [r for r in L.headers(landing).collect() if r["valid"] and L.base_name(r["file_path"]) != "readme.csv"]
-    for r in good:
-        ingest_file(recs, r["file_path"], list(r["names"]), lake, L.base_name(r["file_path"]).replace(".csv", ""))
-    report = {r["file_path"]: r["data_rows"] for r in file_report(landing).collect()}
-    assert "landing/d1/supermarket/products.csv" not in report
-    assert report["landing/d1/ecommerce/sales_empty.csv"] == 0
-    assert lake.read("bronze", "aisles").count() == 3
+    report = {r["file_path"]: (r["data_rows"], r["columns"]) for r in bronze.ingest_files(landing, lake).collect()}
+    assert report == {
+        path: (len(lines) - 1, len(python_fields(lines[0], ";" if "aisles" in path else ",")) + 2)
+        for path, lines in FILES.items() if not path.endswith("products.csv")
+    }
+    assert [tuple(r)[:2] for r in bronze.landed_file(lake, "landing/d1/other/readme.csv").collect()] == [(1, 2)]
+    # made-up files whose paths differ in one sign, and one that lands again with other columns
+    again = spark.createDataFrame(
+        [("a-b.csv", 1, "x"), ("a-b.csv", 2, "1"), ("a_b.csv", 1, "x"), ("a_b.csv", 2, "no"), ("landing/d1/other/readme.csv", 1, "z")],
+        "file_path string, line_no bigint, line string",
+    )
+    bronze.ingest_files(again, lake)
+    assert [r["x"] for r in bronze.landed_file(lake, "a-b.csv").collect()] == [1]
+    assert [r["x"] for r in bronze.landed_file(lake, "a_b.csv").collect()] == ["no"]
+    replaced = bronze.landed_file(lake, "landing/d1/other/readme.csv")
+    assert replaced.columns[0] == "z" and replaced.count() == 0
+    assert bronze.landed_file(lake, "landing/d1/supermarket/aisles.csv").count() == 3
+
+
+def test_stray_quotes_are_read_as_the_csv_module_does(spark):
+    # made-up lines with quotes in unusual places
+    lines = ['1,5" pipe,7', '"a"b,c', '"a""b",""', '"open,1', ',"",', '""x,"y"', 'a""b,"c,""d"" e",', '""""', ",", "a"]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in rows.select("i", L.split_fields(F.col("line"), F.lit(",")).alias("f")).collect()}
+    assert got == {i: python_fields(line, ",") for i, line in enumerate(lines)}
