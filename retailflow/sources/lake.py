@@ -205,8 +205,8 @@ def merge_bucketed(lake: Lakehouse, layer: str, table: str, incoming: DataFrame,
     if lake.exists(layer, table):
         touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
         current = lake.read(layer, table).filter(F.col(BUCKET).isin(touched))
-    # one writer task per bucket, so a merge adds one file per touched bucket
-    merged = merge(current, inc).repartition(BUCKET)
+    # rows of a bucket stay together up to the advisory partition size; larger buckets get several tasks
+    merged = merge(current, inc).hint("rebalance", BUCKET)
     ensure_checkpoint_dir(lake.spark)
     lake.overwrite(merged.checkpoint(eager=True), layer, table, partition_by=[BUCKET], dynamic_partitions=True)
     return lake.read(layer, table).drop(BUCKET)
