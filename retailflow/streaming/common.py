@@ -78,31 +78,25 @@ class BatchVersions:
 def first_sightings(stream: DataFrame, keys: list[str], order_cols: list[str], payload: list[str]) -> DataFrame:
     """Per key, the smallest ``(order_cols…)`` copy seen so far, as a streaming aggregate.
 
-    Run in update mode, each batch emits the keys that received rows, with
-    their first copy and the span ``__min_ts``/``__max_ts`` of load times seen.
-    A key is new in a batch exactly when ``__min_ts`` is later than every load
-    time of earlier batches (loads arrive in increasing order).  The aggregate
-    runs in the JVM with partial aggregation before the shuffle.
+    Run in update mode, each batch emits the keys that received rows, with the
+    times of the first and the last batch that had any: ``current_timestamp``
+    is one fixed value per batch, also when the batch is repeated.  A key is
+    new exactly when both are the same, whatever the rows' load times.  The
+    aggregate runs in the JVM with partial aggregation before the shuffle.
     """
     fields = list(order_cols) + [c for c in payload if c not in order_cols]
-    agg = stream.groupBy(*keys).agg(
+    agg = stream.withColumn("__batch", F.current_timestamp()).groupBy(*keys).agg(
         F.min(F.struct(*[F.col(c) for c in fields])).alias("__first"),
-        F.min("_ingest_ts").alias("__min_ts"),
-        F.max("_ingest_ts").alias("__max_ts"),
+        F.min("__batch").alias("__first_batch"),
+        F.max("__batch").alias("__last_batch"),
     )
-    return agg.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in payload if c not in keys], "__min_ts", "__max_ts")
+    return agg.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in payload if c not in keys], "__first_batch", "__last_batch")
 
 
 def fold_new_keys(spark: SparkSession, state: BatchVersions, batch: DataFrame, batch_id: int):
-    """Split an update-mode batch of :func:`first_sightings` into new keys; returns (new rows, previous version).
+    """The new keys of an update-mode batch of :func:`first_sightings`, the previous version, and this one's ``meta``.
 
-    Also records this batch's load-time high-water mark as the ``meta`` table
-    of version ``batch_id`` (written by the caller through :meth:`commit_meta`).
+    The caller writes ``meta`` last, which makes version ``batch_id`` count.
     """
-    prev = state.latest_before(batch_id)
-    high = None if prev is None else state.read(prev, "meta").first()["high_ts"]
-    new = batch if high is None else batch.filter(F.col("__min_ts") > F.lit(high))
-    batch_high = batch.agg(F.max("__max_ts").alias("m")).first()["m"]
-    marks = [t for t in (high, batch_high) if t is not None]
-    meta = spark.createDataFrame([(max(marks) if marks else None,)], "high_ts timestamp")
-    return new.drop("__min_ts", "__max_ts"), prev, meta
+    new = batch.filter(F.col("__first_batch") == F.col("__last_batch")).drop("__first_batch", "__last_batch")
+    return new, state.latest_before(batch_id), spark.createDataFrame([(batch_id,)], "batch bigint")
