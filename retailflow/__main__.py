@@ -1,6 +1,7 @@
 """Command line: run the layered refresh or any job over a raw folder.
 
     python -m retailflow refresh --raw /data/raw --warehouse /data/warehouse [--load-ts 2024-06-01T03:00:00] [--until silver_sales]
+    python -m retailflow refresh --files /data/csv --warehouse /data/warehouse [--format orc]
     python -m retailflow job monthly_by_category --raw /data/raw --out /data/out/monthly
     python -m retailflow list
 """
@@ -12,7 +13,7 @@ import datetime as dt
 import importlib
 import sys
 
-PLAN_MODULES = ("sales", "baskets", "bronze", "history", "refresh", "associations", "models", "quality")
+PLAN_MODULES = ("sales", "baskets", "bronze", "history", "refresh", "associations", "models", "quality", "insights")
 
 
 def _jobs() -> dict:
@@ -30,7 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="retailflow")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="run or resume the bronze -> silver -> gold refresh")
-    r.add_argument("--raw", required=True)
+    source = r.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw", help="folder with the table of landed lines")
+    source.add_argument("--files", help="folder with CSV files")
+    r.add_argument("--format", default="parquet", help="storage format of all tables, with --files")
     r.add_argument("--warehouse", required=True)
     r.add_argument("--load-ts", default=None, help="fixed load time (ISO), for reproducible reruns")
     r.add_argument("--until", default=None, help="stop after this step")
@@ -49,10 +53,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"retailflow-{args.command}")
     if args.command == "refresh":
-        from retailflow.plans.refresh import run_refresh
+        from retailflow.plans.refresh import refresh_from_files, run_refresh
 
         ts = dt.datetime.fromisoformat(args.load_ts) if args.load_ts else None
-        run_refresh(spark, args.raw, args.warehouse, load_ts=ts, until=args.until).show(100, truncate=False)
+        if args.files:
+            tables = refresh_from_files(spark, args.files, args.warehouse, args.format, ts)
+        else:
+            tables = run_refresh(spark, args.raw, args.warehouse, load_ts=ts, until=args.until)
+        tables.show(100, truncate=False)
     else:
         jobs = _jobs()
         if args.name not in jobs:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from retailflow.plans import baskets, bronze, sales
 from retailflow.sources import landing as L
+from retailflow.sources.csv_files import read_lines
 from retailflow.sources.lake import Lakehouse, read_entries, write_entry
 from retailflow.sources.tables import LANDING_FILES, read_raw
 
@@ -70,11 +71,12 @@ class TableVersion:
 
 
 class Refresh:
-    """One refresh of a warehouse from a landing root."""
+    """One refresh of a warehouse from landed lines, every table in the format ``fmt``."""
 
-    def __init__(self, spark: SparkSession, raw_root: str, warehouse: str, load_ts=None, namespace_prefix: str = ""):
-        self.spark = spark
-        self.raw_root = raw_root
+    def __init__(self, landing: DataFrame, warehouse: str, load_ts=None, namespace_prefix: str = "", fmt: str = "parquet"):
+        self.spark = landing.sparkSession
+        self.landing = landing
+        self.fmt = fmt.lower()
         self.warehouse = warehouse.rstrip("/")
         self.load_ts = load_ts
         self.prefix = namespace_prefix
@@ -99,13 +101,13 @@ class Refresh:
     # --- writing ------------------------------------------------------------------
 
     def _write(self, df: DataFrame, layer: str, table: str, fingerprint: str) -> TableVersion:
-        version = Lakehouse(self.spark, root=f"{self.warehouse}/v_{fingerprint}")
+        version = Lakehouse(self.spark, root=f"{self.warehouse}/v_{fingerprint}", fmt=self.fmt)
         version.overwrite(df, layer, table)
         path = version.last_paths[f"{layer}.{table}"]
         return TableVersion(layer, table, path, version.last_counts[f"{layer}.{table}"], len(df.columns))
 
     def _fingerprint(self, *parts: str) -> str:
-        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        return hashlib.sha1("|".join([self.fmt, *parts]).encode()).hexdigest()[:16]
 
     def _landing_fingerprint(self, landing: DataFrame) -> str:
         row = landing.agg(
@@ -115,13 +117,19 @@ class Refresh:
         return self._fingerprint("landing", str(row["n"]), str(row["h"]), str(self.load_ts))
 
     def register(self, versions: list[TableVersion]) -> None:
-        """Point session catalog tables ``<layer>.<table>`` at the current versions."""
+        """Point catalog tables ``<layer>.<table>`` at the versions of a step.
+
+        Raw tables that the step has no version of are taken out of the catalog.
+        """
         with CATALOG:
+            if not {v.layer for v in versions} - {"bronze"}:
+                for table in set(BRONZE_TABLES) - {v.table for v in versions}:
+                    self.spark.sql(f"DROP TABLE IF EXISTS `{self.prefix}bronze`.`{table}`")
             for v in versions:
                 db = f"{self.prefix}{v.layer}"
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
                 self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{v.table}`")
-                self.spark.catalog.createTable(f"{db}.{v.table}", path=v.path, source="parquet")
+                self.spark.catalog.createTable(f"{db}.{v.table}", path=v.path, source=self.fmt)
 
     # --- steps --------------------------------------------------------------------
 
@@ -145,23 +153,21 @@ class Refresh:
         def read(name: str) -> DataFrame:
             if name not in current:  # no file for this table has landed
                 return self.spark.createDataFrame([], f"{RAW_COLUMNS[name]}, _ingest_ts timestamp, _source_file string")
-            return self.spark.read.parquet(current[name].path)
+            return self.spark.read.format(self.fmt).load(current[name].path)
 
         def version_of(name: str) -> str:
             return current[name].path if name in current else "absent"
 
-        landing = read_raw(self.spark, self.raw_root, LANDING_FILES)
-
         def build_bronze(fp: str) -> list[TableVersion]:
-            version = Lakehouse(self.spark, root=f"{self.warehouse}/v_{fp}")
-            summary = bronze.ingest_all(landing, version, ts=self.load_ts).collect()
+            version = Lakehouse(self.spark, root=f"{self.warehouse}/v_{fp}", fmt=self.fmt)
+            summary = bronze.ingest_all(self.landing, version, ts=self.load_ts).collect()
             return [
                 TableVersion("bronze", r["table"], version.last_paths[f"bronze.{r['table']}"], r["rows"], r["columns"])
                 for r in summary
                 if r["table"] is not None
             ]
 
-        steps = [("bronze", lambda: self._landing_fingerprint(landing), build_bronze)]
+        steps = [("bronze", lambda: self._landing_fingerprint(self.landing), build_bronze)]
 
         def silver_sales_fp() -> str:
             return self._fingerprint("silver_sales", version_of("bronze.sales"))
@@ -226,7 +232,17 @@ class Refresh:
 
 def run_refresh(spark: SparkSession, raw_root: str, warehouse: str, load_ts=None, until: str | None = None) -> DataFrame:
     """Run or resume the layered refresh; returns the table inventory."""
-    return Refresh(spark, raw_root, warehouse, load_ts).run(until)
+    return Refresh(read_raw(spark, raw_root, LANDING_FILES), warehouse, load_ts).run(until)
+
+
+def refresh_from_files(spark: SparkSession, folder: str, warehouse: str, fmt: str = "parquet", load_ts=None) -> DataFrame:
+    """Refresh all layers from the CSV files under ``folder``; returns the inventory with the storage format.
+
+    The tables always equal a first run over the folder's present files: a step
+    is skipped only if its input has the same content as before.
+    """
+    refresh = Refresh(read_lines(spark, folder), warehouse, load_ts, fmt=fmt)
+    return refresh.run().select("layer", "table_name", F.lit(refresh.fmt).alias("format"), "rows", "columns")
 
 
 def layer_inventory(spark: SparkSession, warehouse: str) -> DataFrame:

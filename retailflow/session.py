@@ -26,13 +26,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "retailflow",
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied.
+
+    Without ``master`` the job runs where it was submitted, or locally.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
