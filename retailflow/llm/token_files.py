@@ -9,6 +9,7 @@ delta encoded where a row group has too many different ones.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -46,6 +47,8 @@ class WordEncoder:
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
+        # Spark already runs a task per core, where the tokenizer's own threads only cost time
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         probe = self._ids(["Probe", "probe", "probe,", ",", "probe.", ".", "probe probe"])
         if probe[0] != probe[1] or probe[2] != probe[1] + probe[3] or probe[4] != probe[1] + probe[5] or probe[6] != probe[1] * 2:
