@@ -13,7 +13,7 @@ import datetime as dt
 import importlib
 import sys
 
-PLAN_MODULES = ("sales", "baskets", "bronze", "history", "refresh", "associations", "models", "quality", "insights")
+PLAN_MODULES = ("sales", "baskets", "bronze", "history", "refresh", "associations", "models", "quality", "insights", "dictionary")
 
 
 def _jobs() -> dict:
@@ -38,10 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--warehouse", required=True)
     r.add_argument("--load-ts", default=None, help="fixed load time (ISO), for reproducible reruns")
     r.add_argument("--until", default=None, help="stop after this step")
-    j = sub.add_parser("job", help="run one job and write its result as Parquet")
+    j = sub.add_parser("job", help="run one job and write its result as Parquet, or show some rows")
     j.add_argument("name")
     j.add_argument("--raw", required=True)
-    j.add_argument("--out", required=True)
+    j.add_argument("--out", help="where to write the result; without it some rows are shown")
     sub.add_parser("list", help="list the available jobs")
     args = parser.parse_args(argv)
 
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(_jobs())))
         return 0
 
+    from retailflow.operators.relational import preview
     from retailflow.session import build_session
 
     spark = build_session(app_name=f"retailflow-{args.command}")
@@ -66,7 +67,11 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in jobs:
             print(f"unknown job {args.name!r}; see `python -m retailflow list`", file=sys.stderr)
             return 2
-        jobs[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)
+        result = jobs[args.name](spark, args.raw)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            preview(result).show(truncate=False)
     spark.stop()
     return 0
 

@@ -28,6 +28,14 @@ def parse_sale_date(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
+def parse_slashed_date(c: Column | str) -> Column:
+    """Text to date: trimmed ``d[d]/m[m]/yyyy`` or ``yyyy/m[m]/d[d]`` naming a real day, else NULL."""
+    text = F.trim(_col(c).cast("string"))
+    day_first = F.regexp_replace(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1")
+    iso = F.regexp_replace(day_first, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3")
+    return F.when(text.contains("/"), parse_sale_date(iso))
+
+
 def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
     """Text to date: ISO ``yyyy[-m[m][-d[d]]]`` by default, else the first format that parses.
 

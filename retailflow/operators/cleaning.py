@@ -1,44 +1,16 @@
-"""Generic cleaning operators: casts, required columns, positivity, dedup.
+"""Generic cleaning operators: column names and order, one row per key.
 
 Each is a ``DataFrame -> DataFrame`` function usable with ``df.transform``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
-    """Cast named columns; a value that does not convert becomes NULL.
-
-    ``strict=True`` uses ``cast`` instead of ``try_cast``, so under ANSI mode a
-    bad value stops the job.  Columns absent from ``df`` are skipped.
-    """
-    present = {c: t for c, t in types.items() if c in df.columns}
-    return df.withColumns({c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in present.items()})
-
-
-def require(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any listed column is NULL (or NaN)."""
-    return df.dropna(subset=list(cols))
-
-
-def keep_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every listed column is greater than zero."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & (F.col(c) > 0)
-    return df.filter(cond)
-
-
-def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs in the named columns with fixed values."""
-    return df.fillna(dict(values))
-
-
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Lower-case every column name."""
     return df.toDF(*[c.lower() for c in df.columns])
@@ -51,20 +23,6 @@ def audit_last(df: DataFrame) -> DataFrame:
     return df.select(*business, *audit)
 
 
-def drop_audit_columns(df: DataFrame, cols: Iterable[str] = ("_ingest_ts", "_source_file")) -> DataFrame:
-    """Remove ingest audit columns so joins do not carry duplicates of them."""
-    return df.drop(*cols)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str], missing: str = "skip") -> DataFrame:
-    """Project an ordered column list; ``missing="fail"`` requires every column."""
-    if missing == "fail":
-        absent = [c for c in cols if c not in df.columns]
-        if absent:
-            raise ValueError(f"columns not found: {absent}")
-    return df.select(*[c for c in cols if c in df.columns])
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first under ``order_by`` (which should be total).
 

@@ -32,12 +32,6 @@ def enrich(df: DataFrame, joins: Sequence[tuple[DataFrame, str, str]]) -> DataFr
     return df
 
 
-def dedup_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows equal in ``cols`` (default: every column not starting with ``_``)."""
-    cols = list(cols) if cols is not None else [c for c in df.columns if not c.startswith("_")]
-    return df.dropDuplicates(cols)
-
-
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One row per key, the first under ``order_by``."""
     return first_per_key(df, keys, order_by)
@@ -75,16 +69,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_sources(*parts)
 
 
-def round_columns(df: DataFrame, cols: Sequence[str], scale: int = 2) -> DataFrame:
-    """Round the named columns half away from zero (``round``, not ``bround``)."""
-    return df.withColumns({c: F.round(F.col(c), scale) for c in cols})
-
-
-def with_date_parts(df: DataFrame, col: str) -> DataFrame:
-    """Add calendar ``year`` and ``month`` of a date column."""
-    return df.withColumns({"year": F.year(col), "month": F.month(col)})
-
-
 def dense_index(df: DataFrame, col: str, index_col: str = "index") -> DataFrame:
     """Number the distinct values of ``col`` 0, 1, 2, … in ascending order, without the driver.
 

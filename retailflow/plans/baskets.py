@@ -14,7 +14,7 @@ deduplicated there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.rounding import exact_ratio, money
@@ -94,6 +94,20 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def ordered_lines(prior: DataFrame, train: DataFrame, orders: DataFrame) -> DataFrame:
+    """Deduplicated lines with their order, if it has a user."""
+    lines = enrich(dedup_lines(tagged_lines(prior, train)), [(_typed(orders, ORDER_COLUMNS), "order_id", "inner")])
+    return lines.filter(F.col("user_id").isNotNull())
+
+
+def name_products(df: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+    """Add names, aisle and department by ``product_id``; unknown products go, repeated ones multiply rows."""
+    p = _typed(products, ["product_id", "product_name", "aisle_id", "department_id"])
+    a = _typed(aisles, ["aisle_id", "aisle"])
+    d = _typed(departments, ["department_id", "department"])
+    return enrich(df, [(p, "product_id", "inner"), (a, "aisle_id", "left"), (d, "department_id", "left")])
+
+
 def enrich_order_lines(
     prior: DataFrame,
     train: DataFrame,
@@ -104,13 +118,8 @@ def enrich_order_lines(
     ts=None,
 ) -> DataFrame:
     """The denormalised order-line fact with ``_silver_ts``."""
-    lines = dedup_lines(tagged_lines(prior, train))
-    o = _typed(orders, ORDER_COLUMNS)
-    p = _typed(products, ["product_id", "product_name", "aisle_id", "department_id"])
-    a = _typed(aisles, ["aisle_id", "aisle"])
-    d = _typed(departments, ["department_id", "department"])
-    joined = enrich(lines, [(o, "order_id", "inner"), (p, "product_id", "inner"), (a, "aisle_id", "left"), (d, "department_id", "left")])
-    fact = joined.filter(F.col("user_id").isNotNull()).fillna({"days_since_prior_order": 0.0})
+    joined = name_products(ordered_lines(prior, train, orders), products, aisles, departments)
+    fact = joined.fillna({"days_since_prior_order": 0.0})
     return stamp(fact.select(*FACT_COLUMNS), "_silver_ts", ts)
 
 
@@ -123,16 +132,49 @@ def fact_from(tables: RawTables) -> DataFrame:
 # --- marts over the fact ---------------------------------------------------------
 
 
-def top_products(fact: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` product groups ordered most, with reorders, customers and reorder rate."""
-    keys = ["product_id", "product_name", "department", "aisle"]
-    agg = fact.groupBy(*keys).agg(
+PRODUCT_GROUP = ["product_id", "product_name", "department", "aisle"]
+
+
+def order_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Times ordered and reordered, and distinct customers, per ``keys``."""
+    return lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("times_ordered"),
         F.sum("reordered").cast("long").alias("times_reordered"),
         F.count_distinct("user_id").alias("unique_customers"),
     )
-    out = agg.withColumn("reorder_rate_pct", exact_ratio("times_reordered", "times_ordered", 100))
-    return top_k(out, [F.col("times_ordered").desc(), *[F.col(c).asc_nulls_first() for c in keys]], k)
+
+
+def most_ordered(totals: DataFrame, k: int) -> DataFrame:
+    """The ``k`` product groups ordered most, with their reorder rate."""
+    out = totals.withColumn("reorder_rate_pct", exact_ratio("times_reordered", "times_ordered", 100))
+    columns = [*PRODUCT_GROUP, "times_ordered", "times_reordered", "unique_customers", "reorder_rate_pct"]
+    return top_k(out.select(*columns), most_ordered_first(), k)
+
+
+def most_ordered_first() -> list[Column]:
+    return [F.col("times_ordered").desc(), *[F.col(c).asc_nulls_first() for c in PRODUCT_GROUP]]
+
+
+def top_products(fact: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` product groups ordered most, with reorders, customers and reorder rate."""
+    return most_ordered(order_totals(fact, PRODUCT_GROUP), k)
+
+
+def top_products_from_lines(
+    lines: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame, k: int = 20
+) -> DataFrame:
+    """:func:`top_products` from :func:`ordered_lines`, without building the fact.
+
+    Lines are reduced to one row per product before products are named, so a
+    product that holds a large share of lines never meets in one task.
+    """
+    named = name_products(order_totals(lines, ["product_id"]), products, aisles, departments)
+    totals = named.groupBy(*PRODUCT_GROUP).agg(
+        F.sum("times_ordered").alias("times_ordered"),
+        F.sum("times_reordered").alias("times_reordered"),
+        F.max("unique_customers").alias("unique_customers"),
+    )
+    return most_ordered(totals, k)
 
 
 def one_line_per_order(fact: DataFrame) -> DataFrame:
@@ -530,18 +572,19 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the enriched order-line fact and replace ``silver/order_lines``; returns it."""
-    return Lakehouse(spark, source=root).overwrite(_fact(spark, root), "silver", "order_lines")
+    return Lakehouse(spark, source=root).publish(_fact(spark, root), "silver", "order_lines")
 
 
 def top_products_job(spark: SparkSession, root: str) -> DataFrame:
-    order = [F.col("times_ordered").desc()] + [F.col(c).asc_nulls_first() for c in ["product_id", "product_name", "department", "aisle"]]
-    mart = stamp(top_products(_fact(spark, root)), "_gold_ts")
-    return Lakehouse(spark, source=root).overwrite(mart, "gold", "top_products").orderBy(*order)
+    g = RawTables(spark, root).grocery()
+    lines = ordered_lines(g["prior"], g["train"], g["orders"])
+    mart = stamp(top_products_from_lines(lines, g["products"], g["aisles"], g["departments"]), "_gold_ts")
+    return Lakehouse(spark, source=root).publish(mart, "gold", "top_products").orderBy(*most_ordered_first())
 
 
 def orders_by_dow_hour_job(spark: SparkSession, root: str) -> DataFrame:
     mart = stamp(orders_by_dow_hour(_fact(spark, root)), "_gold_ts")
-    return Lakehouse(spark, source=root).overwrite(mart, "gold", "orders_by_dow_hour").orderBy("order_dow", "order_hour_of_day")
+    return Lakehouse(spark, source=root).publish(mart, "gold", "orders_by_dow_hour").orderBy("order_dow", "order_hour_of_day")
 
 
 def orders_by_dow_hour_all_lines_job(spark: SparkSession, root: str) -> DataFrame:

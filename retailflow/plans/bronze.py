@@ -215,7 +215,10 @@ def landed_file(lake: Lakehouse, file_path: str, layer: str = "bronze") -> DataF
 
 
 def cast_failures(landing: DataFrame) -> DataFrame:
-    """Per target and typed column: present values and those that do not convert."""
+    """Per target and typed column: present values and those that do not convert.
+
+    Files without records count too: their columns have 0 of each.
+    """
     hdr = L.headers(landing)
     recs = L.records(landing, hdr)
     cells = recs.select("target", F.posexplode(F.arrays_zip("names", "values")).alias("i", "c")).select(
@@ -223,17 +226,19 @@ def cast_failures(landing: DataFrame) -> DataFrame:
     )
     typed = [(t, c, ty) for t, cols in CLEANING_TYPES.items() for c, ty in cols.items()]
     spec = F.create_map(*[x for t, c, ty in typed for x in (F.lit(f"{t}.{c}"), F.lit(ty))])
-    cells = cells.withColumn("target_type", F.element_at(spec, F.concat_ws(".", "target", "column"))).filter(
+    named = hdr.filter("valid").select(
+        L.target_of(F.col("file_path")).alias("target"), F.explode("names").alias("column"), F.lit(None).cast("string").alias("value")
+    )
+    cells = cells.unionByName(named).withColumn("target_type", F.try_element_at(spec, F.concat_ws(".", "target", "column"))).filter(
         F.col("target_type").isNotNull()
     )
     ok = F.lit(False)
     for ty in ("int", "bigint", "double", "date"):
         ok = F.when(F.col("target_type") == ty, converts(F.col("value"), ty)).otherwise(ok)
     present = F.col("value").isNotNull()
-    agg = cells.groupBy(F.col("target").alias("table"), "column", "target_type").agg(
+    return cells.groupBy(F.col("target").alias("table"), "column", "target_type").agg(
         F.count_if(present).alias("present"), F.count_if(present & ~ok).alias("failed")
     )
-    return agg
 
 
 # --- jobs over a raw root ----------------------------------------------------------

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +29,11 @@ from pyspark.sql import functions as F
 from retailflow.plans import baskets, bronze, sales
 from retailflow.sources import landing as L
 from retailflow.sources.csv_files import read_lines
-from retailflow.sources.lake import Lakehouse, read_entries, write_entry
+from retailflow.sources.lake import CATALOG, Lakehouse, read_entries, register_table, write_entry
 from retailflow.sources.tables import LANDING_FILES, read_raw
 
 LOG = "_refresh_log"
 LOG_SCHEMA = "step string, fingerprint string, tables string, finished_at timestamp"
-#: Held while catalog tables are dropped and created again, which isn't one step.
-CATALOG = threading.Lock()
 #: Columns of the raw tables, for those that no file has landed for.
 RAW_COLUMNS = {
     "bronze.sales": "date string, product_category string, price double, discount double, customer_segment string,"
@@ -121,15 +118,12 @@ class Refresh:
 
         Raw tables that the step has no version of are taken out of the catalog.
         """
-        with CATALOG:
-            if not {v.layer for v in versions} - {"bronze"}:
+        if not {v.layer for v in versions} - {"bronze"}:
+            with CATALOG:
                 for table in set(BRONZE_TABLES) - {v.table for v in versions}:
                     self.spark.sql(f"DROP TABLE IF EXISTS `{self.prefix}bronze`.`{table}`")
-            for v in versions:
-                db = f"{self.prefix}{v.layer}"
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-                self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{v.table}`")
-                self.spark.catalog.createTable(f"{db}.{v.table}", path=v.path, source=self.fmt)
+        for v in versions:
+            register_table(self.spark, f"{self.prefix}{v.layer}", v.table, v.path, self.fmt)
 
     # --- steps --------------------------------------------------------------------
 

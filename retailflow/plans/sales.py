@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.rounding import exact_ratio, money, round_decimal
-from retailflow.functions.scalar import net_revenue, parse_sale_date, utc_date
+from retailflow.functions.scalar import net_revenue, parse_sale_date, parse_slashed_date, utc_date
 from retailflow.operators.cleaning import audit_last, lowercase_columns, min_struct_per_key
 from retailflow.operators.replicate import replicate_rows
 from retailflow.operators.running import running_total
-from retailflow.sources.lake import Lakehouse
+from retailflow.sources.lake import Lakehouse, ensure_checkpoint_dir
 from retailflow.sources.tables import SHOP_SALES, read_raw
 
 BUSINESS_COLUMNS = [
@@ -112,37 +112,64 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return audit_last(add_revenue(kept).select(*SILVER_COLUMNS))
 
 
-def sales_quarantine(raw: DataFrame) -> DataFrame:
-    """Every raw row the cleaning step rejects, with the first rule it breaks.
+def as_delivered(judged: DataFrame) -> DataFrame:
+    """Judged rows as the quarantine holds them: the raw date text, and the reason."""
+    return judged.select(F.col("raw_date").alias("date"), *RAW_COLUMNS[1:], "reason")
 
-    Row-level failures are the raw rows themselves.  For repeats, copies are
-    counted per (business key, raw date text, load, file); the copy silver
-    keeps is the smallest ``(_ingest_ts, _source_file, raw date text)`` of its
-    key, and every other copy is emitted with reason ``duplicate``.
-    """
-    judged = rejection_reason(typed_sales(raw))
-    out_cols = [F.col("raw_date").alias("date")] + [F.col(c) for c in RAW_COLUMNS[1:]] + [F.col("reason")]
-    failed = judged.filter(F.col("reason").isNotNull()).select(*out_cols)
 
-    valid = judged.filter(F.col("reason").isNull())
+def counted_copies(valid: DataFrame, present: DataFrame | None = None) -> DataFrame:
+    """Valid rows with their number of ``copies``, and whether one of them ``is_keeper``.
+
+    Copies are counted per (business key, raw date text, load, file).  The row
+    to keep is the smallest ``(_ingest_ts, _source_file, raw date text)`` of
+    its key; no row is, if cleaned rows ``present`` hold the key already.
+    """
     copies = valid.groupBy(*BUSINESS_COLUMNS, "raw_date", *AUDIT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    keeper = copies.groupBy(*BUSINESS_COLUMNS).agg(
-        F.min(F.struct("_ingest_ts", "_source_file", "raw_date")).alias("keeper")
-    )
+    rank = F.struct(F.lit(1).alias("new"), "_ingest_ts", "_source_file", "raw_date")
+    ranked = copies.select(*BUSINESS_COLUMNS, rank.alias("rank"))
+    if present is not None:
+        first = F.struct(F.lit(0).alias("new"), "_ingest_ts", "_source_file", F.lit(None).cast("string").alias("raw_date"))
+        ranked = ranked.unionByName(present.select(*BUSINESS_COLUMNS, first.alias("rank")))
+    keeper = ranked.groupBy(*BUSINESS_COLUMNS).agg(F.min("rank").alias("keeper"))
     keeper = keeper.select(*[F.col(c).alias(f"k_{c}") for c in BUSINESS_COLUMNS], "keeper")
     match = None
     for c in BUSINESS_COLUMNS:
         term = F.col(c).eqNullSafe(F.col(f"k_{c}"))
         match = term if match is None else match & term
-    is_keeper = F.struct("_ingest_ts", "_source_file", "raw_date") == F.col("keeper")
-    marked = copies.join(keeper, match, "inner").select(
-        *BUSINESS_COLUMNS,
-        "raw_date",
-        *AUDIT_COLUMNS,
-        (F.col("copies") - F.when(is_keeper, 1).otherwise(0)).alias("copies"),
-    )
-    duplicates = replicate_rows(marked, "copies").withColumn("reason", F.lit("duplicate")).select(*out_cols)
-    return failed.unionByName(duplicates)
+    return copies.join(keeper, match, "inner").select(*copies.columns, (rank == F.col("keeper")).alias("is_keeper"))
+
+
+def surplus_copies(counted: DataFrame) -> DataFrame:
+    """Every copy but the kept ones, as quarantined rows with reason ``duplicate``."""
+    surplus = counted.withColumn("copies", F.col("copies") - F.col("is_keeper").cast("int")).drop("is_keeper")
+    return as_delivered(replicate_rows(surplus, "copies").withColumn("reason", F.lit("duplicate")))
+
+
+def sales_quarantine(raw: DataFrame) -> DataFrame:
+    """Every raw row the cleaning step rejects, with the first rule it breaks.
+
+    Row-level failures are the raw rows themselves; of repeated valid rows,
+    every copy but the one silver keeps has reason ``duplicate``.
+    """
+    judged = rejection_reason(typed_sales(raw))
+    failed = as_delivered(judged.filter(F.col("reason").isNotNull()))
+    return failed.unionByName(surplus_copies(counted_copies(judged.filter(F.col("reason").isNull()))))
+
+
+def repair_quarantine(quarantine: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose date was only written in another format: ``(rows to load, remaining quarantine)``.
+
+    Dates are read as ``d/m/yyyy`` or ``yyyy/m/d``.  Repaired rows must pass
+    the other rules, and are loaded once and only if ``silver`` doesn't hold
+    them yet; otherwise they stay, with the rule they now break.
+    """
+    bad_date = F.col("reason").eqNullSafe("bad_date")
+    repaired = quarantine.filter(bad_date).withColumnRenamed("date", "raw_date").withColumn("date", parse_slashed_date("raw_date"))
+    judged = rejection_reason(repaired)
+    counted = counted_copies(judged.filter(F.col("reason").isNull()), silver)
+    loaded = audit_last(add_revenue(counted.filter("is_keeper")).select(*SILVER_COLUMNS))
+    still_bad = as_delivered(judged.filter(F.col("reason").isNotNull()))
+    return loaded, quarantine.filter(~bad_date).unionByName(still_bad).unionByName(surplus_copies(counted))
 
 
 def sales_rejection_breakdown(raw: DataFrame, silver: DataFrame | None = None) -> DataFrame:
@@ -547,21 +574,21 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean raw sales and replace the silver ``sales`` table; returns it."""
-    return Lakehouse(spark, source=root).overwrite(_silver(spark, root), "silver", "sales")
+    return Lakehouse(spark, source=root).publish(_silver(spark, root), "silver", "sales")
 
 
 def monthly_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Write silver sales, then publish the monthly category mart; returns the mart."""
     lake = Lakehouse(spark, source=root)
-    silver = lake.overwrite(_silver(spark, root), "silver", "sales")
+    silver = lake.publish(_silver(spark, root), "silver", "sales")
     mart = stamp(monthly_by_category(silver), "_gold_ts").orderBy(*monthly_order())
-    return lake.overwrite(mart, "gold", "monthly_by_category").orderBy(*monthly_order())
+    return lake.publish(mart, "gold", "monthly_by_category").orderBy(*monthly_order())
 
 
 def segment_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the segment × category mart over cleaned sales; returns the mart."""
     mart = stamp(segment_by_category(_silver(spark, root)), "_gold_ts").orderBy(*segment_order())
-    return Lakehouse(spark, source=root).overwrite(mart, "gold", "segment_by_category").orderBy(*segment_order())
+    return Lakehouse(spark, source=root).publish(mart, "gold", "segment_by_category").orderBy(*segment_order())
 
 
 def top_month_category_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -584,6 +611,23 @@ def sales_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     return Lakehouse(spark, source=root).overwrite(quarantine, "silver", "sales_quarantine")
 
 
+def sales_quarantine_reload_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load quarantined sales whose date can be repaired; returns the rows loaded.
+
+    Cleaned sales and quarantine are worked out from the raw rows each time, so
+    running it again gives the same tables and the same result.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = read_raw(spark, root, SHOP_SALES)
+    silver, quarantine = clean_sales(raw).checkpoint(), sales_quarantine(raw).checkpoint()
+    loaded, remaining = repair_quarantine(quarantine, silver)
+    lake = Lakehouse(spark, source=root)
+    loaded = lake.overwrite(loaded, "silver", "sales_reloaded")
+    lake.publish(silver.unionByName(loaded), "silver", "sales")
+    lake.overwrite(remaining, "silver", "sales_quarantine")
+    return loaded
+
+
 def sales_rejection_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_rejection_breakdown(read_raw(spark, root, SHOP_SALES))
 

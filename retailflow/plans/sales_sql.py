@@ -96,6 +96,23 @@ UNION ALL
 SELECT raw_date, product_category, price, discount, customer_segment, marketing_spend, units_sold,
        _ingest_ts, _source_file, 'duplicate' FROM ranked WHERE rn > 1"""
 
+_DAY_FIRST = r"regexp_replace(trim(raw_date, ' '), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', '\3-\2-\1')"
+_REPAIRED_DATE = rf"regexp_replace({_DAY_FIRST}, '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})$', '\1-\2-\3')"
+
+SALES_QUARANTINE_RELOAD_SQL = f"""WITH {SILVER_CTE}, repaired AS (
+  SELECT * REPLACE ({sql_parse_sale_date(_REPAIRED_DATE)} AS date) FROM ({TYPED_SALES}) t WHERE date IS NULL
+), loaded AS (
+  SELECT {_KEY}, _ingest_ts, _source_file FROM repaired WHERE {REJECTION_REASON} IS NULL
+  QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY _ingest_ts, _source_file) = 1
+)
+SELECT {_KEY}, {rdbl('price * units_sold * (1 - discount / 100)')} AS total_revenue,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, _ingest_ts, _source_file
+FROM loaded l WHERE NOT EXISTS (
+  SELECT 1 FROM silver s WHERE (s.date, s.price, s.units_sold, s.product_category) = (l.date, l.price, l.units_sold, l.product_category)
+  AND s.discount IS NOT DISTINCT FROM l.discount AND s.customer_segment IS NOT DISTINCT FROM l.customer_segment
+  AND s.marketing_spend IS NOT DISTINCT FROM l.marketing_spend
+)"""
+
 SALES_REJECTION_BREAKDOWN_SQL = f"""WITH {SILVER_CTE}, judged AS ({_JUDGED}),
 counts AS (
   SELECT reason, count(*) AS rows FROM judged WHERE reason IS NOT NULL GROUP BY reason

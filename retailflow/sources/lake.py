@@ -13,6 +13,7 @@ don't touch each other's files.  Rows are counted during the write with an
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 import uuid
 
@@ -55,6 +56,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+#: Held while a catalog table is dropped and created again, which isn't one step.
+CATALOG = threading.Lock()
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> None:
+    """Point the catalog table ``database.table`` at the files under ``path``; files of an earlier version stay."""
+    with CATALOG:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+        spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
+
+
+def catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A registered table by name."""
+    with CATALOG:
+        return spark.table(f"`{database}`.`{table}`")
+
+
 ENTRY_SCHEMA = "at long, path string"
 
 
@@ -148,6 +167,12 @@ class Lakehouse:
         self.last_paths[f"{layer}.{table}"] = path
         return self.spark.read.format(self.fmt).load(path)
 
+    def publish(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """:meth:`overwrite` a table and register it, so that SQL reads it as ``<layer>.<table>``."""
+        written = self.overwrite(df, layer, table)
+        register_table(self.spark, layer, table, self.last_paths[f"{layer}.{table}"], self.fmt)
+        return written
+
     def append(self, df: DataFrame, layer: str, table: str) -> int:
         """Append rows to a table (one atomic job commit); returns the rows written."""
         self._check_layer(layer)
@@ -177,7 +202,7 @@ def publish_mart(lake: Lakehouse, df: DataFrame, table: str, description: str =
     during the write.
     """
     value = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
-    lake.overwrite(df.withColumn("_gold_ts", value), "gold", table)
+    lake.publish(df.withColumn("_gold_ts", value), "gold", table)
     return {"table": f"gold.{table}", "rows": lake.last_counts[f"gold.{table}"], "description": description}
 
 

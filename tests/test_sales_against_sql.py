@@ -17,6 +17,7 @@ CASES = [
     (S.mart_revenue_reconciliation_job, Q.MART_REVENUE_RECONCILIATION_SQL),
     (S.compare_layers_job, Q.COMPARE_LAYERS_SQL),
     (S.sales_quarantine_job, Q.SALES_QUARANTINE_SQL),
+    (S.sales_quarantine_reload_job, Q.SALES_QUARANTINE_RELOAD_SQL),
     (S.sales_rejection_breakdown_job, Q.SALES_REJECTION_BREAKDOWN_SQL),
     (S.redelivered_sales_report_job, Q.REDELIVERED_SALES_REPORT_SQL),
     (S.late_sales_report_job, Q.LATE_SALES_REPORT_SQL),
