@@ -89,7 +89,8 @@ def test_order_lines_and_their_marts(spark, grocery):
     assert rows_of(baskets.orders_by_dow_hour(fact)) == [(0, "Sunday", 9, 2, 1), (7, None, 23, 1, 0)]
     assert rows_of(baskets.orders_by_dow_hour_all_lines(fact)) == [(0, "Sunday", 9, 2, 2), (7, None, 23, 1, 1)]
     lost = baskets.row_loss_breakdown(*[grocery[t] for t in ("prior", "train", "orders", "products")])
-    assert [r["rows"] for r in lost.collect() if r["rows"] == 1] == [1, 1, 1, 1]
+    reasons = ["duplicate_key", "missing_order", "missing_product", "null_user"]
+    assert lost.select(*reasons).collect() == [(1, 1, 1, 1)]
 
 
 def test_products_are_counted_before_they_are_named(spark, grocery):
