@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.operators.relational import broadcast_if_small
 from retailflow.sources.lake import ensure_checkpoint_dir
 
 MIN_WORDS = 50
@@ -95,12 +96,13 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: ``id_col``, its statistics, ``base_failed`` and ``kept``.
 
     ``kept`` is true if the document passes every rule and its host isn't
-    rejected; one without a host is judged by its own rules alone.
+    rejected; one without a host is judged by its own rules alone.  Documents
+    aren't shuffled by host while the rejected hosts are few enough to broadcast.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), _statistics(F.col(text_col)).alias("s"))
     judged = measured.select("id", "host", "s.*").withColumns({"base_failed": base_failed(), "failed": rule_failed()}).checkpoint()
     rejected = host_failure_rates(judged).filter(F.col("rate") > MAX_HOST_FAILURE_RATE).select("host", F.lit(True).alias("out"))
-    return judged.join(rejected, "host", "left").select(
+    return judged.join(broadcast_if_small(rejected), "host", "left").select(
         F.col("id").alias(id_col), *STATISTICS, "base_failed", (~F.col("failed") & F.col("out").isNull()).alias("kept")
     )
