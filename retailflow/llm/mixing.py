@@ -1,28 +1,36 @@
 """Interleave documents of several sources to target weights.
 
-Each source is cut into blocks.  A round holds a fixed number of blocks of
-each source, in the ratio of the weights.  Inside a round of ``C`` slots the
-``j``-th of ``c`` blocks of a source may start at ``floor((j - 1) * C / c)``
-and is due by ``ceil(j * C / c)``; every slot goes to the released block with
-the earliest deadline.  At any slot each source is therefore less than one
-block away from its share.  When a source runs out, the next rounds are
-planned for those left, so all documents are used, each once.
-
-Only rounds of different make-up are planned: two for each source at most,
-whatever the number of documents.
+Each source is cut into blocks, and the mixture into slots of one block.  Were
+blocks divisible, every slot would be shared out by the weights of the sources
+that still have documents; from the moment one runs out, those left share by
+their own weights.  A block may start in the slot where that ideal mixture
+begins it and is due by the slot where it ends it; every slot goes to the
+released block with the earliest deadline.  All deadlines can be met this way,
+so at any slot each source is less than one block away from its share, and all
+documents are used, each once.
+
+The plan takes a few steps per block on the driver, none per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+from array import array
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from retailflow.operators.relational import broadcast_if_small
 from retailflow.operators.running import running_total
 
 BLOCK_ROWS = 64
+#: Blocks of a source whose slots are kept in one row of the plan.
 ROUND_BLOCKS = 1000
+#: Times this close to a slot's edge are taken to be on it.
+ROUNDING = 1e-6
 
 
 def source_weight(weights: Mapping[str, float] | None) -> Column:
@@ -39,62 +47,58 @@ def source_weight(weights: Mapping[str, float] | None) -> Column:
     return F.coalesce(named[F.col("source").cast("string")], F.lit(float(min(weights.values()))))
 
 
-def source_shares(docs: DataFrame, weights: Mapping[str, float] | None, block_rows: int, round_blocks: int) -> DataFrame:
-    """``source, blocks, share``: blocks in all, and in one round (one at least)."""
-    sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).withColumn("weight", source_weight(weights).cast("double"))
-    total = sizes.agg(F.sum("weight").alias("total")).first()["total"] or 1.0
-    return sizes.select(
-        "source",
-        F.ceil(F.col("rows") / block_rows).alias("blocks"),
-        F.greatest(F.lit(1), F.round(F.col("weight") / total * round_blocks)).cast("long").alias("share"),
-    )
-
-
-def edf_slots(counts: Column) -> Column:
-    """The source served in each slot of a round, as indexes into ``counts`` (blocks of each source)."""
-    size = F.aggregate(counts, F.lit(0).cast("long"), lambda total, c: total + c)
-
-    def serve(state: Column, slot: Column) -> Column:
-        due = F.transform(
-            state["done"],
-            lambda done, i: F.when(
-                (done < counts[i]) & (done * size < (slot + 1) * counts[i]),
-                F.struct(F.ceil((done + 1) * size / counts[i]).alias("deadline"), i.alias("i")),
-            ),
-        )
-        chosen = F.array_min(due)["i"]
-        return F.struct(
-            F.transform(state["done"], lambda done, i: F.when(i == chosen, done + 1).otherwise(done)).alias("done"),
-            F.concat(state["served"], F.array(chosen)).alias("served"),
-        )
-
-    start = F.struct(F.transform(counts, lambda c: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("served"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), size - 1), start, serve, lambda state: state["served"])
-
+def served_slots(blocks: Sequence[int], weights: Sequence[float]) -> list[array]:
+    """The slots of each source's blocks, in order.
 
-def round_plans(shares: DataFrame) -> DataFrame:
-    """Per source its ``rounds``: from which round on which slots its blocks take.
-
-    All sources meet in one row here, so their number should stay in the hundreds.
+    With ``v`` as the blocks served per unit of weight, the ideal mixture has
+    reached slot ``sum(min(weight * v, blocks))``, which is linear between the
+    points where sources run out.
     """
-    blocks, share = F.col("all.blocks"), F.col("all.share")
-    together = shares.agg(F.array_sort(F.collect_list(F.struct("source", "blocks", "share"))).alias("all"))
-    changes = F.flatten(F.transform("all", lambda s: F.array(F.floor(s["blocks"] / s["share"]), F.ceil(s["blocks"] / s["share"]))))
-    kinds = together.select("all", F.explode(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), changes))).alias("first"))
-    left = F.zip_with(blocks, share, lambda b, s: F.greatest(F.lit(0).cast("long"), F.least(s, b - F.col("first") * s)))
-    before = F.aggregate(
-        F.zip_with(blocks, share, lambda b, s: F.least(b, F.col("first") * s)), F.lit(0).cast("long"), lambda total, b: total + b
-    )
-    counted = kinds.repartition("first").select("all", "first", left.alias("counts"), before.alias("before"))
-    planned = counted.filter(F.exists("counts", lambda c: c > 0)).select("*", edf_slots(F.col("counts")).alias("served"))
-    slots = planned.select("first", "before", F.size("served").alias("size"), "all", F.posexplode("served").alias("slot", "i"))
-    per_source = slots.groupBy("first", "before", "size", F.col("all")[F.col("i")]["source"].alias("source")).agg(
-        F.array_sort(F.collect_list("slot")).alias("slots")
-    )
-    rounds = F.array_sort(F.collect_list(F.struct("first", "before", "size", "slots")))
-    return per_source.groupBy("source").agg(rounds.alias("rounds")).join(
-        shares.select(F.col("source").alias("same"), "share"), F.col("source").eqNullSafe(F.col("same"))
-    ).select(F.col("source").alias("planned"), "share", "rounds")
+    weight, size = np.array(weights, np.float64), np.array(blocks, np.float64)
+    ends = np.unique(np.append(size / weight, 0.0))
+    order = np.argsort(size / weight, kind="stable")
+    gone = np.searchsorted((size / weight)[order], ends, side="right")
+    spent = np.append(0.0, np.cumsum(size[order]))[gone]
+    rates = weight.sum() - np.append(0.0, np.cumsum(weight[order]))[gone]
+    reached = spent + np.maximum(rates, 0) * ends
+
+    def times(i: int, first: int) -> np.ndarray:
+        """When the ideal mixture has served ``first`` and more blocks of source ``i``."""
+        return np.interp(np.arange(first, min(first + ROUND_BLOCKS, blocks[i]) + 1) / weight[i], ends, reached)
+
+    def windows(i: int):
+        for first in range(0, blocks[i], ROUND_BLOCKS):
+            at = times(i, first)
+            yield from zip(np.floor(at[:-1] + ROUNDING).astype(np.int64).tolist(), np.ceil(at[1:] - ROUNDING).astype(np.int64).tolist())
+
+    left, slots = [windows(i) for i in range(len(blocks))], [array("q") for _ in blocks]
+    waiting, ready = [(*next(w), i) for i, w in enumerate(left)], []
+    heapq.heapify(waiting)
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, due, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, i))
+        _, i = heapq.heappop(ready)
+        slots[i].append(slot)
+        if following := next(left[i], None):
+            heapq.heappush(waiting, (*following, i))
+    return slots
+
+
+def slot_plan(docs: DataFrame, weights: Mapping[str, float] | None, block_rows: int, round_blocks: int) -> DataFrame:
+    """``planned, part, slots``: the slots of ``round_blocks`` blocks of a source in each row.
+
+    One row for each source comes to the driver, so their number should stay in the thousands.
+    """
+    sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).withColumn("weight", source_weight(weights).cast("double"))
+    sources = sizes.orderBy("source").collect()
+    slots = served_slots([-(-s["rows"] // block_rows) for s in sources], [s["weight"] for s in sources])
+    rows = [
+        (source["source"], at // round_blocks, taken[at : at + round_blocks].tolist())
+        for source, taken in zip(sources, slots) for at in range(0, len(taken), round_blocks)
+    ]
+    schema = T.StructType([T.StructField("planned", docs.schema["source"].dataType), T.StructField("part", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType()))])
+    return docs.sparkSession.createDataFrame(rows, schema)
 
 
 def interleave_sources(
@@ -116,14 +120,8 @@ def interleave_sources(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col(source_col).alias("source"),
         F.xxhash64(id_col).alias("shuffled"), F.lit(1).alias("one"),
     )
-    shares = source_shares(rows, weights, block_rows, round_blocks)
-    numbered = running_total(rows, "shuffled", "one", "index", ["source"])
-    planned = numbered.join(round_plans(shares), F.col("source").eqNullSafe(F.col("planned")))
-    block = F.floor(F.col("index") / block_rows)
-    turn = F.floor(block / F.col("share"))
-    at = F.element_at(F.filter("rounds", lambda r: r["first"] <= turn), -1)
-    placed = planned.select("doc", "source", "index", block.alias("block"), turn.alias("turn"), "share", at.alias("at"))
-    slot = F.col("at.before") + (F.col("turn") - F.col("at.first")) * F.col("at.size") + F.col("at.slots")[
-        (F.col("block") % F.col("share")).cast("int")
-    ]
-    return placed.select("doc", "source", (slot * block_rows + F.col("index") % block_rows).alias("position"))
+    numbered = running_total(rows, "shuffled", "one", "index", ["source"]).withColumn("block", F.floor(F.col("index") / block_rows))
+    plan = broadcast_if_small(slot_plan(rows, weights, block_rows, round_blocks), F.size("slots") * 8 + 100)
+    same = F.col("source").eqNullSafe(F.col("planned")) & (F.floor(F.col("block") / round_blocks) == F.col("part"))
+    slot = F.col("slots")[(F.col("block") % round_blocks).cast("int")]
+    return numbered.join(plan, same).select("doc", "source", (slot * block_rows + F.col("index") % block_rows).alias("position"))

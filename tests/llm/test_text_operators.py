@@ -131,6 +131,32 @@ def test_sources_stay_within_a_block_of_their_share(spark):
         assert all(abs(served[s] - n * w) < 1 for s, w in (("a", 0.6), ("b", 0.2), (None, 0.2)))
 
 
+def test_small_sources_are_mixed_by_weight_until_they_run_out(spark):
+    docs = spark.createDataFrame([(i, "a" if i % 2 else "b") for i in range(1000)], "doc_id long, source string")
+    mixed = mixing.interleave_sources(docs, {"a": 9.0, "b": 1.0}, block_rows=5).collect()
+    slots = dict(sorted({r.position // 5: r.source for r in mixed}.items()))
+    assert list(slots) == list(range(200)) and len({r.position for r in mixed}) == 1000
+    served = Counter()
+    for n, source in enumerate(slots.values(), 1):  # 100 blocks each: "a" is used up after 100 / 0.9 slots
+        served[source] += 1
+        assert abs(served["a"] - min(0.9 * n, 100)) < 1
+
+
+def test_no_source_drifts_from_its_share():
+    blocks, weights = [3000, 40, 700, 1, 700, 5000], [3.3, 0.7, 2**0.5, 5.0, 1.0, 0.1]
+    slots = mixing.served_slots(blocks, weights)
+    assert sorted(s for taken in slots for s in taken) == list(range(sum(blocks))) and [len(s) for s in slots] == blocks
+    ideal = np.zeros(len(blocks))
+    for slot in range(sum(blocks)):
+        left = 1.0
+        while left > 1e-9:  # share the slot out; a source that runs out within it leaves the rest to the others
+            rates = np.where(ideal < np.array(blocks) - 1e-9, weights, 0)
+            rates /= rates.sum()
+            step = min(left, *((b - x) / r for b, x, r in zip(blocks, ideal, rates) if r))
+            ideal, left = ideal + rates * step, left - step
+        assert all(abs(np.searchsorted(taken, slot, side="right") - x) < 1 + 1e-5 for taken, x in zip(slots, ideal))
+
+
 def test_sampled_pieces_decode_and_repeat(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     docs = docs_of(spark, ODD)
