@@ -3,7 +3,7 @@
 The model is a gated recurrent unit over word classes.  Its softmax is factored:
 the network gives the probability of the next word's class, the word counts
 that of the word within its class.  Common words are put into classes by the
-words around them, so classes follow language and topic; other common words,
+words around them in all training texts, so classes follow language and topic; other common words,
 rare words and the end of a text are one class each.
 
 Counts cover every word of every training document.  The network learns from a
@@ -37,7 +37,6 @@ WINDOW_WORDS = 32
 STEPS = 16
 BATCH = 256
 ROUNDS = 2
-SAMPLE_WINDOWS = 20_000
 SPACES = r"[ \t\n\x0B\f\r]+"
 END = ""  # no word is empty, so this stands for the end of a text
 
@@ -157,20 +156,47 @@ class Vocabulary:
         return np.where(numbers >= 0, self.classes[numbers], self.rare)
 
 
-def word_classes(windows: list[list[bytes]], number: dict[bytes, int], seed: int = 42) -> np.ndarray:
-    """Classes of the first :data:`CLASSED_WORDS` words by k-means over the common words that stand near them."""
-    size = min(CLASSED_WORDS, len(number))
-    near = np.zeros((size, CONTEXT_WORDS), np.float32)
-    ids = np.concatenate([np.array([*(number.get(w, size) for w in words), *[size] * 4]) for words in windows] or [np.zeros(0, np.int64)]).astype(np.int64)
-    for distance in (1, 2, 3, 4):
-        for a, b in ((ids[:-distance], ids[distance:]), (ids[distance:], ids[:-distance])):
-            both = (a < size) & (b < min(size, CONTEXT_WORDS))
-            np.add.at(near, (a[both], b[both]), 1)
+def numbered_words(texts: DataFrame, number: dict[bytes, int]) -> DataFrame:
+    """``words``: the numbers of each text's words as 32-bit integers, -1 for words that have none."""
+    shared = texts.sparkSession.sparkContext.broadcast(number)
+
+    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            split = (text.encode().lower().split() for text in frame["text"])
+            yield pd.DataFrame({"words": [np.fromiter(map(shared.value.get, words, repeat(-1)), np.int32, len(words)).tobytes() for words in split]})
+
+    return texts.mapInPandas(look_up, "words binary")
+
+
+def neighbour_counts(numbered: DataFrame, size: int) -> np.ndarray:
+    """How often each of the first :data:`CONTEXT_WORDS` words stands within four words of each of the first ``size``, in all texts."""
+    context = min(size, CONTEXT_WORDS)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near, gap = np.zeros(size * context, np.int64), np.full(4, -1, np.int32).tobytes()
+        for frame in frames:
+            ids = np.frombuffer(gap.join(frame["words"]), np.int32)
+            for distance in (1, 2, 3, 4):
+                for a, b in ((ids[:-distance], ids[distance:]), (ids[distance:], ids[:-distance])):
+                    both = (a >= 0) & (a < size) & (b >= 0) & (b < context)
+                    near += np.bincount(a[both] * context + b[both], minlength=len(near))
+        places = np.flatnonzero(near)
+        yield pd.DataFrame({"place": places, "n": near[places]})
+
+    sums = numbered.mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    near = np.zeros(size * context, np.float32)
+    near[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    return near.reshape(size, context)
+
+
+def word_classes(near: np.ndarray, seed: int = 42) -> np.ndarray:
+    """Classes of words by k-means over the common words that stand near them, given their counts."""
+    size = len(near)
     near = np.sqrt(near / np.maximum(near.sum(1, keepdims=True), 1))
     rng = np.random.default_rng(seed)
-    centres = near[rng.choice(size, min(CLASSES, size), replace=False)] if size else near
+    centres = near[rng.choice(size, min(CLASSES, size), replace=False)]
     nearest = np.zeros(size, np.int64)
-    for _ in range(10 if size else 0):
+    for _ in range(10):
         nearest = (near @ centres.T - (centres**2).sum(1) / 2).argmax(1)
         members = np.bincount(nearest, minlength=len(centres))
         sums = np.zeros_like(centres)
@@ -215,9 +241,10 @@ def fit(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, Network]:
     total = counts.agg(F.sum(F.col("n") + 1).alias("mass"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     number = {word.encode(): i for i, word in enumerate(common["word"])}
     windows = training_windows(texts).checkpoint()
-    sample = [[w.encode() for w in r.words] for r in windows.limit(SAMPLE_WINDOWS).collect()]
+    numbered = numbered_words(texts, number).checkpoint()
     classes = np.full(len(number) + 1, CLASSES, np.int64)  # one class for common words without their own
-    classed = word_classes(sample, number)
+    size = min(CLASSED_WORDS, len(number))
+    classed = word_classes(neighbour_counts(numbered, size)) if size else classes[:0]
     classes[: len(classed)] = classed
     mass = np.bincount(classes[:-1], weights=common["n"].to_numpy(np.float64) + 1, minlength=CLASSES + 1)
     ends = float(total["ends"] or 0)

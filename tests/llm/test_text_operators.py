@@ -119,6 +119,15 @@ def test_language_model_counts_and_learns(spark):
     assert sum(r.score for r in rows.values() if r.held_out) > sum(r.base_score for r in rows.values() if r.held_out)
 
 
+def test_neighbours_are_counted_in_all_texts(spark):
+    texts = [*["one two three one"] * 20_100, "four five", "", "five x four"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    number = {w: i for i, w in enumerate([b"one", b"two", b"three", b"four", b"five"])}
+    near = language_model.neighbour_counts(language_model.numbered_words(docs, number), 5)
+    assert near[3].tolist() == [0, 0, 0, 0, 2] and near[4].tolist() == [0, 0, 0, 2, 0]
+    assert near[0].tolist() == [2 * 20_100, 2 * 20_100, 2 * 20_100, 0, 0]
+
+
 def test_sources_stay_within_a_block_of_their_share(spark):
     rows = [(i, "a" if i % 2 else "b" if i % 3 else None, "p") for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, position string")
