@@ -6,14 +6,16 @@ that of the word within its class.  Common words are put into classes by the
 words around them in all training texts, so classes follow language and topic; other common words,
 rare words and the end of a text are one class each.
 
-Counts cover every word of every training document.  The network learns from a
-window of each training document by truncated backpropagation: in each round
-tasks train copies on their own windows, which are then averaged.  Scoring
+Counts and the network cover every word of every training document.  The network
+learns by truncated backpropagation: gradients are cut after some words, while
+its state is carried on to the end of the text.  In each round tasks train
+copies on their own texts, which are then averaged.  Scoring
 reads complete documents and carries the network's state from start to end.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -32,8 +34,7 @@ CLASSED_WORDS = 8192
 CONTEXT_WORDS = 256
 CLASSES = 64
 HIDDEN = 24
-#: Words of each training document that the network learns from, and after how many gradients are cut.
-WINDOW_WORDS = 32
+#: After how many words gradients are cut, and how many texts are read side by side.
 STEPS = 16
 BATCH = 256
 ROUNDS = 2
@@ -86,46 +87,66 @@ class Network:
         scores = state @ self.weights["output"] + self.weights["bias"]
         return scores[np.arange(len(classes)), classes] - np.log(np.exp(scores).sum(1))
 
-    def learn(self, windows: np.ndarray, rate: float = 0.01) -> None:
-        """One pass over ``windows`` of classes (-1 after the end), by truncated backpropagation."""
-        start = self.weights["input"].shape[0] - 1
-        for at in range(0, len(windows), BATCH):
-            rows = windows[at : at + BATCH]
-            state = np.zeros((len(rows), self.weights["output"].shape[0]), np.float32)
-            before = np.full(len(rows), start)
-            for cut in range(0, rows.shape[1], STEPS):
-                part = rows[:, cut : cut + STEPS]
-                if not (part >= 0).any():
-                    break
-                state, gradients = self._gradients(state, before, part)
-                self._descend(gradients, rate)
-                before = np.where(part[:, -1] >= 0, part[:, -1], start)
+    def learn(self, texts: list[np.ndarray], rate: float = 0.01) -> None:
+        """One pass over all classes of ``texts``, each closed by the last class, by truncated backpropagation.
+
+        Texts are dealt over lanes that are read side by side.  The state is
+        carried through a text and starts anew with the next one in its lane.
+        """
+        lanes: list[tuple[int, int, list[np.ndarray]]] = [(0, i, []) for i in range(min(BATCH, len(texts)))]
+        for text in sorted(texts, key=len, reverse=True):
+            size, i, held = lanes[0]
+            held.append(text)
+            heapq.heapreplace(lanes, (size + len(text), i, held))
+        lanes.sort(key=lambda lane: (-lane[0], lane[1]))
+        rng = np.random.default_rng(len(texts))
+        flat = np.concatenate([held[k] for _, _, held in lanes for k in rng.permutation(len(held))] or [np.zeros(0, np.int64)])
+        lengths = np.array([size for size, _, _ in lanes], np.int64)
+        first = np.cumsum(lengths) - lengths
+        state = np.zeros((len(lanes), self.weights["output"].shape[0]), np.float32)
+        before = np.full(len(lanes), self.weights["output"].shape[1] - 1)
+        for at in range(0, int(lengths.max(initial=0)), STEPS):
+            alive = int((lengths > at).sum())
+            places = at + np.arange(STEPS)
+            inside = places < lengths[:alive, None]
+            part = np.where(inside, flat[np.minimum(first[:alive, None] + places, len(flat) - 1)], -1)
+            state, gradients = self._gradients(state[:alive], before[:alive], part)
+            self._descend(gradients, rate)
+            before = part[:, -1]
 
     def _gradients(self, state: np.ndarray, before: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        w, h, trace = self.weights, state.shape[1], []
+        """The state after ``part`` (-1 where a lane has ended), and the gradients of its mean loss."""
+        w, trace, (start, end) = self.weights, [], (self.weights["input"].shape[0] - 1, self.weights["output"].shape[1] - 1)
         for target in part.T:
+            inner = (before != end)[:, None]
+            state, before = state * inner, np.where(before == end, start, before)
             after, *gates = self.step(state, before)
-            trace.append((state, before, after, *gates, target))
-            state, before = after, np.maximum(target, 0)
-        grads = {name: np.zeros_like(value) for name, value in w.items()}
-        back, count = np.zeros_like(state), max(1, int((part >= 0).sum()))
-        for old, before, after, keep, reset, new, target in reversed(trace):
-            scores = after @ w["output"] + w["bias"]
-            error = np.exp(scores - scores.max(1, keepdims=True))
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(target)), np.maximum(target, 0)] -= 1
-            error *= (target >= 0)[:, None] / np.float32(count)
-            grads["output"] += after.T @ error
-            grads["bias"] += error.sum(0)
-            back = back + error @ w["output"].T
+            trace.append((state, before, inner, after, *gates))
+            state, before = after, target
+        olds, befores, _, afters, *_ = (np.concatenate(x) for x in zip(*trace))
+        targets = part.T.ravel()
+        error = afters @ w["output"] + w["bias"]
+        error = np.exp(error - error.max(1, keepdims=True))
+        error /= error.sum(1, keepdims=True)
+        error[np.arange(len(targets)), targets] -= 1
+        error *= (targets >= 0)[:, None] / np.float32(max(1, int((targets >= 0).sum())))
+        given = (error @ w["output"].T).reshape(len(trace), *state.shape)
+        back, changes, resets = np.zeros_like(state), [], []
+        for direct, (old, _, inner, _, keep, reset, new) in zip(given[::-1], reversed(trace)):
+            back = back + direct
             d_new = back * (1 - keep) * (1 - new**2)
             d_reset_state = d_new @ w["update"].T
             d_gates = np.concatenate((back * (old - new) * keep * (1 - keep), d_reset_state * old * reset * (1 - reset)), 1)
-            grads["update"] += (reset * old).T @ d_new
-            grads["gates"] += old.T @ d_gates
-            np.add.at(grads["input"], before, np.concatenate((d_gates, d_new), 1))
-            back = back * keep + d_reset_state * reset + d_gates @ w["gates"].T
-        return state, grads
+            changes.append(np.concatenate((d_gates, d_new), 1))
+            resets.append(reset * old)
+            back = (back * keep + d_reset_state * reset + d_gates @ w["gates"].T) * inner
+        change, two = np.concatenate(changes[::-1]), 2 * state.shape[1]
+        read = np.zeros((len(befores), start + 1), np.float32)
+        read[np.arange(len(befores)), befores] = 1
+        return state, {
+            "input": read.T @ change, "gates": olds.T @ change[:, :two], "update": np.concatenate(resets[::-1]).T @ change[:, two:],
+            "output": afters.T @ error, "bias": error.sum(0),
+        }
 
     def _descend(self, grads: dict[str, np.ndarray], rate: float) -> None:
         """One step of Adam."""
@@ -205,19 +226,6 @@ def word_classes(near: np.ndarray, seed: int = 42) -> np.ndarray:
     return nearest
 
 
-def training_windows(texts: DataFrame) -> DataFrame:
-    """``words`` of a stretch at a hashed place of each text; its last word is the end if the text ends there."""
-    chars = 12 * WINDOW_WORDS
-    length = F.length("text")
-    begin = F.pmod(F.xxhash64("text"), F.greatest(length - chars // 2, F.lit(1)).cast("long")).cast("int")
-    part = F.split(F.trim(F.regexp_replace(lower_ascii(F.substr("text", begin + 1, F.lit(chars))), SPACES, " ")), " ")
-    # a stretch that starts or stops inside a word loses that word
-    whole = F.when(begin > 0, F.slice(part, F.lit(2), F.greatest(F.size(part) - 1, F.lit(0)))).otherwise(part)
-    at_end = begin + chars >= length
-    closed = F.when(at_end, F.concat(whole, F.array(F.lit(END)))).otherwise(F.slice(whole, F.lit(1), F.greatest(F.size(whole) - 1, F.lit(0))))
-    return texts.select(F.slice(closed, 1, WINDOW_WORDS).alias("words"))
-
-
 def common_words(counts: DataFrame) -> pd.DataFrame:
     """The most frequent words with their counts, :data:`COMMON_WORDS` at most.
 
@@ -240,7 +248,6 @@ def fit(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, Network]:
     common = common_words(counts)
     total = counts.agg(F.sum(F.col("n") + 1).alias("mass"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     number = {word.encode(): i for i, word in enumerate(common["word"])}
-    windows = training_windows(texts).checkpoint()
     numbered = numbered_words(texts, number).checkpoint()
     classes = np.full(len(number) + 1, CLASSES, np.int64)  # one class for common words without their own
     size = min(CLASSED_WORDS, len(number))
@@ -251,29 +258,27 @@ def fit(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, Network]:
     mass = np.concatenate((mass, [float(total["mass"] or 0) - mass.sum() - (ends + 1 if ends else 0) + 1, ends + 1]))
     vocabulary = Vocabulary(number, np.log10(np.append(common["n"].to_numpy(np.float64), 0) + 1), classes, mass)
     network = Network.start(np.maximum(mass, 1))
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     for turn in range(ROUNDS):
-        network = _trained(windows, shared, network, 0.02 / (1 + 3 * turn))
+        network = _trained(numbered, vocabulary, network, 0.02 / (1 + 3 * turn))
     return vocabulary, network
 
 
-def _trained(windows: DataFrame, shared, network: Network, rate: float) -> Network:
-    """The average of copies of the network that tasks trained on their own windows."""
+def _trained(numbered: DataFrame, vocabulary: Vocabulary, network: Network, rate: float) -> Network:
+    """The average of copies of the network that tasks trained on their own texts."""
+    classes, rare = vocabulary.classes, vocabulary.rare
 
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        copy, words, end = Network({k: v.copy() for k, v in network.weights.items()}), 0, len(shared.value.masses) - 1
+        copy, words = Network({k: v.copy() for k, v in network.weights.items()}), 0
         for frame in frames:
-            rows = np.full((len(frame), WINDOW_WORDS), -1, np.int64)
-            for row, text in zip(rows, frame["words"]):
-                found = shared.value.classes_of([w.encode() for w in text])
-                row[: len(found)] = np.where(text == END, end, found) if len(found) else found
-            copy.learn(rows, rate)
-            words += int((rows >= 0).sum())
+            numbers = [np.frombuffer(text, np.int32) for text in frame["words"]]
+            texts = [np.append(np.where(n >= 0, classes[n], rare), rare + 1) for n in numbers]
+            copy.learn(texts, rate)
+            words += sum(map(len, texts))
         if words:
             flat = np.concatenate([v.ravel() for v in copy.weights.values()]).astype(np.float64)
             yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat * words, "words": words})
 
-    parts = windows.mapInPandas(train, "place int, value double, words long")
+    parts = numbered.mapInPandas(train, "place int, value double, words long")
     mean = parts.groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toPandas().sort_values("place")["value"].to_numpy()
     if not len(mean):
         return network

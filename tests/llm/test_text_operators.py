@@ -119,6 +119,32 @@ def test_language_model_counts_and_learns(spark):
     assert sum(r.score for r in rows.values() if r.held_out) > sum(r.base_score for r in rows.values() if r.held_out)
 
 
+def test_network_learns_from_every_word_and_carries_its_state():
+    network = language_model.Network.start(np.ones(6), hidden=5)
+    texts = [np.array([0, 1, 2, 3] * 5 + [5]), np.array([4, 5]), np.array([1, 0, 5])]
+
+    def loss():
+        return -language_model.class_score(texts, network).sum() * np.log(10) / sum(map(len, texts))
+
+    lane = np.concatenate(texts)[None]
+    _, gradients = network._gradients(np.zeros((1, 5), np.float32), np.array([5]), lane)
+    for name, weights in network.weights.items():
+        network.weights[name] = weights = weights.astype(np.float64)
+        for place in list(np.ndindex(weights.shape))[::7]:
+            weights[place] += 1e-4
+            above = loss()
+            weights[place] -= 2e-4
+            slope = (above - loss()) / 2e-4
+            weights[place] += 1e-4
+            assert gradients[name][place] == pytest.approx(slope, abs=1e-4)
+    seen, inner = [], network._gradients
+    network._gradients = lambda state, before, part: seen.append((state.copy(), part)) or inner(state, before, part)
+    long = np.append(np.arange(1000) % 5, 5)
+    network.learn([long, *texts])
+    assert sum(int((part >= 0).sum()) for _, part in seen) == len(long) + sum(map(len, texts))
+    assert all(state[0].any() for state, _ in seen[1:])
+
+
 def test_neighbours_are_counted_in_all_texts(spark):
     texts = [*["one two three one"] * 20_100, "four five", "", "five x four"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
