@@ -48,6 +48,8 @@ SKIPPED_NAMES = set(
     " disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo"
     " related replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that hold a page or its article, whatever their class says of the parts around it.
+PAGE_TAGS = {"html", "body", "main", "article"}
 
 
 class Node:
@@ -70,7 +72,7 @@ class Node:
 def parse_page(page: str | None) -> Node:
     """The page's tree of block elements; inline markup leaves only its text.  Broken markup never fails."""
     root = Node("", "", False)
-    stack, at, page = [root], 0, page or ""
+    stack, at, page, named = [root], 0, page or "", []
     while match := TAG.search(page, at):
         _add_text(stack[-1], page[at : match.start()])
         at = match.end()
@@ -86,9 +88,9 @@ def parse_page(page: str | None) -> Node:
             stack[-1].items.append(" ")
         else:
             names = [m.strip("\"'").lower() for m in MARKS.findall(match[3])] if match[3] else []
-            skipped = tag in SKIPPED_TAGS or any(w in SKIPPED_NAMES for n in names for w in re.split(r"[^a-z0-9]+", n))
-            skipped = skipped or bool(match[3] and HIDDEN.search(match[3]))
-            if tag not in BLOCKS and not skipped:
+            skipped = tag in SKIPPED_TAGS or bool(match[3] and HIDDEN.search(match[3]))
+            by_name = not skipped and tag not in PAGE_TAGS and any(w in SKIPPED_NAMES for n in names for w in re.split(r"[^a-z0-9]+", n))
+            if tag not in BLOCKS and not skipped and not by_name:
                 continue
             if tag in BLOCKS:
                 _close(stack, {"p"}, {"table", "button"})
@@ -97,10 +99,36 @@ def parse_page(page: str | None) -> Node:
             node = Node(".".join([tag, *names[:1]]), tag, skipped)
             stack[-1].items.append(node)
             stack.append(node)
+            if by_name:
+                named.append(node)
     _add_text(stack[-1], page[at:])
+    if named:
+        _skip_small(root, named)
     return root
 
 
+def _skip_small(root: Node, named: list[Node]) -> None:
+    """Skip elements whose class names a part around the article, but not those that hold the page's text.
+
+    Such a class may also tell of a layout, as in ``with-sidebar``.  An element
+    holds the page's text if it has nearly all of it, or most of it and the
+    page's heading or ``main`` element.
+    """
+    order, parents = [root], [0]
+    for at, node in enumerate(order):
+        inner = [i for i in node.items if isinstance(i, Node) and not i.skipped]
+        order += inner
+        parents += [at] * len(inner)
+    sizes = [sum(len(i.strip()) for i in node.items if isinstance(i, str)) for node in order]
+    heads = [node.tag in {"h1", "main"} for node in order]
+    for at in range(len(order) - 1, 0, -1):
+        sizes[parents[at]] += sizes[at]
+        heads[parents[at]] |= heads[at]
+    held = {id(node): size > (0.5 if head else 0.9) * sizes[0] for node, size, head in zip(order, sizes, heads)}
+    for node in named:
+        node.skipped = not held.get(id(node), False)
+
+
 def _add_text(node: Node, text: str) -> None:
     if text:
         node.items.append(html.unescape(text) if "&" in text else text)

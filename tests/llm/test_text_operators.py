@@ -90,6 +90,12 @@ def test_page_text_without_what_surrounds_it(spark):
     assert got == {i: f"T & {i}\n\nOne two three {i}\n\nLast < {i}" for i in range(6)} | {7: "", 8: "", 9: "plain"}
 
 
+@pytest.mark.parametrize("tag, name", [("body", "single no-sidebar"), ("main", "with-sidebar"), ("article", "post has-comments"), ("div", "layout with-sidebar")])
+def test_layout_classes_do_not_drop_the_article(tag, name):
+    page = f"<{tag} class='{name}'><h1>Title</h1><p>{'Long text. ' * 9}</p><div class=sidebar>Other</div></{tag}>"
+    assert html_text.blocks(html_text.parse_page(page)) == ["Title", ("Long text. " * 9).strip()]
+
+
 def test_token_files_hold_the_tokenizer_s_ids_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
 
