@@ -9,6 +9,7 @@ stage at most and no stage is computed twice.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return mixing.interleave_sources(docs).orderBy("position").select("doc.*")
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place in the order in which the files of ``docs`` were written.
+
+    Spark reads files by size, so the order of rows isn't that of the files.
+    """
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    counts = sorted(docs.groupBy(file.alias("file")).count().collect(), key=lambda r: (len(r["file"]), r["file"]))
+    starts = accumulate((r["count"] for r in counts), initial=0)
+    before = docs.sparkSession.createDataFrame([(r["file"], start) for r, start in zip(counts, starts)], "file string, before long")
+    return docs.withColumns({"file": file, "row": row}).join(F.broadcast(before), "file").select(
+        *docs.columns, (F.col("before") + F.col("row")).alias("position")
+    )
+
+
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut every text into sampled subword pieces that decode to it."""
-    return pieces.sample_pieces(docs, tokenizer_file(PIECE_MODEL))
+    """Cut every text into sampled subword pieces that decode to it, in the order of the mixture, which ``position`` keeps."""
+    return pieces.sample_pieces(with_position(docs).orderBy("position"), tokenizer_file(PIECE_MODEL), keep=["position"])
 
 
 STAGES = [

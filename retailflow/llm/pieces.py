@@ -15,7 +15,7 @@ once and sampled for each of its occurrences.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -195,15 +195,16 @@ def vocabulary(model_path: str, sharpness: float = SHARPNESS) -> Vocabulary:
 
 
 def sample_pieces(
-    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", seed: int = SEED, sharpness: float = SHARPNESS
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", seed: int = SEED, sharpness: float = SHARPNESS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per document: ``id_col``, ``pieces`` (ids) and ``restored``.
+    """One row per document, in the same order: ``id_col``, ``pieces`` (ids), ``restored`` and the columns ``keep``.
 
     ``restored`` tells that the pieces decode to the very text.  A null text
     gives null in both; an empty one no pieces.  ``model_path`` must be
     readable on every executor.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"), *keep)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary(model_path, sharpness)
@@ -221,7 +222,8 @@ def sample_pieces(
                 same = [None if t is None else model.decode(flat[a:b]) == t for t, a, b in zip(texts, edges, edges[1:])]
                 missing = pa.array([t is None for t in texts])
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(pieces, pa.int32()), mask=missing)
-                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(same, pa.bool_())], names=[id_col, "pieces", "restored"])
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(same, pa.bool_()), *part.columns[3:]], names=[id_col, "pieces", "restored", *keep])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"`{id_col}` {id_type}, pieces array<int>, restored boolean")
+    kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[3:])
+    return rows.mapInArrow(cut, f"`{id_col}` {id_type}, pieces array<int>, restored boolean{kept}")
