@@ -3,7 +3,7 @@
 Pages of a host come from a few templates.  A handful of its pages are aligned
 by simple tree matching: aligned nodes with the same text everywhere belong to
 the template, those that differ are slots.  The smallest element that holds
-almost all slot text, apart from menus, forms and the like, is the host's
+all slot text, apart from menus, forms and the like, is the host's
 content element.  Every page is then aligned with that wrapper and gives the
 text of the node in the content element's place; a page that doesn't fit falls
 back to the same choice on its own.
@@ -25,8 +25,6 @@ from retailflow.operators.relational import broadcast_if_small
 
 #: Pages of a host that its wrapper is learned from.
 SAMPLE_PAGES = 4
-#: Share of the slot text that the content element must hold.
-CONTENT_SHARE = 0.9
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.DOTALL)
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -191,7 +189,7 @@ def tree_match(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node,
 def content_path(root: Node, fixed: set[int]) -> list[int]:
     """Where the content element is, as child numbers from the root.
 
-    It is the smallest element with nearly all text outside ``fixed`` nodes,
+    It is the smallest element with all text outside ``fixed`` nodes,
     widened to the ``article`` or ``main`` element around it.
     """
 
@@ -208,7 +206,7 @@ def content_path(root: Node, fixed: set[int]) -> list[int]:
         for number, child in enumerate(runs):
             if child.tag not in {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6"} and weights[id(child)] > heaviest[0]:
                 heaviest = (weights[id(child)], number)
-        if heaviest[0] < CONTENT_SHARE * total:
+        if heaviest[0] < total:
             break
         path.append(heaviest[1])
         node = runs[heaviest[1]]

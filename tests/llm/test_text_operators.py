@@ -96,6 +96,11 @@ def test_layout_classes_do_not_drop_the_article(tag, name):
     assert html_text.blocks(html_text.parse_page(page)) == ["Title", ("Long text. " * 9).strip()]
 
 
+def test_title_and_introduction_stay_beside_a_long_body():
+    page = f"<div><h1>Title</h1><p>Intro</p><div><p>{'Long body. ' * 99}</p></div></div>"
+    assert html_text.main_text(page, None) == f"Title\n\nIntro\n\n{('Long body. ' * 99).strip()}"
+
+
 def test_token_files_hold_the_tokenizer_s_ids_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
 
