@@ -1,20 +1,19 @@
-"""Main text of web pages, by a wrapper learned for each host.
-
-Pages of a host come from a few templates.  A handful of its pages are aligned
-by simple tree matching: aligned nodes with the same text everywhere belong to
-the template, those that differ are slots.  The smallest element that holds
-all slot text, apart from menus, forms and the like, is the host's
-content element.  Every page is then aligned with that wrapper and gives the
-text of the node in the content element's place; a page that doesn't fit falls
-back to the same choice on its own.
+"""Main text of web pages, without what their templates repeat.
+
+Pages of a host come from a few templates, told apart by the outline of their
+outer elements.  Elements that have the same text in the same place on all
+pages of a template belong to it; those that differ are slots.  A page's main
+text is all its slots outside menus, forms and the like.  Where a template has
+too few different pages to tell, only menus, forms and the like are left out.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from functools import lru_cache
+import zlib
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,9 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailflow.operators.relational import broadcast_if_small
+from retailflow.sources.lake import ensure_checkpoint_dir
 
-#: Pages of a host that its wrapper is learned from.
-SAMPLE_PAGES = 4
+#: Different pages that a template needs before what they share is taken to be part of it.
+LEAST_PAGES = 4
+#: Levels of elements that tell templates apart, and the elements that count.
+OUTLINE_DEPTH = 4
+CONTAINERS = {"html", "body", "div", "section", "main", "article"}
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.DOTALL)
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -51,21 +54,13 @@ PAGE_TAGS = {"html", "body", "main", "article"}
 
 
 class Node:
-    """An element: its signature (tag and class), whether it is never content, and its texts and elements in order."""
+    """An element: its signature (tag and class, numbers evened out), whether it is never content, and its texts and elements in order."""
 
     __slots__ = ("sign", "tag", "skipped", "items")
 
     def __init__(self, sign: str, tag: str, skipped: bool):
         self.sign, self.tag, self.skipped, self.items = sign, tag, skipped, []
 
-    def children(self) -> list[Node]:
-        """Child elements; of neighbours that look alike only the first, as lists and texts vary in length."""
-        kept = []
-        for item in self.items:
-            if isinstance(item, Node) and not (kept and kept[-1].sign == item.sign):
-                kept.append(item)
-        return kept
-
 
 def parse_page(page: str | None) -> Node:
     """The page's tree of block elements; inline markup leaves only its text.  Broken markup never fails."""
@@ -94,7 +89,7 @@ def parse_page(page: str | None) -> Node:
                 _close(stack, {"p"}, {"table", "button"})
                 if tag in CLOSES:
                     _close(stack, *CLOSES[tag])
-            node = Node(".".join([tag, *names[:1]]), tag, skipped)
+            node = Node(re.sub(r"[0-9]+", "0", ".".join([tag, *names[:1]])), tag, skipped)
             stack[-1].items.append(node)
             stack.append(node)
             if by_name:
@@ -141,8 +136,11 @@ def _close(stack: list[Node], tags: set[str], stops: set[str]) -> None:
             return
 
 
-def blocks(node: Node) -> list[str]:
-    """The texts of an element's blocks in order, white space evened out, without what is never content."""
+def blocks(node: Node, fixed: Collection[int] = ()) -> list[str]:
+    """The texts of an element's blocks in order, white space evened out, without what is never content.
+
+    Elements whose ``id()`` is in ``fixed`` lose their own text, but not that of elements inside them.
+    """
     found, open_text = [], []
 
     def end_block():
@@ -150,14 +148,16 @@ def blocks(node: Node) -> list[str]:
             found.append(text)
         open_text.clear()
 
-    work = [iter(node.items)]
+    work = [(iter(node.items), id(node) in fixed)]
     while work:
-        for item in work[-1]:
+        items, constant = work[-1]
+        for item in items:
             if isinstance(item, str):
-                open_text.append(item)
+                if not constant:
+                    open_text.append(item)
             elif not item.skipped:
                 end_block()
-                work.append(iter(item.items))
+                work.append((iter(item.items), id(item) in fixed))
                 break
         else:
             work.pop()
@@ -165,139 +165,88 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
-def tree_match(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most node pairs that keep parents and order, and those pairs."""
-    if a.sign != b.sign or depth > 60:
-        return 0, []
-    left, right = a.children(), b.children()
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = tree_match(x, y, depth + 1)
-            best[i][j] = max(
-                (best[i - 1][j][0], (i - 1, j, [])), (best[i][j - 1][0], (i, j - 1, [])), (best[i - 1][j - 1][0] + size, (i - 1, j - 1, pairs)),
-                key=lambda way: way[0],
-            )
-    found, at = [(a, b)], best[-1][-1]
-    while at[1]:
-        i, j, pairs = at[1]
-        found += pairs
-        at = best[i][j]
-    return best[-1][-1][0] + 1, found
-
-
-def content_path(root: Node, fixed: set[int]) -> list[int]:
-    """Where the content element is, as child numbers from the root.
-
-    It is the smallest element with all text outside ``fixed`` nodes,
-    widened to the ``article`` or ``main`` element around it.
-    """
-
-    def weigh(node: Node, depth: int = 0) -> int:
-        own = sum(len(i.strip()) for i in node.items if isinstance(i, str)) if id(node) not in fixed else 0
-        inner = sum(weigh(i, depth + 1) for i in node.items if isinstance(i, Node)) if depth < 200 else 0
-        weights[id(node)] = 0 if node.skipped else own + inner
-        return weights[id(node)]
-
-    weights: dict[int, int] = {}
-    total, node, path, widest = weigh(root), root, [], None
-    while total:
-        runs, heaviest = node.children(), (0, None)
-        for number, child in enumerate(runs):
-            if child.tag not in {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6"} and weights[id(child)] > heaviest[0]:
-                heaviest = (weights[id(child)], number)
-        if heaviest[0] < total:
-            break
-        path.append(heaviest[1])
-        node = runs[heaviest[1]]
-        if node.tag in {"article", "main"}:
-            widest = len(path)
-    return path[:widest] if widest else path
-
-
-def follow(root: Node, path: list[int]) -> Node:
-    for number in path:
-        root = root.children()[number]
-    return root
-
+def outline(node: Node, depth: int = 0) -> str:
+    """The outer elements of a page, down to its article; of neighbours that look alike only the first."""
+    inner: list[str] = []
+    if depth < OUTLINE_DEPTH and node.tag not in {"main", "article"}:
+        for item in node.items:
+            if isinstance(item, Node) and item.tag in CONTAINERS and not item.skipped:
+                if (part := outline(item, depth + 1)) not in inner[-1:]:
+                    inner.append(part)
+    return f"{node.sign}({' '.join(inner)})"
 
-def outline(node: Node, depth: int = 0) -> list:
-    """The tree without its texts, to be kept as a wrapper."""
-    return [node.sign, node.tag, [outline(c, depth + 1) for c in node.children()] if depth < 60 else []]
 
+def marked_nodes(root: Node) -> Iterator[tuple[int, Node]]:
+    """Elements with text of their own that may be content, each with a hash of its place and that text."""
+    work = [(root, 0)]
+    while work:
+        node, place = work.pop()
+        if text := " ".join("".join(i for i in node.items if isinstance(i, str)).split()):
+            yield _hash(f"{place} {text}"), node
+        work += [(i, zlib.crc32(i.sign.encode("utf-8", "replace"), place)) for i in node.items if isinstance(i, Node) and not i.skipped]
 
-def from_outline(kept: list) -> Node:
-    node = Node(kept[0], kept[1], False)
-    node.items = [from_outline(c) for c in kept[2]]
-    return node
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def learn_wrapper(pages: list[str]) -> str:
-    """The wrapper of pages from one host, as JSON: the first page's outline and the content element's place."""
-    first, *others = map(parse_page, pages)
-    same = None
-    for other in others:
-        equal = {id(a) for a, b in tree_match(first, other)[1] if _own_text(a) == _own_text(b)}
-        same = equal if same is None else same & equal
-    path = content_path(first, same or set()) or content_path(first, set())
-    return json.dumps([outline(first), path])
 
+def main_text(page: str | None, constant: Collection[int] = ()) -> str:
+    """A page's main text, its blocks joined by empty lines; empty if it has none.
 
-def _own_text(node: Node) -> str:
-    return " ".join("".join(i for i in node.items if isinstance(i, str)).split())
+    ``constant`` has the hashes of its template's own elements.  A page that has no other text keeps theirs.
+    """
+    tree = parse_page(page)
+    fixed = {id(node) for mark, node in marked_nodes(tree) if mark in constant} if constant else ()
+    return "\n\n".join(blocks(tree, fixed) or blocks(tree))
 
 
-@lru_cache(maxsize=1000)
-def _wrapper(kept: str) -> tuple[Node, Node]:
-    tree, path = json.loads(kept)
-    root = from_outline(tree)
-    return root, follow(root, path)
+@F.pandas_udf(T.StructType([T.StructField("template", T.LongType()), T.StructField("marks", T.ArrayType(T.LongType()))]))
+def _marked(pages: pd.Series) -> pd.DataFrame:
+    trees = [parse_page(p) for p in pages]
+    return pd.DataFrame({"template": [_hash(outline(t)) for t in trees], "marks": [sorted({m for m, _ in marked_nodes(t)}) for t in trees]})
 
 
-def main_text(page: str | None, wrapper: str | None) -> str:
-    """A page's main text, its blocks joined by empty lines; empty if it has none."""
-    tree = parse_page(page)
-    content = None
-    if wrapper:
-        root, place = _wrapper(wrapper)
-        content = next((b for a, b in tree_match(root, tree)[1] if a is place), None)
-    text = blocks(content) if content else []
-    return "\n\n".join(text or blocks(follow(tree, content_path(tree, set()))))
+@F.pandas_udf(T.LongType())
+def _template(pages: pd.Series) -> pd.Series:
+    return pages.map(lambda p: _hash(outline(parse_page(p))))
 
 
 @F.pandas_udf(T.StringType())
-def _learned(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda p: learn_wrapper(list(p)))
+def _extracted(pages: pd.Series, constants: pd.Series) -> pd.Series:
+    return pd.Series([main_text(p, set() if c is None else set(c.tolist())) for p, c in zip(pages, constants)], dtype=object)
 
 
-@F.pandas_udf(T.StringType())
-def _extracted(pages: pd.Series, wrappers: pd.Series) -> pd.Series:
-    return pd.Series([main_text(p, w) for p, w in zip(pages, wrappers)], dtype=object)
-
+def template_elements(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``host, template, constant``: hashes of the elements that all pages of a template share.
 
-def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host, wrapper`` from :data:`SAMPLE_PAGES` pages of each host at most, chosen by a hash of their address."""
-    marked = pages.filter(F.col(html_col).isNotNull()).select(
-        host_of(url_col).alias("host"), F.xxhash64(url_col).alias("mark"), F.col(html_col).alias("page")
-    ).withColumn("place", F.pmod("mark", F.lit(SAMPLE_PAGES)))
-    chosen = marked.groupBy("host", "place").agg(F.min("mark").alias("mark"))
-    samples = marked.join(broadcast_if_small(chosen), ["host", "place", "mark"]).dropDuplicates(["host", "place"])
-    return samples.groupBy("host").agg(F.sort_array(F.collect_list("page")).alias("pages")).select("host", _learned("pages").alias("wrapper"))
+    Pages with the same texts count once, so copies of one page don't make its article a template.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    group = ["host", "template"]
+    marked = pages.filter(F.col(html_col).isNotNull()).select(host_of(url_col).alias("host"), _marked(html_col).alias("m")).select("host", "m.*")
+    different = marked.withColumn("texts", F.xxhash64("marks")).dropDuplicates([*group, "texts"]).checkpoint()
+    totals = different.groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_PAGES)
+    shared = different.select(*group, F.explode("marks").alias("mark")).groupBy(*group, "mark").agg(F.count(F.lit(1)).alias("n"))
+    return shared.filter(F.col("n") >= LEAST_PAGES).join(totals, [*group, "n"]).groupBy(group).agg(F.collect_list("mark").alias("constant"))
 
 
 def host_of(url_col: str):
-    return F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    """The host of an address in lower case; empty if there is none."""
+    return F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``id_col``, ``url_col``, ``text`` and ``n_chars``.
 
-    Pages without an address or host share one wrapper.  A null page, or one
+    Pages without an address or host count as one host.  A null page, or one
     without content, has an empty text.
     """
-    wrappers = host_wrappers(pages, url_col, html_col).withColumnRenamed("host", "known")
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"), host_of(url_col).alias("host"))
-    text = rows.join(broadcast_if_small(wrappers, F.length("wrapper") + 100), F.col("host").eqNullSafe(F.col("known")), "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), _extracted("page", "wrapper").alias("text")
+    constants = broadcast_if_small(template_elements(pages, url_col, html_col), F.size("constant") * 8 + 100)
+    rows = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"),
+        host_of(url_col).alias("host"), _template(html_col).alias("template"),
+    )
+    text = rows.join(constants, ["host", "template"], "left").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), _extracted("page", "constant").alias("text")
     )
     return text.withColumn("n_chars", F.length("text").cast("long"))

@@ -96,6 +96,14 @@ def test_layout_classes_do_not_drop_the_article(tag, name):
     assert html_text.blocks(html_text.parse_page(page)) == ["Title", ("Long text. " * 9).strip()]
 
 
+def test_every_template_of_a_host_keeps_its_own_slots(spark):
+    first = "<body><div class=story><p>Read on paper</p><p>Story {0}</p></div></body>"
+    other = "<body><div>Short {0}</div><section><article><p>Read on paper</p><p>Article {0}</p></article></section></body>"
+    rows = [(i, f"http://h.example/{i}", (other if i % 2 else first).format(i)) for i in range(12)] + [(12, "http://h.example/c", first.format(0))]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Short {i}\n\nArticle {i}" if i % 2 else f"Story {i}" for i in range(12)} | {12: "Story 0"}
+
+
 def test_title_and_introduction_stay_beside_a_long_body():
     page = f"<div><h1>Title</h1><p>Intro</p><div><p>{'Long body. ' * 99}</p></div></div>"
     assert html_text.main_text(page, None) == f"Title\n\nIntro\n\n{('Long body. ' * 99).strip()}"
