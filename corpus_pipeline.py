@@ -20,16 +20,27 @@ from retailflow.sources.lake import checkpoint_root
 from retailflow.sources.tables import read_raw
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which no two rows share: the file that a row of ``docs`` was read from and its place there.
+
+    Ids may be missing or repeated, and whole rows too.
+    """
+    return docs.withColumn("row_key", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that fail a quality rule, and those of hosts that mostly do."""
-    rejected = quality.judge_documents(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    rejected = quality.judge_documents(keyed, id_col="row_key").filter(~F.col("kept")).select("row_key")
+    return keyed.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose fingerprints differ in few bits."""
-    copies = simhash.near_duplicates(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group whose fingerprints differ in few bits: that with the smallest id, if any has one."""
+    keyed = with_key(docs)
+    ranked = keyed.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    copies = simhash.near_duplicates(ranked, id_col="rank").filter(F.col("rank") != F.col("component_id")).select("rank.row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
