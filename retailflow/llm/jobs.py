@@ -12,7 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import html_text, language_model, mixing, personal_data, pieces, quality, secrets, simhash, token_files, vector_neighbours
+from retailflow.llm import (
+    html_text,
+    language_model,
+    lexical_search,
+    mixing,
+    personal_data,
+    pieces,
+    quality,
+    repeated_text,
+    secrets,
+    simhash,
+    token_files,
+    vector_neighbours,
+)
 from retailflow.llm.spans import span_digest
 from retailflow.sources.lake import checkpoint_root
 from retailflow.sources.tables import read_raw
@@ -85,3 +98,17 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """log10 probability of every document; a seventh of them, by a hash of the id, is held out of learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_documents(read_raw(spark, root, "documents"), held_out)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document earlier ones hold too, and a checksum of what is left."""
+    left = repeated_text.remove_repeats(read_raw(spark, root, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return left.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The best documents for every benchmark item, to see what the corpus knows about it."""
+    return lexical_search.rank_documents(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
