@@ -17,33 +17,34 @@ that have ``LENGTH`` bytes in common.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.induced_sorting import PIECE_ROWS, Scratch, suffix_order
 from retailflow.operators.relational import broadcast_if_small
-from retailflow.sources.lake import ensure_checkpoint_dir
+from retailflow.sources.lake import checkpoint_root
 
 LENGTH = 50
-SEED_BYTES = 24
+SEED_BYTES = 16
 #: Bytes hashed at a time, and bytes of stretches that make a shard.
 SLICE_BYTES = 1 << 17
 SHARD_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 #: A place in a document is an offset below a few bits of the text's hash, which keep texts apart that share an id.
 OFFSET_BITS = 40
-_ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93)]
+_ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
 def seed_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the ``SEED_BYTES`` bytes from each position of a byte array."""
-    spans, hashes = [1, 2, 4, 8, 8], text.astype(np.uint64) + np.uint64(1)
-    for span, odd in zip(spans, _ODD):
+    hashes = text.astype(np.uint64) + np.uint64(1)
+    for span, odd in zip((1, 2, 4, 8), _ODD):
         hashes = hashes[:-span] * odd + hashes[span:]
         hashes ^= hashes >> np.uint64(29)
     hashes *= _ODD[0]
@@ -92,17 +93,48 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         yield numbers[owner], offsets[owner] + starts - first[owner], ends - starts, lowest[starts].view(np.int64), content.view(np.int64)
 
 
+def joined_runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping and adjacent runs of the same document joined into one."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    if len(doc):
+        shift = np.cumsum(np.concatenate(([0], (doc[1:] != doc[:-1]) * (end.max() + 2))))  # documents one after another
+        reach = np.maximum.accumulate(end + shift)
+        new = np.flatnonzero(np.concatenate(([True], start[1:] + shift[1:] > reach[:-1])))
+        doc, start, end = doc[new], start[new], (reach - shift)[np.append(new[1:], len(doc)) - 1]
+    return doc, start, end
+
+
+STRETCH = "seed long, content long, doc long, place long, size long, copy boolean"
+
+
 def all_stretches(texts: DataFrame) -> DataFrame:
-    """:func:`stretches` of all texts: ``seed, content, doc, place, size``."""
+    """:func:`stretches` of all texts, each with its document and its place there.
+
+    Stretches that a smaller document of the same batch has too are known to be
+    copies.  They are joined into whole passages, so the more copies a text has,
+    the less of it is shuffled.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = list(stretches(batch.column("text").to_pylist()))
+            if not found:
+                continue
+            number, offset, size, seed, content = (np.concatenate(c) for c in zip(*found))
             docs, marks = batch.column("doc").to_numpy(), batch.column("mark").to_numpy()
-            for number, offset, size, seed, content in stretches(batch.column("text").to_pylist()):
-                columns = [seed, content, docs[number], marks[number] + offset, size]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "content", "doc", "place", "size"])
+            order = np.lexsort((docs[number], content, seed))
+            same = (seed[order][1:] == seed[order][:-1]) & (content[order][1:] == content[order][:-1])
+            heads = np.flatnonzero(np.concatenate(([True], ~same)))
+            copy = np.empty(len(order), bool)
+            copy[order] = docs[number[order]] > np.repeat(docs[number[order[heads]]], np.diff(heads, append=len(order)))
+            of, start, end = joined_runs(number[copy], offset[copy], (offset + size)[copy])
+            rows = [(seed[~copy], content[~copy], docs[number[~copy]], (marks[number] + offset)[~copy], size[~copy], np.zeros((~copy).sum(), bool))]
+            rows.append((docs[of], start, docs[of], marks[of] + start, end - start, np.ones(len(of), bool)))
+            for columns in rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "content", "doc", "place", "size", "copy"])
 
-    return texts.mapInArrow(cut, "seed long, content long, doc long, place long, size long")
+    return texts.mapInArrow(cut, STRETCH)
 
 
 def repeated_in_shard(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, scratch: Scratch) -> np.ndarray:
@@ -158,36 +190,34 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the overlapping and adjacent passages of each document."""
     for batch in batches:
-        found = []
-        for passages in batch.column("passages"):
-            start, size = (passages.values.field(i).to_numpy() for i in (0, 1))
-            order = np.argsort(start)
-            start, end = start[order], np.maximum.accumulate((start + size)[order])
-            new = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
-            found.append([{"start": a, "end": b} for a, b in zip(start[new].tolist(), end[np.append(new[1:], len(start)) - 1].tolist())])
-        runs = pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("mark"), runs], ["doc", "mark", "removed"])
+        passages = batch.column("passages")
+        start, size = (passages.flatten().field(i).to_numpy() for i in (0, 1))
+        number = np.repeat(np.arange(len(batch)), passages.value_lengths().to_numpy())
+        number, start, end = joined_runs(number, start, start + size)
+        runs = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+        cuts = pa.array(np.searchsorted(number, np.arange(len(batch) + 1)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("mark"), pa.ListArray.from_arrays(cuts, runs)], ["doc", "mark", "removed"])
 
 
 def repeated_passages(texts: DataFrame) -> DataFrame:
     """Passages of each document that earlier ones hold too: ``doc, mark, removed``."""
-    found = all_stretches(texts)
-    seeds = found.groupBy("seed").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("content").alias("low"), F.max("content").alias("high")
+    around, equal = Window.partitionBy("copy", "seed"), Window.partitionBy("copy", "seed", "content")
+    judged = all_stretches(texts).select(
+        "seed", "doc", "place", "size", (F.col("copy") | (F.col("doc") > F.min("doc").over(equal))).alias("copy"),
+        ((F.min("content").over(around) < F.max("content").over(around)) & (F.min("doc").over(around) < F.max("doc").over(around))).alias("unclear"),
     )
-    shared = found.join(seeds.filter("first < last"), "seed").select(*found.columns, "first", (F.col("low") == F.col("high")).alias("alike")).checkpoint()
-    differing = shared.filter("NOT alike").select(found.columns)
-    leaders = differing.groupBy("seed", "content").agg(F.min("doc").alias("leader"))
-    led = differing.join(leaders, ["seed", "content"]).select("seed", "doc", "place", "size", "leader").checkpoint()
-    copies, unclear = led.filter("doc > leader").select("doc", "place", "size"), led.filter("doc = leader").withColumn("mark", _mark_of("place"))
+    folder = f"{checkpoint_root(texts.sparkSession)}/repeated_text/{uuid.uuid4().hex}"
+    judged.filter("copy OR unclear").write.parquet(folder)
+    found = texts.sparkSession.read.schema(judged.schema).parquet(folder)
 
+    unclear = found.filter("NOT copy").withColumn("mark", _mark_of("place"))
     passage = F.substring("text", (F.col("place") - F.col("mark") + 1).cast("int"), F.col("size").cast("int"))
     cut = texts.join(unclear, ["doc", "mark"]).select("seed", "doc", "place", "size", passage.alias("passage"))
     shards = max(1, -(-(unclear.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
     sorted_out = cut.repartition(int(shards), "seed").mapInArrow(search_shards, "doc long, place long, size long")
 
-    passages = shared.filter("alike AND doc > first").select("doc", "place", "size").union(copies).union(sorted_out)
     mark = _mark_of("place")
+    passages = found.filter("copy").select("doc", "place", "size").union(sorted_out)
     by_text = passages.groupBy("doc", mark.alias("mark")).agg(F.collect_list(F.struct((F.col("place") - mark).alias("start"), "size")).alias("passages"))
     return by_text.mapInArrow(merged, "doc long, mark long, removed array<struct<start: long, end: long>>")
 
@@ -206,7 +236,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns ``<id_col>, n_bytes, removed`` (the runs that go, as ``start, end``) and
     ``kept`` (the bytes that stay); other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     mark = F.shiftleft(F.xxhash64(text).bitwiseAND((1 << 23) - 1), OFFSET_BITS)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), text.alias("text"), mark.alias("mark"))
