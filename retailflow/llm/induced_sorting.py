@@ -59,7 +59,7 @@ class DiskQueue:
         self.exact = symbols <= 1024
         self.shift = ORDER_BITS
         if not self.exact:
-            ranges = max(1, min(4096, int(rows**0.5 / 4)))
+            ranges = max(1, min(4096, int(rows**0.5 / 2)))
             self.shift += 1 + max(0, (symbols // ranges).bit_length())
         self.buckets = (((symbols + 1) << (ORDER_BITS + 1)) >> self.shift) + 1
         self.parts: list[list[np.ndarray]] = [[] for _ in range(self.buckets)]
@@ -69,8 +69,7 @@ class DiskQueue:
         """Add tuples whose order fields ascend."""
         if not len(rows):
             return
-        bucket = rows[:, 0] >> self.shift
-        bucket = bucket.astype(np.uint16 if self.buckets < 1 << 16 else np.int64)
+        bucket = (rows[:, 0] >> self.shift).astype(np.uint16 if self.buckets < 1 << 16 else np.int64)
         by_bucket = np.argsort(bucket, kind="stable")
         rows, bucket = rows[by_bucket], bucket[by_bucket]
         cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(rows)]
@@ -180,17 +179,20 @@ def induce(text: np.ndarray, top: int, seeds: np.ndarray, shared: np.ndarray | N
                 rows = np.concatenate((rest, rows))
             if not len(rows):
                 break
-            if not queue.exact:
+            if queue.exact:  # one symbol and kind, so nothing induced comes before any of them
+                key, at, given, symbol = rows[:, 0], rows[:, 1], bucket & 1, bucket >> 1
+                before = text[at - 1]
+                new = np.flatnonzero((before >= symbol + given) & (at > 0))
+            else:  # stop before the first tuple that an induced one precedes
                 rows = rows[np.argsort(rows[:, 0], kind="stable")]
-            key, at = rows[:, 0], rows[:, 1]
-            given, symbol = (key >> ORDER_BITS) & 1, key >> (ORDER_BITS + 1)
-            before = text[at - 1].astype(np.int64)
-            follows = (at > 0) & (before >= symbol + given)
-            new = np.where(follows, before << (ORDER_BITS + 1) | np.arange(rank, rank + len(rows)), np.iinfo(np.int64).max)
-            if not queue.exact:  # stop before the first tuple that an induced one precedes
-                late = key[1:] > np.minimum.accumulate(new)[:-1]
+                key, at = rows[:, 0], rows[:, 1]
+                given, before = (key >> ORDER_BITS) & 1, text[at - 1].astype(np.int64)
+                follows = (before >= (key >> (ORDER_BITS + 1)) + given) & (at > 0)
+                entry = np.where(follows, before << (ORDER_BITS + 1) | np.arange(rank, rank + len(rows)), np.iinfo(np.int64).max)
+                late = key[1:] > np.minimum.accumulate(entry)[:-1]
                 stop = int(late.argmax()) + 1 if late.any() else len(rows)
-                rest, rows, key, at, given, follows, new = rows[stop:], rows[:stop], key[:stop], at[:stop], given[:stop], follows[:stop], new[:stop]
+                rest, rows, key, at, given, before = rows[stop:], rows[:stop], key[:stop], at[:stop], given[:stop], before[:stop]
+                new = np.flatnonzero(follows[:stop])
             end = rank + len(rows)
             positions[rank:end], induced[rank:end] = at, given == 0
             if common is not None:
@@ -208,7 +210,9 @@ def induce(text: np.ndarray, top: int, seeds: np.ndarray, shared: np.ndarray | N
                     if last[0] != bucket:
                         common[rank] = 0
                 last = (bucket, int(source[-1]))
-            queue.push(np.stack((new[follows], at[follows] - 1), axis=1))
+            follow = np.empty((len(new), 2), np.int64)
+            follow[:, 0], follow[:, 1] = before[new].astype(np.int64) << (ORDER_BITS + 1) | (new + rank), at[new] - 1
+            queue.push(follow)
             rank = end
     return positions[:rank], induced[:rank], None if common is None else common[:rank]
 
