@@ -33,3 +33,12 @@ h AS (SELECT days_since_prior_order, count(*) AS orders FROM cur GROUP BY days_s
 SELECT *, {ratio('orders', '(SELECT count(*) FROM cur)', 100)} AS share_pct FROM h"""
 
 SALES_INCREMENTAL_MERGE_SQL = SILVER_SALES_SQL
+
+ORDER_LINES_PRODUCT_AS_OF_SQL = f"""WITH history AS ({PRODUCT_NAME_HISTORY_SQL}),
+lines AS (
+  SELECT order_id, product_id, add_to_cart_order, reordered, _ingest_ts FROM grocery_lines_prior
+  UNION ALL BY NAME SELECT order_id, product_id, add_to_cart_order, reordered, _ingest_ts FROM grocery_lines_train
+)
+SELECT l.*, h.product_name, h.aisle_id, h.department_id, h.valid_from
+FROM lines l LEFT JOIN history h
+  ON h.product_id = l.product_id AND h.valid_from <= l._ingest_ts AND (h.valid_to IS NULL OR h.valid_to > l._ingest_ts)"""
