@@ -246,7 +246,12 @@ def monthly_by_category(silver: DataFrame) -> DataFrame:
         F.count("discount").alias("disc_n"),
         F.sum(money("marketing_spend")).alias("spend"),
     )
-    return agg.select(
+    return monthly_measures(agg)
+
+
+def monthly_measures(sums: DataFrame) -> DataFrame:
+    """The monthly mart from exact sums and counts per year, month and category."""
+    return sums.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         "product_category",
@@ -273,7 +278,12 @@ def segment_by_category(silver: DataFrame) -> DataFrame:
         F.sum(money("discount")).alias("disc_sum"),
         F.count("discount").alias("disc_n"),
     )
-    return agg.select(
+    return segment_measures(agg)
+
+
+def segment_measures(sums: DataFrame) -> DataFrame:
+    """The segment mart from exact sums and counts per segment and category."""
+    return sums.select(
         "customer_segment",
         "product_category",
         round_decimal("rev").alias("total_revenue"),
