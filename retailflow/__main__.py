@@ -13,7 +13,7 @@ import datetime as dt
 import importlib
 import sys
 
-PLAN_MODULES = ("sales", "baskets", "bronze", "history", "refresh", "associations", "models", "quality", "insights", "dictionary")
+PLAN_MODULES = ("sales", "baskets", "bronze", "history", "refresh", "associations", "models", "quality", "insights", "dictionary", "drops", "catalog_names", "customer_windows")
 
 
 def _jobs() -> dict:
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--warehouse", required=True)
     r.add_argument("--load-ts", default=None, help="fixed load time (ISO), for reproducible reruns")
     r.add_argument("--until", default=None, help="stop after this step")
+    r.add_argument("--strict", action="store_true", help="write nothing if a file has colliding or empty column names")
     j = sub.add_parser("job", help="run one job and write its result as Parquet, or show some rows")
     j.add_argument("name")
     j.add_argument("--raw", required=True)
@@ -58,9 +59,9 @@ def main(argv: list[str] | None = None) -> int:
 
         ts = dt.datetime.fromisoformat(args.load_ts) if args.load_ts else None
         if args.files:
-            tables = refresh_from_files(spark, args.files, args.warehouse, args.format, ts)
+            tables = refresh_from_files(spark, args.files, args.warehouse, args.format, ts, args.strict)
         else:
-            tables = run_refresh(spark, args.raw, args.warehouse, load_ts=ts, until=args.until)
+            tables = run_refresh(spark, args.raw, args.warehouse, load_ts=ts, until=args.until, strict=args.strict)
         tables.show(100, truncate=False)
     else:
         jobs = _jobs()

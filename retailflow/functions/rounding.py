@@ -32,11 +32,6 @@ def money(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 
 
-def round2(c: Column | str, scale: int = 2) -> Column:
-    """Round a double half away from zero (Spark's ``round``, not ``bround``)."""
-    return F.round(_col(c), scale)
-
-
 def round_decimal(c: Column | str, scale: int = 2) -> Column:
     """Round an exact decimal half away from zero and return it as a double."""
     return F.round(_col(c), scale).cast("double")
@@ -65,11 +60,6 @@ def exact_ratio(num: Column | str, den: Column | str, factor: int = 1, scale: in
     return F.when(d != 0, value)
 
 
-def exact_mean(total: Column | str, count: Column | str, scale: int = 2) -> Column:
-    """Mean from an exact sum and a row count, rounded half away from zero."""
-    return exact_ratio(total, count, 1, scale)
-
-
 # --- the same arithmetic written as DuckDB SQL, for the oracles ---------------------
 
 

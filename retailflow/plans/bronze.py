@@ -116,9 +116,11 @@ def ingest_all(
 
     Summary rows: ``table, files, rows, columns`` per target with a file, plus a
     total row with ``table`` NULL.  With ``schemas[target]`` given, those column
-    types are used instead of inference.
+    types are used instead of inference.  Files whose header names collide or
+    are empty can't be read; they are listed in ``<layer>/_ingest_errors``.
     """
     spark = landing.sparkSession
+    lake.overwrite(invalid_headers(landing), layer, "_ingest_errors")
     hdr = L.headers(landing).select("file_path", "names", "valid").cache()
     columns = L.target_columns(hdr)
     files = {

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from retailflow.sources.csv_files import read_lines
 from retailflow.sources.lake import CATALOG, Lakehouse, read_entries, register_table, write_entry
 from retailflow.sources.tables import LANDING_FILES, read_raw
 
+LOGGER = logging.getLogger(__name__)
 LOG = "_refresh_log"
 LOG_SCHEMA = "step string, fingerprint string, tables string, finished_at timestamp"
 #: Columns of the raw tables, for those that no file has landed for.
@@ -46,6 +48,8 @@ RAW_COLUMNS = {
     "bronze.aisles": "aisle_id bigint, aisle string",
     "bronze.departments": "department_id bigint, department string",
 }
+#: Rejected files that a warning or an error names, at most.
+NAMED_FILES = 100
 BRONZE_TABLES = [t for t, _ in L.TARGETS]
 STEP_ORDER = (
     "bronze",
@@ -127,10 +131,23 @@ class Refresh:
 
     # --- steps --------------------------------------------------------------------
 
-    def run(self, until: str | None = None) -> DataFrame:
-        """Run (or resume) the refresh, optionally stopping after step ``until``; returns the inventory."""
+    def rejected_files(self) -> DataFrame:
+        """Landed files left out because their header names collide or are empty: ``file_path, message``."""
+        return bronze.invalid_headers(self.landing)
+
+    def run(self, until: str | None = None, strict: bool = False) -> DataFrame:
+        """Run (or resume) the refresh, optionally stopping after step ``until``; returns the inventory.
+
+        Files that can't be read are named in a warning, and ``bronze/_ingest_errors``
+        lists them.  With ``strict`` nothing is written while there are any.
+        """
         if until is not None and until not in STEP_ORDER:
             raise ValueError(f"unknown step {until!r}; steps are {STEP_ORDER}")
+        rejected = [f"{r['file_path']}: {r['message']}" for r in self.rejected_files().limit(NAMED_FILES).collect()]
+        if rejected and strict:
+            raise ValueError("unreadable headers in " + "; ".join(rejected))
+        for message in rejected:
+            LOGGER.warning("left out %s", message)
         for layer in ("bronze", "silver", "gold"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}`")
         done = self.finished()
@@ -224,19 +241,19 @@ class Refresh:
         return self.spark.createDataFrame(rows, "layer string, table_name string, rows bigint, columns int")
 
 
-def run_refresh(spark: SparkSession, raw_root: str, warehouse: str, load_ts=None, until: str | None = None) -> DataFrame:
+def run_refresh(spark: SparkSession, raw_root: str, warehouse: str, load_ts=None, until: str | None = None, strict: bool = False) -> DataFrame:
     """Run or resume the layered refresh; returns the table inventory."""
-    return Refresh(read_raw(spark, raw_root, LANDING_FILES), warehouse, load_ts).run(until)
+    return Refresh(read_raw(spark, raw_root, LANDING_FILES), warehouse, load_ts).run(until, strict)
 
 
-def refresh_from_files(spark: SparkSession, folder: str, warehouse: str, fmt: str = "parquet", load_ts=None) -> DataFrame:
+def refresh_from_files(spark: SparkSession, folder: str, warehouse: str, fmt: str = "parquet", load_ts=None, strict: bool = False) -> DataFrame:
     """Refresh all layers from the CSV files under ``folder``; returns the inventory with the storage format.
 
     The tables always equal a first run over the folder's present files: a step
     is skipped only if its input has the same content as before.
     """
     refresh = Refresh(read_lines(spark, folder), warehouse, load_ts, fmt=fmt)
-    return refresh.run().select("layer", "table_name", F.lit(refresh.fmt).alias("format"), "rows", "columns")
+    return refresh.run(strict=strict).select("layer", "table_name", F.lit(refresh.fmt).alias("format"), "rows", "columns")
 
 
 def layer_inventory(spark: SparkSession, warehouse: str) -> DataFrame:

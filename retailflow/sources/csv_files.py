@@ -66,12 +66,6 @@ def file_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def with_ingest_audit(df: DataFrame, ts=None) -> DataFrame:
-    """Add ``_ingest_ts`` (load time, or the fixed ``ts``) and ``_source_file``."""
-    load = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
-    return df.withColumns({"_ingest_ts": load, "_source_file": file_path()})
-
-
 def detect_delimiters(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per file: ``;`` and ``,`` counts in its first line and the delimiter.
 

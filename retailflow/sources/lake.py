@@ -12,13 +12,14 @@ don't touch each other's files.  Rows are counted during the write with an
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import threading
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 LAKEHOUSE_CONF = "spark.retailflow.lakehouse"
@@ -75,6 +76,7 @@ def catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
 
 
 ENTRY_SCHEMA = "at long, path string"
+NANOSECONDS = 10**9
 
 
 def write_entry(entry: DataFrame, log: str) -> None:
@@ -90,6 +92,12 @@ def read_entries(spark: SparkSession, log: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _nanoseconds(at: dt.datetime | None) -> int:
+    if at is None:
+        return time.time_ns()
+    return round((at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).timestamp()) * NANOSECONDS
+
+
 class Lakehouse:
     """Read and replace layered tables under one root folder.
 
@@ -108,6 +116,7 @@ class Lakehouse:
         self.root = base
         self.last_counts: dict[str, int] = {}
         self.last_paths: dict[str, str] = {}
+        self.written: set[str] = set()  # folders of versions that this object wrote
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -118,8 +127,45 @@ class Lakehouse:
         entry = latest.agg(F.max_by("path", "at").alias("path")).first()
         return entry["path"] or self.path(layer, table)
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.current_path(layer, table))
+    def read(self, layer: str, table: str, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as a remaining ``version`` of :meth:`versions` left it."""
+        path = self.current_path(layer, table)
+        if version is not None:
+            found = self.versions(layer, table).filter(F.col("version") == version).first()
+            if found is None:
+                raise ValueError(f"{layer}.{table} has no version {version}")
+            path = found["path"]
+        return self.spark.read.format(self.fmt).load(path)
+
+    def versions(self, layer: str, table: str) -> DataFrame:
+        """Versions of a table that can be read: ``version, written_at, path``.
+
+        They are numbered from 1 in order of writing, removed ones included.
+        """
+        published = read_entries(self.spark, f"{self.path(layer, table)}/_published", ENTRY_SCHEMA)
+        removed = read_entries(self.spark, f"{self.path(layer, table)}/_removed", ENTRY_SCHEMA)
+        numbered = published.withColumn("version", F.row_number().over(Window.orderBy("at", "path")))  # one small row per version
+        written_at = F.timestamp_micros((F.col("at") / 1000).cast("long")).alias("written_at")
+        return numbered.join(removed, "path", "left_anti").select("version", written_at, "path")
+
+    def remove_versions(self, layer: str, table: str, older_than: dt.timedelta) -> list[str]:
+        """Take versions off the list that were written more than ``older_than`` before the last one, which always stays.
+
+        They are unlisted first, so nobody finds a version whose files are going.
+        Files are deleted only of versions that this object wrote itself.  Folders
+        of others are returned, for the storage's own clean-up.
+        """
+        listed = self.versions(layer, table)
+        last = listed.agg(F.max("written_at").alias("at")).first()["at"]
+        if last is None:
+            return []
+        old = [r["path"] for r in listed.filter(F.col("written_at") < F.lit(last - older_than)).collect()]
+        if old:
+            write_entry(self.spark.createDataFrame([(time.time_ns(), path) for path in old], ENTRY_SCHEMA), f"{self.path(layer, table)}/_removed")
+        for path in self.written.intersection(old):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return [path for path in old if path not in self.written]
 
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table has been written, by resolving its files.
@@ -141,13 +187,15 @@ class Lakehouse:
         table: str,
         partition_by: list[str] | None = None,
         dynamic_partitions: bool = False,
+        written_at: dt.datetime | None = None,
     ) -> DataFrame:
         """Replace a table's rows and schema; returns the rows just written, whatever others write later.
 
         With ``partition_by`` the table is laid out in Hive-style folders, and
         ``dynamic_partitions=True`` replaces only the partitions present in
         ``df`` (older partitions stay).  The row count is observed during the
-        write and kept in :attr:`last_counts`.
+        write and kept in :attr:`last_counts`.  ``written_at`` (UTC if it names
+        no zone) dates the version, by default now.
         """
         self._check_layer(layer)
         obs = Observation(f"{layer}.{table}")
@@ -161,7 +209,8 @@ class Lakehouse:
             path = f"{path}/{uuid.uuid4().hex}"
         writer.format(self.fmt).save(path)
         if not dynamic_partitions:
-            entry = self.spark.createDataFrame([(time.time_ns(), path)], ENTRY_SCHEMA)
+            entry = self.spark.createDataFrame([(_nanoseconds(written_at), path)], ENTRY_SCHEMA)
+            self.written.add(path)
             write_entry(entry, f"{self.path(layer, table)}/_published")
         self.last_counts[f"{layer}.{table}"] = int(obs.get.get("rows", 0))
         self.last_paths[f"{layer}.{table}"] = path
@@ -180,15 +229,6 @@ class Lakehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(self.fmt).save(self.path(layer, table))
         return int(obs.get.get("rows", 0))
 
-    def replace_from(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replace a table with rows computed from the table itself.
-
-        The new rows are checkpointed first (into the session's checkpoint
-        folder), so the overwrite never deletes files the plan still reads.
-        """
-        ensure_checkpoint_dir(self.spark)
-        return self.overwrite(df.checkpoint(eager=True), layer, table)
-
     @staticmethod
     def _check_layer(layer: str) -> None:
         if layer not in LAYERS:

@@ -182,9 +182,9 @@ def truncation_check(landing: DataFrame, limit: int = 1_048_575) -> DataFrame:
 def schema_drift(landing: DataFrame) -> DataFrame:
     """Columns missing, extra or moved in each file against its family's base file."""
     h = headers(landing).withColumn("family", family_of(F.col("file_path"))).filter(F.col("family").isNotNull())
-    cols = h.select("family", "file_path", F.posexplode("names").alias("i", "column")).withColumn(
-        "position", (F.col("i") + 1).cast("int")
-    )
+    cells = h.select("family", "file_path", F.posexplode("names").alias("i", "column"))
+    # a name that occurs twice in a file stands at its first place
+    cols = cells.groupBy("family", "file_path", "column").agg((F.min("i") + 1).cast("int").alias("position"))
     base_file = h.groupBy("family").agg(F.min("file_path").alias("base_path"))
     base_cols = cols.join(base_file, (cols["family"] == base_file["family"]) & (cols["file_path"] == base_file["base_path"])).select(
         cols["family"].alias("b_family"), cols["column"].alias("b_column"), cols["position"].alias("base_position")
@@ -225,8 +225,3 @@ def target_columns(header_rows: DataFrame) -> dict[str, list[str]]:
         cols = out.setdefault(r["target"], [])
         cols.extend(n for n in r["names"] if n not in cols)
     return out
-
-
-def base_name(path: str) -> str:
-    """The file name part of a landed path."""
-    return posixpath.basename(path)

@@ -43,7 +43,7 @@ class BasketStreams:
         totals = lines.groupBy("product_id").agg(
             F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("reordered"), F.lit(0)).cast("long").alias("reordered")
         )
-        orders = lines.dropDuplicates(["product_id", "order_id"]).groupBy("product_id").agg(
+        orders = lines.filter("order_id IS NOT NULL").dropDuplicates(["product_id", "order_id"]).groupBy("product_id").agg(
             F.count(F.lit(1)).alias("orders")
         )
         for name, agg in (("product_lines", totals), ("product_orders", orders)):
