@@ -271,6 +271,11 @@ def landing_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return L.schema_drift(_landing(spark, root))
 
 
+def landing_malformed_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the lines that don't fit their header to ``bronze/_malformed_lines``, for review."""
+    return Lakehouse(spark, source=root).overwrite(L.malformed_lines(_landing(spark, root)), "bronze", "_malformed_lines")
+
+
 def cast_failure_report_job(spark: SparkSession, root: str) -> DataFrame:
     return cast_failures(_landing(spark, root))
 

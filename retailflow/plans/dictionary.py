@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailflow.plans import baskets, sales
 from retailflow.sources.lake import catalog_table
+from retailflow.sources.tables import MART_DESCRIPTIONS
 
 #: Each published table and the job that writes it.
 PUBLISHED = {
@@ -32,6 +33,16 @@ def describe_table(df: DataFrame, layer: str, table: str) -> DataFrame:
     )
 
 
+def mart_publish_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts and report each with its rows and the description that the catalog holds."""
+    reports = []
+    for table in MART_DESCRIPTIONS:
+        PUBLISHED["gold", table](spark, root)
+        described = F.lit(spark.catalog.getTable(f"gold.{table}").description).alias("description")
+        reports.append(catalog_table(spark, "gold", table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), described, "rows"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def catalog_data_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the cleaned tables and marts, each by its own job, and describe them as the catalog shows them."""
     for publish in PUBLISHED.values():

@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retailflow.sources.tables import MART_DESCRIPTIONS
+
 LAKEHOUSE_CONF = "spark.retailflow.lakehouse"
 LAYERS = ("bronze", "silver", "gold")
 
@@ -62,11 +64,14 @@ CATALOG = threading.Lock()
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> None:
-    """Point the catalog table ``database.table`` at the files under ``path``; files of an earlier version stay."""
+    """Point the catalog table ``database.table`` at the files under ``path``; files of an earlier version stay.
+
+    Marts are stored with their description.
+    """
     with CATALOG:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-        spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
+        spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt, description=MART_DESCRIPTIONS.get(table))
 
 
 def catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:

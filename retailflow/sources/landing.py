@@ -68,13 +68,18 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
 
-def split_fields(line: Column, delimiter: Column) -> Column:
-    """The fields of a line, split on the delimiter outside quotes."""
+def quoted_fields(line: Column, delimiter: Column) -> Column:
+    """The fields of a line as they stand in it, split on the delimiter outside quotes."""
 
     def fields(delim: str) -> Column:
         return F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(_field_pattern(delim)), F.lit(1))
 
-    return F.transform(F.when(delimiter == ";", fields(";")).otherwise(fields(",")), unquote)
+    return F.when(delimiter == ";", fields(";")).otherwise(fields(","))
+
+
+def split_fields(line: Column, delimiter: Column) -> Column:
+    """The fields of a line without their quotes."""
+    return F.transform(quoted_fields(line, delimiter), unquote)
 
 
 def normalize_name(name: Column) -> Column:
@@ -166,6 +171,29 @@ def records(landing: DataFrame, header_rows: DataFrame | None = None) -> DataFra
     return joined.select("file_path", "line_no", target_of(F.col("file_path")).alias("target"), "names", values.alias("values"))
 
 
+def malformed_lines(landing: DataFrame) -> DataFrame:
+    """Lines that don't fit their file's header, with the first fault of each.
+
+    ``bad_header`` is a header with an empty or repeated name, ``open_quote`` a
+    line that ends inside quotes, ``short`` and ``long`` one with fewer or more
+    fields than the header.  :func:`records` would pad or cut such lines.
+    """
+    h = headers(landing).select("file_path", "delimiter", "valid", F.size("names").alias("expected"))
+    fields = quoted_fields(clean_line(F.col("line")), F.col("delimiter"))
+    judged = landing.join(h, "file_path").withColumn("quoted", fields)
+    closed = r'^"[^"]*+(?:""[^"]*+)*+"'
+    is_open = F.exists("quoted", lambda f: f.startswith('"') & ~f.rlike(closed))
+    header, n = F.col("line_no") == 1, F.size("quoted")
+    reason = (
+        F.when(header, F.when(~F.col("valid"), "bad_header"))
+        .when(is_open, "open_quote")
+        .when(n < F.col("expected"), "short")
+        .when(n > F.col("expected"), "long")
+    )
+    found = judged.select("file_path", "line_no", reason.alias("reason"), n.alias("fields"), "expected", "line").filter("reason IS NOT NULL")
+    return found.withColumn("fields", F.when(F.col("reason") != "open_quote", F.col("fields"))).dropDuplicates(["file_path", "line_no"])
+
+
 def manifest(landing: DataFrame) -> DataFrame:
     """Per file: UTF-8 size in bytes (each line plus a line feed) and line count."""
     return landing.groupBy("file_path").agg(

@@ -30,6 +30,15 @@ RAW_TABLES = (
 )
 
 
+#: What people who query a mart in SQL read about it in the catalog.
+MART_DESCRIPTIONS = {
+    "monthly_by_category": "Revenue/units/marketing por mes y categoría (e-commerce)",
+    "segment_by_category": "Comportamiento de segmentos de clientes por categoría",
+    "top_products": "Top 20 productos más comprados con tasa de recompra",
+    "orders_by_dow_hour": "Distribución de órdenes por día de semana y hora del día",
+}
+
+
 def raw_path(root: str, name: str) -> str:
     """Where raw table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
