@@ -1,8 +1,8 @@
 """Main text of web pages, without what their templates repeat.
 
 Pages of a host come from a few templates, told apart by the outline of their
-outer elements.  Elements that have the same text in the same place on all
-pages of a template belong to it; those that differ are slots.  A page's main
+outer elements.  Elements that have the same text in the same place on nearly
+all pages of a template belong to it; those that differ are slots.  A page's main
 text is all its slots outside menus, forms and the like.  Where a template has
 too few different pages to tell, only menus, forms and the like are left out.
 """
@@ -25,13 +25,16 @@ from retailflow.sources.lake import ensure_checkpoint_dir
 
 #: Different pages that a template needs before what they share is taken to be part of it.
 LEAST_PAGES = 4
+#: Share of a template's pages that have an element with the same text in the same place, if it belongs to the template.
+SHARED_BY = 0.9
 #: Levels of elements that tell templates apart, and the elements that count.
 OUTLINE_DEPTH = 4
 CONTAINERS = {"html", "body", "div", "section", "main", "article"}
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.DOTALL)
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 RAW = {"script", "style", "template", "noscript", "iframe", "svg", "title", "textarea", "object", "math"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = set(
@@ -49,6 +52,8 @@ SKIPPED_NAMES = set(
     " disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo"
     " related replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words of these that stand for what readers write, of which a page may hold more than of its article.
+READERS = {"comment", "comments", "disqus", "replies"}
 #: Elements that hold a page or its article, whatever their class says of the parts around it.
 PAGE_TAGS = {"html", "body", "main", "article"}
 
@@ -81,8 +86,10 @@ def parse_page(page: str | None) -> Node:
             stack[-1].items.append(" ")
         else:
             names = [m.strip("\"'").lower() for m in MARKS.findall(match[3])] if match[3] else []
-            skipped = tag in SKIPPED_TAGS or bool(match[3] and HIDDEN.search(match[3]))
-            by_name = not skipped and tag not in PAGE_TAGS and any(w in SKIPPED_NAMES for n in names for w in re.split(r"[^a-z0-9]+", n))
+            own_header = tag == "header" and any(n.tag == "article" for n in stack)  # an article's title and introduction
+            skipped = (tag in SKIPPED_TAGS and not own_header) or bool(match[3] and is_hidden(match[3]))
+            words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)} & SKIPPED_NAMES if names else ()
+            by_name = bool(words) and not skipped and not own_header and tag not in PAGE_TAGS
             if tag not in BLOCKS and not skipped and not by_name:
                 continue
             if tag in BLOCKS:
@@ -93,19 +100,28 @@ def parse_page(page: str | None) -> Node:
             stack[-1].items.append(node)
             stack.append(node)
             if by_name:
-                named.append(node)
+                named.append((node, bool(words & READERS)))
     _add_text(stack[-1], page[at:])
     if named:
         _skip_small(root, named)
     return root
 
 
-def _skip_small(root: Node, named: list[Node]) -> None:
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that takes it off the page; other values don't matter."""
+    lowered = attributes.lower()
+    if "hidden" not in lowered and "display" not in lowered:
+        return False
+    return any(name.lower() == "hidden" or (name.lower() == "style" and NOT_SHOWN.search(value)) for name, value in ATTRIBUTE.findall(attributes))
+
+
+def _skip_small(root: Node, named: list[tuple[Node, bool]]) -> None:
     """Skip elements whose class names a part around the article, but not those that hold the page's text.
 
     Such a class may also tell of a layout, as in ``with-sidebar``.  An element
     holds the page's text if it has nearly all of it, or most of it and the
-    page's heading or ``main`` element.
+    page's heading, ``main`` or ``article`` element.  Readers' comments may be
+    longer than the article, so of them only the second counts.
     """
     order, parents = [root], [0]
     for at, node in enumerate(order):
@@ -113,13 +129,14 @@ def _skip_small(root: Node, named: list[Node]) -> None:
         order += inner
         parents += [at] * len(inner)
     sizes = [sum(len(i.strip()) for i in node.items if isinstance(i, str)) for node in order]
-    heads = [node.tag in {"h1", "main"} for node in order]
+    heads = [node.tag in {"h1", "main", "article"} for node in order]
     for at in range(len(order) - 1, 0, -1):
         sizes[parents[at]] += sizes[at]
         heads[parents[at]] |= heads[at]
-    held = {id(node): size > (0.5 if head else 0.9) * sizes[0] for node, size, head in zip(order, sizes, heads)}
-    for node in named:
-        node.skipped = not held.get(id(node), False)
+    held = {id(node): (head, size > (0.5 if head else 0.9) * sizes[0]) for node, size, head in zip(order, sizes, heads)}
+    for node, readers in named:
+        head, most = held.get(id(node), (False, False))
+        node.skipped = not most or (readers and not head)
 
 
 def _add_text(node: Node, text: str) -> None:
@@ -217,7 +234,7 @@ def _extracted(pages: pd.Series, constants: pd.Series) -> pd.Series:
 
 
 def template_elements(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host, template, constant``: hashes of the elements that all pages of a template share.
+    """``host, template, constant``: hashes of the elements that nearly all pages of a template share.
 
     Pages with the same texts count once, so copies of one page don't make its article a template.
     """
@@ -227,7 +244,8 @@ def template_elements(pages: DataFrame, url_col: str = "url", html_col: str = "h
     different = marked.withColumn("texts", F.xxhash64("marks")).dropDuplicates([*group, "texts"]).checkpoint()
     totals = different.groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_PAGES)
     shared = different.select(*group, F.explode("marks").alias("mark")).groupBy(*group, "mark").agg(F.count(F.lit(1)).alias("n"))
-    return shared.filter(F.col("n") >= LEAST_PAGES).join(totals, [*group, "n"]).groupBy(group).agg(F.collect_list("mark").alias("constant"))
+    nearly_all = shared.join(totals.withColumnRenamed("n", "pages"), group).filter(F.col("n") >= F.col("pages") * SHARED_BY)
+    return nearly_all.groupBy(group).agg(F.collect_list("mark").alias("constant"))
 
 
 def host_of(url_col: str):

@@ -30,9 +30,10 @@ CONTEXT_CHARS = 40
 MIN_PROBABILITY = 0.5
 EM_ROUNDS = 50
 
-#: Where each kind may stand.  Runs are entered at their start only, so long ones are read once.
+#: Where each kind may stand.  Runs are entered at their start only, so long ones are read once, and none that repeats
+#: without bound is given back, which would need stack for each part of it.
 PATTERNS = {
-    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
