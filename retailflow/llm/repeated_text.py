@@ -41,10 +41,11 @@ OFFSET_BITS = 40
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
-def seed_hashes(text: np.ndarray) -> np.ndarray:
-    """A hash of the ``SEED_BYTES`` bytes from each position of a byte array."""
+def seed_hashes(text: np.ndarray, size: int = SEED_BYTES) -> np.ndarray:
+    """A hash of the ``size`` bytes, a power of two, from each position of a byte array."""
     hashes = text.astype(np.uint64) + np.uint64(1)
-    for span, odd in zip((1, 2, 4, 8), _ODD):
+    for step in range(size.bit_length() - 1):
+        span, odd = 1 << step, _ODD[step % len(_ODD)]
         hashes = hashes[:-span] * odd + hashes[span:]
         hashes ^= hashes >> np.uint64(29)
     hashes *= _ODD[0]
@@ -137,6 +138,31 @@ def all_stretches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, STRETCH)
 
 
+def shared_by_documents(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each stretch of a shard, whether ``2 * SEED_BYTES`` bytes in a row may also stand in another document's.
+
+    Many stretches have nothing but their seed in common, and needn't be sorted.
+    Two tables keep the lowest and the highest document of each hash; different
+    hashes may share a place, which only lets more stretches through.
+    """
+    owners = np.unique(docs, return_inverse=True)[1].astype(np.int32)
+    places = 1 << min(max(len(text).bit_length() + 2, 16), 26)
+    lowest, highest = np.full(places, len(docs), np.int32), np.full(places, -1, np.int32)
+
+    def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for a in range(0, len(text) - 2 * SEED_BYTES + 1, PIECE_ROWS):
+            hashes = seed_hashes(text[a : a + PIECE_ROWS + 2 * SEED_BYTES - 1], 2 * SEED_BYTES)
+            yield (hashes & np.uint64(places - 1)).astype(np.int64), np.searchsorted(starts, np.arange(a, a + len(hashes)), side="right") - 1
+
+    for place, stretch in pieces():
+        np.minimum.at(lowest, place, owners[stretch])
+        np.maximum.at(highest, place, owners[stretch])
+    shared = np.zeros(len(starts), bool)
+    for place, stretch in pieces():
+        shared[stretch[lowest[place] < highest[place]]] = True
+    return shared
+
+
 def repeated_in_shard(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, scratch: Scratch) -> np.ndarray:
     """For each position of a shard's text, whether a string starts there that also starts in a smaller document.
 
@@ -178,8 +204,12 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not rows:
             return
         docs, places, sizes = np.concatenate(rows, axis=1)
+        text, starts = np.memmap(path, np.uint16, "r"), np.cumsum(sizes + 1) - sizes - 1
+        shared = shared_by_documents(text, starts, docs)
+        text = text[np.append(np.repeat(shared, sizes + 1), True)]
+        docs, places, sizes = docs[shared], places[shared], sizes[shared]
         starts = np.cumsum(sizes + 1) - sizes - 1
-        repeated = repeated_in_shard(np.memmap(path, np.uint16, "r"), starts, sizes, docs, scratch)
+        repeated = repeated_in_shard(text, starts, sizes, docs, scratch)
         edges = np.flatnonzero(np.diff(repeated.view(np.int8), prepend=0))
         first, last = edges[::2], edges[1::2] - 1  # the end mark never repeats; no string reaches across a separator
         stretch = np.searchsorted(starts, first, side="right") - 1
