@@ -139,7 +139,7 @@ def all_stretches(texts: DataFrame) -> DataFrame:
 
 
 def shared_by_documents(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each stretch of a shard, whether ``2 * SEED_BYTES`` bytes in a row may also stand in another document's.
+    """For each stretch of a shard, whether ``3 * SEED_BYTES`` bytes in a row may also stand in another document's.
 
     Many stretches have nothing but their seed in common, and needn't be sorted.
     Two tables keep the lowest and the highest document of each hash; different
@@ -150,8 +150,10 @@ def shared_by_documents(text: np.ndarray, starts: np.ndarray, docs: np.ndarray)
     lowest, highest = np.full(places, len(docs), np.int32), np.full(places, -1, np.int32)
 
     def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for a in range(0, len(text) - 2 * SEED_BYTES + 1, PIECE_ROWS):
-            hashes = seed_hashes(text[a : a + PIECE_ROWS + 2 * SEED_BYTES - 1], 2 * SEED_BYTES)
+        for a in range(0, len(text) - 3 * SEED_BYTES + 1, PIECE_ROWS):
+            hashes = seed_hashes(text[a : a + PIECE_ROWS + 3 * SEED_BYTES - 1], 2 * SEED_BYTES)
+            hashes = hashes[:-SEED_BYTES] * _ODD[1] + hashes[SEED_BYTES:]
+            hashes ^= hashes >> np.uint64(32)
             yield (hashes & np.uint64(places - 1)).astype(np.int64), np.searchsorted(starts, np.arange(a, a + len(hashes)), side="right") - 1
 
     for place, stretch in pieces():
