@@ -139,29 +139,27 @@ def all_stretches(texts: DataFrame) -> DataFrame:
 
 
 def shared_by_documents(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each stretch of a shard, whether ``3 * SEED_BYTES`` bytes in a row may also stand in another document's.
+    """For each stretch of a shard, whether ``3 * SEED_BYTES`` bytes in a row also stand in another document's.
 
-    Many stretches have nothing but their seed in common, and needn't be sorted.
-    Two tables keep the lowest and the highest document of each hash; different
-    hashes may share a place, which only lets more stretches through.
+    Many stretches have little more than their seed in common, and needn't be
+    sorted.  Hashes are compared in portions, so memory doesn't grow with the shard.
     """
-    owners = np.unique(docs, return_inverse=True)[1].astype(np.int32)
-    places = 1 << min(max(len(text).bit_length() + 2, 16), 26)
-    lowest, highest = np.full(places, len(docs), np.int32), np.full(places, -1, np.int32)
-
-    def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for a in range(0, len(text) - 3 * SEED_BYTES + 1, PIECE_ROWS):
-            hashes = seed_hashes(text[a : a + PIECE_ROWS + 3 * SEED_BYTES - 1], 2 * SEED_BYTES)
+    shared, size = np.zeros(len(starts), bool), 3 * SEED_BYTES
+    portions = -(-len(text) // (4 * PIECE_ROWS))
+    for portion in range(portions):
+        found = []
+        for a in range(0, len(text) - size + 1, PIECE_ROWS):
+            hashes = seed_hashes(text[a : a + PIECE_ROWS + size - 1], 2 * SEED_BYTES)
             hashes = hashes[:-SEED_BYTES] * _ODD[1] + hashes[SEED_BYTES:]
-            hashes ^= hashes >> np.uint64(32)
-            yield (hashes & np.uint64(places - 1)).astype(np.int64), np.searchsorted(starts, np.arange(a, a + len(hashes)), side="right") - 1
-
-    for place, stretch in pieces():
-        np.minimum.at(lowest, place, owners[stretch])
-        np.maximum.at(highest, place, owners[stretch])
-    shared = np.zeros(len(starts), bool)
-    for place, stretch in pieces():
-        shared[stretch[lowest[place] < highest[place]]] = True
+            at = np.flatnonzero(hashes % np.uint64(portions) == portion) if portions > 1 else np.arange(len(hashes))
+            found.append((hashes[at], np.searchsorted(starts, at + a, side="right") - 1))
+        if found:
+            hashes, stretch = (np.concatenate(part) for part in zip(*found))
+            order = np.argsort(hashes)
+            hashes, stretch = hashes[order], stretch[order]
+            heads = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+            differ = np.minimum.reduceat(docs[stretch], heads) < np.maximum.reduceat(docs[stretch], heads)
+            shared[stretch[np.repeat(differ, np.diff(heads, append=len(hashes)))]] = True
     return shared
 
 
