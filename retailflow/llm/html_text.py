@@ -1,10 +1,13 @@
 """Main text of web pages, without what their templates repeat.
 
 Pages of a host come from a few templates, told apart by the outline of their
-outer elements.  Elements that have the same text in the same place on nearly
-all pages of a template belong to it; those that differ are slots.  A page's main
-text is all its slots outside menus, forms and the like.  Where a template has
-too few different pages to tell, only menus, forms and the like are left out.
+outer elements.  One page of the most common form is the template's wrapper.  All
+others are aligned with it by simple tree matching, which finds the most elements
+that two trees have in common, in order and below elements that match as well.
+Elements that have the same text on nearly all pages belong to the template; those
+that differ are slots.  A page's main text is all its slots outside menus, forms
+and the like.  Where a template has too few different pages to tell, only menus,
+forms and the like are left out.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from hashlib import blake2b
 
 import pandas as pd
@@ -30,6 +33,10 @@ SHARED_BY = 0.9
 #: Levels of elements that tell templates apart, and the elements that count.
 OUTLINE_DEPTH = 4
 CONTAINERS = {"html", "body", "div", "section", "main", "article"}
+#: Elements nested deeper, or lists with more pairs of elements to compare, are told apart by their place alone.
+MATCHED_DEPTH = 100
+MATCHED_PAIRS = 1_000_000
+LONGS = T.ArrayType(T.LongType())
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.DOTALL)
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -153,33 +160,34 @@ def _close(stack: list[Node], tags: set[str], stops: set[str]) -> None:
             return
 
 
-def blocks(node: Node, fixed: Collection[int] = ()) -> list[str]:
-    """The texts of an element's blocks in order, white space evened out, without what is never content.
+def blocks(root: Node) -> tuple[list[int], list[str]]:
+    """The texts of a page's blocks in order, white space evened out, each with the number of the element that holds it.
 
-    Elements whose ``id()`` is in ``fixed`` lose their own text, but not that of elements inside them.
+    Elements are numbered from the root in page order, without those that are never content.
     """
-    found, open_text = [], []
+    holders, found, open_text, seen = [], [], [], 1
 
-    def end_block():
+    def end_block(number: int) -> None:
         if text := " ".join("".join(open_text).split()):
+            holders.append(number)
             found.append(text)
         open_text.clear()
 
-    work = [(iter(node.items), id(node) in fixed)]
+    work = [(iter(root.items), 0)]
     while work:
-        items, constant = work[-1]
+        items, number = work[-1]
         for item in items:
             if isinstance(item, str):
-                if not constant:
-                    open_text.append(item)
+                open_text.append(item)
             elif not item.skipped:
-                end_block()
-                work.append((iter(item.items), id(item) in fixed))
+                end_block(number)
+                work.append((iter(item.items), seen))
+                seen += 1
                 break
         else:
+            end_block(number)
             work.pop()
-            end_block()
-    return found
+    return holders, found
 
 
 def outline(node: Node, depth: int = 0) -> str:
@@ -193,59 +201,158 @@ def outline(node: Node, depth: int = 0) -> str:
     return f"{node.sign}({' '.join(inner)})"
 
 
-def marked_nodes(root: Node) -> Iterator[tuple[int, Node]]:
-    """Elements with text of their own that may be content, each with a hash of its place and that text."""
-    work = [(root, 0)]
+def elements(root: Node) -> list[int]:
+    """Three numbers for each element as numbered by :func:`blocks`: depth, hash of its signature, hash of its own text or 0."""
+    found, work = [], [(root, 0)]
+    while work:
+        node, depth = work.pop()
+        text = " ".join("".join(i for i in node.items if isinstance(i, str)).split())
+        found += (depth, zlib.crc32(node.sign.encode("utf-8", "replace")), _hash(text) if text else 0)
+        work += [(i, depth + 1) for i in reversed(node.items) if isinstance(i, Node) and not i.skipped]
+    return found
+
+
+class Tree:
+    """A page's :func:`elements` as a tree; ``places`` are hashes of the signatures from the root to each element."""
+
+    def __init__(self, numbers: list[int]):
+        self.signs, self.texts = numbers[1::3], numbers[2::3]
+        self.parents, self.places, path = [], [], []
+        for depth, sign in zip(numbers[::3], self.signs):
+            del path[depth:]
+            self.parents.append(path[-1] if path else -1)
+            self.places.append(hash((self.places[path[-1]] if path else 0, sign)))
+            path.append(len(self.parents) - 1)
+
+    def branches(self, texts: set[int]) -> dict[int, list[int]]:
+        """The elements inside each element, without those that hold none of ``texts``."""
+        inner: dict[int, list[int]] = {}
+        for number in range(len(self.signs) - 1, 0, -1):
+            if number in inner or self.texts[number] in texts:
+                inner.setdefault(self.parents[number], []).append(number)
+        return {number: found[::-1] for number, found in inner.items()}
+
+
+def match_trees(page: Tree, wrapper: Tree) -> dict[int, int]:
+    """Simple tree matching: elements of ``page`` with their counterparts in ``wrapper``.
+
+    Elements match in order, if their signatures are equal and their parents
+    match.  Of all such matchings one with the most elements is taken, where
+    equal texts count double.  Branches without a text that both pages have
+    hold only slots and are left out.
+    """
+    both = set(page.texts).intersection(wrapper.texts) - {0}
+    ours, theirs = page.branches(both), wrapper.branches(both)
+    pairs_below: dict[tuple[int, int], list[tuple[int, int]]] = {}
+
+    def size(a: int, b: int, depth: int) -> int:
+        own = 2 if page.texts[a] == wrapper.texts[b] != 0 else 1
+        xs, ys = ours.get(a, ()), theirs.get(b, ())
+        if not xs or not ys or depth == MATCHED_DEPTH or len(xs) * len(ys) > MATCHED_PAIRS:
+            return own
+        rows = [[0] * (len(ys) + 1)]
+        for x in xs:
+            last, row = rows[-1], [0]
+            for j, y in enumerate(ys):
+                found = last[j] + size(x, y, depth + 1) if page.signs[x] == wrapper.signs[y] else 0
+                row.append(max(row[j], last[j + 1], found))
+            rows.append(row)
+        i, j, pairs = len(xs), len(ys), []
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((xs[i], ys[j]))
+        pairs_below[a, b] = pairs
+        return own + rows[-1][-1]
+
+    size(0, 0, 0)
+    matched, work = {}, [(0, 0)]
     while work:
-        node, place = work.pop()
-        if text := " ".join("".join(i for i in node.items if isinstance(i, str)).split()):
-            yield _hash(f"{place} {text}"), node
-        work += [(i, zlib.crc32(i.sign.encode("utf-8", "replace"), place)) for i in node.items if isinstance(i, Node) and not i.skipped]
+        a, b = work.pop()
+        matched[a] = b
+        work += pairs_below.get((a, b), ())
+    return matched
+
+
+def marks(page: list[int], wrapper: list[int]) -> list[int]:
+    """For each element a hash of its text and its counterpart in the wrapper; 0 without text.
+
+    A text that the wrapper doesn't have there is marked with the element's
+    place, as one page may lack what all others of its template have.
+    """
+    ours, theirs = Tree(page), Tree(wrapper)
+    matched = match_trees(ours, theirs)
+    found = []
+    for number, text in enumerate(ours.texts):
+        other = matched.get(number, -1)
+        place = other if other >= 0 and theirs.texts[other] == text else ours.places[number]
+        found.append(hash((place, text)) if text else 0)
+    return found
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def main_text(page: str | None, constant: Collection[int] = ()) -> str:
-    """A page's main text, its blocks joined by empty lines; empty if it has none.
+def main_text(page: str | None) -> str:
+    """The main text of a page whose template isn't known, its blocks joined by empty lines; empty if it has none."""
+    return "\n\n".join(blocks(parse_page(page))[1])
 
-    ``constant`` has the hashes of its template's own elements.  A page that has no other text keeps theirs.
-    """
-    tree = parse_page(page)
-    fixed = {id(node) for mark, node in marked_nodes(tree) if mark in constant} if constant else ()
-    return "\n\n".join(blocks(tree, fixed) or blocks(tree))
+
+def without_template(tree: list[int], holders: list[int], texts: list[str], wrapper: list[int], constant: Collection[int]) -> str:
+    """A page's blocks without those of its template.  A page that has no others keeps them."""
+    fixed = {number for number, mark in enumerate(marks(tree, wrapper)) if mark in constant} if constant else ()
+    return "\n\n".join([text for holder, text in zip(holders, texts) if holder not in fixed] or texts)
+
+
+@F.pandas_udf(T.StructType().add("template", T.LongType()).add("form", T.LongType()).add("tree", LONGS))
+def _aligned_parts(pages: pd.Series) -> pd.DataFrame:
+    roots = [parse_page(p) for p in pages]
+    trees = [elements(r) for r in roots]
+    forms = [hash((*t[::3], *t[1::3])) for t in trees]
+    return pd.DataFrame({"template": [_hash(outline(r)) for r in roots], "form": forms, "tree": trees})
 
 
-@F.pandas_udf(T.StructType([T.StructField("template", T.LongType()), T.StructField("marks", T.ArrayType(T.LongType()))]))
-def _marked(pages: pd.Series) -> pd.DataFrame:
-    trees = [parse_page(p) for p in pages]
-    return pd.DataFrame({"template": [_hash(outline(t)) for t in trees], "marks": [sorted({m for m, _ in marked_nodes(t)}) for t in trees]})
+@F.pandas_udf(T.StructType().add("template", T.LongType()).add("tree", LONGS).add("holders", LONGS).add("texts", T.ArrayType(T.StringType())))
+def _page_parts(pages: pd.Series) -> pd.DataFrame:
+    roots = [parse_page(p) for p in pages]
+    found = [(_hash(outline(r)), elements(r), *blocks(r)) for r in roots]
+    return pd.DataFrame(found, columns=["template", "tree", "holders", "texts"])
 
 
-@F.pandas_udf(T.LongType())
-def _template(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda p: _hash(outline(parse_page(p))))
+@F.pandas_udf(LONGS)
+def _marks(trees: pd.Series, wrappers: pd.Series) -> pd.Series:
+    return pd.Series([sorted({*marks(t.tolist(), w.tolist())} - {0}) for t, w in zip(trees, wrappers)], dtype=object)
 
 
 @F.pandas_udf(T.StringType())
-def _extracted(pages: pd.Series, constants: pd.Series) -> pd.Series:
-    return pd.Series([main_text(p, set() if c is None else set(c.tolist())) for p, c in zip(pages, constants)], dtype=object)
+def _slots(trees: pd.Series, holders: pd.Series, texts: pd.Series, wrappers: pd.Series, constants: pd.Series) -> pd.Series:
+    rows = zip(trees, holders, texts, wrappers, constants)
+    return pd.Series([without_template(t.tolist(), h.tolist(), x.tolist(), w.tolist(), set(c.tolist())) for t, h, x, w, c in rows], dtype=object)
 
 
-def template_elements(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host, template, constant``: hashes of the elements that nearly all pages of a template share.
+def learn_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``host, template, wrapper, constant``: a page that stands for each template, and marks of what nearly all its pages share.
 
     Pages with the same texts count once, so copies of one page don't make its article a template.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     group = ["host", "template"]
-    marked = pages.filter(F.col(html_col).isNotNull()).select(host_of(url_col).alias("host"), _marked(html_col).alias("m")).select("host", "m.*")
-    different = marked.withColumn("texts", F.xxhash64("marks")).dropDuplicates([*group, "texts"]).checkpoint()
-    totals = different.groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_PAGES)
-    shared = different.select(*group, F.explode("marks").alias("mark")).groupBy(*group, "mark").agg(F.count(F.lit(1)).alias("n"))
-    nearly_all = shared.join(totals.withColumnRenamed("n", "pages"), group).filter(F.col("n") >= F.col("pages") * SHARED_BY)
-    return nearly_all.groupBy(group).agg(F.collect_list("mark").alias("constant"))
+    parts = pages.filter(F.col(html_col).isNotNull()).select(host_of(url_col).alias("host"), _aligned_parts(html_col).alias("p")).select("host", "p.*")
+    different = parts.withColumn("texts", F.xxhash64("tree")).dropDuplicates([*group, "texts"]).checkpoint()
+    forms = different.groupBy(*group, "form").agg(F.count(F.lit(1)).alias("n"), F.min("tree").alias("tree"))
+    wrappers = forms.groupBy(group).agg(
+        F.sum("n").alias("pages"), F.max_by("tree", F.struct("n", -F.size("tree"), "form")).alias("wrapper")
+    ).filter(F.col("pages") >= LEAST_PAGES)
+    wrappers = broadcast_if_small(wrappers, F.size("wrapper") * 8 + 100)
+    marked = different.join(wrappers, group).select(*group, "pages", F.explode(_marks("tree", "wrapper")).alias("mark"))
+    shared = marked.groupBy(*group, "mark").agg(F.count(F.lit(1)).alias("n"), F.first("pages").alias("pages"))
+    constants = shared.filter(F.col("n") >= F.col("pages") * SHARED_BY).groupBy(group).agg(F.collect_list("mark").alias("constant"))
+    return constants.join(wrappers, group).select(*group, "wrapper", "constant")
 
 
 def host_of(url_col: str):
@@ -259,12 +366,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Pages without an address or host count as one host.  A null page, or one
     without content, has an empty text.
     """
-    constants = broadcast_if_small(template_elements(pages, url_col, html_col), F.size("constant") * 8 + 100)
-    rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"),
-        host_of(url_col).alias("host"), _template(html_col).alias("template"),
-    )
-    text = rows.join(constants, ["host", "template"], "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), _extracted("page", "constant").alias("text")
-    )
-    return text.withColumn("n_chars", F.length("text").cast("long"))
+    wrappers = broadcast_if_small(learn_wrappers(pages, url_col, html_col), (F.size("wrapper") + F.size("constant")) * 8 + 100)
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host_of(url_col).alias("host"), _page_parts(html_col).alias("p"))
+    joined = rows.select("id", "url", "host", "p.*").join(wrappers, ["host", "template"], "left")
+    none = F.array().cast("array<bigint>")
+    slots = _slots("tree", "holders", "texts", F.coalesce("wrapper", none), F.coalesce("constant", none))
+    return joined.select(F.col("id").alias(id_col), F.col("url").alias(url_col), slots.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -93,7 +93,7 @@ def test_page_text_without_what_surrounds_it(spark):
 @pytest.mark.parametrize("tag, name", [("body", "single no-sidebar"), ("main", "with-sidebar"), ("article", "post has-comments"), ("div", "layout with-sidebar")])
 def test_layout_classes_do_not_drop_the_article(tag, name):
     page = f"<{tag} class='{name}'><h1>Title</h1><p>{'Long text. ' * 9}</p><div class=sidebar>Other</div></{tag}>"
-    assert html_text.blocks(html_text.parse_page(page)) == ["Title", ("Long text. " * 9).strip()]
+    assert html_text.blocks(html_text.parse_page(page))[1] == ["Title", ("Long text. " * 9).strip()]
 
 
 def test_every_template_of_a_host_keeps_its_own_slots(spark):
@@ -106,7 +106,7 @@ def test_every_template_of_a_host_keeps_its_own_slots(spark):
 
 def test_title_and_introduction_stay_beside_a_long_body():
     page = f"<div><h1>Title</h1><p>Intro</p><div><p>{'Long body. ' * 99}</p></div></div>"
-    assert html_text.main_text(page, None) == f"Title\n\nIntro\n\n{('Long body. ' * 99).strip()}"
+    assert html_text.main_text(page) == f"Title\n\nIntro\n\n{('Long body. ' * 99).strip()}"
 
 
 def test_token_files_hold_the_tokenizer_s_ids_in_order(spark, tmp_path):
