@@ -4,7 +4,9 @@ The model is a gated recurrent unit over word classes.  Its softmax is factored:
 the network gives the probability of the next word's class, the word counts
 that of the word within its class.  Common words are put into classes by the
 words around them in all training texts, so classes follow language and topic; other common words,
-rare words and the end of a text are one class each.
+rare words and the end of a text are one class each.  Words seen once count as
+rare.  While learning, those seen twice do too: without the text at hand they would
+have been seen once, as words of a new text are.
 
 Counts and the network cover every word of every training document.  The network
 learns by truncated backpropagation: gradients are cut after some words, while
@@ -111,7 +113,7 @@ class Network:
             inside = places < lengths[:alive, None]
             part = np.where(inside, flat[np.minimum(first[:alive, None] + places, len(flat) - 1)], -1)
             state, gradients = self._gradients(state[:alive], before[:alive], part)
-            self._descend(gradients, rate)
+            self._descend(gradients, rate * math.sqrt(alive / BATCH))  # few lanes give noisy gradients
             before = part[:, -1]
 
     def _gradients(self, state: np.ndarray, before: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -123,13 +125,14 @@ class Network:
             after, *gates = self.step(state, before)
             trace.append((state, before, inner, after, *gates))
             state, before = after, target
-        olds, befores, _, afters, *_ = (np.concatenate(x) for x in zip(*trace))
+        olds, befores, afters = (np.concatenate([step[i] for step in trace]) for i in (0, 1, 3))
         targets = part.T.ravel()
-        error = afters @ w["output"] + w["bias"]
-        error = np.exp(error - error.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(targets)), targets] -= 1
-        error *= (targets >= 0)[:, None] / np.float32(max(1, int((targets >= 0).sum())))
+        error = afters @ w["output"]
+        error += w["bias"]
+        np.exp(error, out=error)
+        share = (targets >= 0) / np.float32(max(1, int((targets >= 0).sum())))
+        error *= (share / error.sum(1))[:, None]
+        error[np.arange(len(targets)), targets] -= share
         given = (error @ w["output"].T).reshape(len(trace), *state.shape)
         back, changes, resets = np.zeros_like(state), [], []
         for direct, (old, _, inner, _, keep, reset, new) in zip(given[::-1], reversed(trace)):
@@ -246,26 +249,34 @@ def common_words(counts: DataFrame) -> pd.DataFrame:
 def fit(texts: DataFrame, counts: DataFrame) -> tuple[Vocabulary, Network]:
     """Learn from the rows of ``text``, given their word counts."""
     common = common_words(counts)
-    total = counts.agg(F.sum(F.col("n") + 1).alias("mass"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
+    total = counts.agg(
+        F.sum("n").alias("tokens"), F.sum(F.col("n") + 1).alias("mass"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")
+    ).first()
     number = {word.encode(): i for i, word in enumerate(common["word"])}
     numbered = numbered_words(texts, number).checkpoint()
     classes = np.full(len(number) + 1, CLASSES, np.int64)  # one class for common words without their own
     size = min(CLASSED_WORDS, len(number))
     classed = word_classes(neighbour_counts(numbered, size)) if size else classes[:0]
     classes[: len(classed)] = classed
-    mass = np.bincount(classes[:-1], weights=common["n"].to_numpy(np.float64) + 1, minlength=CLASSES + 1)
+    uses = common["n"].to_numpy(np.float64)
+    learned = classes.copy()
+    classes[np.flatnonzero(uses == 1)] = learned[np.flatnonzero(uses <= 2)] = CLASSES + 1
+    mass = np.bincount(classes[:-1], weights=uses + 1, minlength=CLASSES + 2)
     ends = float(total["ends"] or 0)
-    mass = np.concatenate((mass, [float(total["mass"] or 0) - mass.sum() - (ends + 1 if ends else 0) + 1, ends + 1]))
-    vocabulary = Vocabulary(number, np.log10(np.append(common["n"].to_numpy(np.float64), 0) + 1), classes, mass)
-    network = Network.start(np.maximum(mass, 1))
+    mass[-1] += float(total["mass"] or 0) - mass.sum() - (ends + 1 if ends else 0) + 1
+    mass = np.append(mass, ends + 1)
+    vocabulary = Vocabulary(number, np.log10(np.append(uses, 0) + 1), classes, mass)
+    frequencies = np.append(np.bincount(learned[:-1], weights=uses, minlength=CLASSES + 2), ends)
+    frequencies[-2] += float(total["tokens"] or 0) - frequencies.sum()
+    network = Network.start(np.maximum(frequencies, 1))
     for turn in range(ROUNDS):
-        network = _trained(numbered, vocabulary, network, 0.02 / (1 + 3 * turn))
+        network = _trained(numbered, learned, network, 0.02 / (1 + 3 * turn))
     return vocabulary, network
 
 
-def _trained(numbered: DataFrame, vocabulary: Vocabulary, network: Network, rate: float) -> Network:
-    """The average of copies of the network that tasks trained on their own texts."""
-    classes, rare = vocabulary.classes, vocabulary.rare
+def _trained(numbered: DataFrame, classes: np.ndarray, network: Network, rate: float) -> Network:
+    """The average of copies of the network that tasks trained on their own texts, given the words' classes."""
+    rare = CLASSES + 1
 
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         copy, words = Network({k: v.copy() for k, v in network.weights.items()}), 0

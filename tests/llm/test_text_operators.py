@@ -138,6 +138,13 @@ def test_language_model_counts_and_learns(spark):
     assert sum(r.score for r in rows.values() if r.held_out) > sum(r.base_score for r in rows.values() if r.held_out)
 
 
+def test_unseen_documents_score_higher_than_under_word_counts(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    scored = language_model.score_documents(docs, docs["doc_id"] % 7 == 2).filter("held_out").toPandas()
+    assert scored["score"].sum() > 0.97 * scored["base_score"].sum()
+    assert (scored["score"] > scored["base_score"]).mean() > 0.9
+
+
 def test_network_learns_from_every_word_and_carries_its_state():
     network = language_model.Network.start(np.ones(6), hidden=5)
     texts = [np.array([0, 1, 2, 3] * 5 + [5]), np.array([4, 5]), np.array([1, 0, 5])]
