@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.scalar import weekday_name
-from retailflow.streaming.common import BatchVersions, first_sightings, fold_new_keys, read_drops, read_or_empty, run_available
+from retailflow.streaming.common import BatchVersions, read_drops, read_or_empty, run_available, write_new_keys
 
 LINES_SCHEMA = (
     "order_id bigint, product_id bigint, add_to_cart_order int, reordered int, _ingest_ts timestamp, _source_file string"
@@ -20,6 +20,8 @@ ORDERS_SCHEMA = (
     "days_since_prior_order double, _ingest_ts timestamp, _source_file string"
 )
 
+PAIR = ["product_id", "order_id"]
+
 
 class BasketStreams:
     """The grocery streaming jobs over line and order drop folders."""
@@ -34,62 +36,66 @@ class BasketStreams:
     def process_product_counts(self, line_drops: str) -> None:
         """Update per-product line, order and reorder counts from new line drops.
 
-        Lines and reorders are a running aggregate; distinct orders count the
-        first sighting of each (product, order) pair, kept by streaming
-        deduplication state.  Both results are small (one row per product) and
-        are rewritten whole after each batch.
+        Lines and reorders are summed; an order counts for a product when their
+        pair comes first, in this batch or an earlier one.  The counts are small
+        (one row per product) and are rewritten whole after each batch.
         """
-        lines = read_drops(self.spark, line_drops, LINES_SCHEMA)
-        totals = lines.groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("reordered"), F.lit(0)).cast("long").alias("reordered")
-        )
-        orders = lines.filter("order_id IS NOT NULL").dropDuplicates(["product_id", "order_id"]).groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("orders")
-        )
-        for name, agg in (("product_lines", totals), ("product_orders", orders)):
-            path = f"{self.out}/{name}"
+        state = BatchVersions(self.spark, f"{self.ckpt}/product_counts_state")
+        path = self.product_counts_path()
 
-            def publish(batch: DataFrame, batch_id: int, path: str = path) -> None:
-                batch.write.mode("overwrite").parquet(path)
+        def fold(batch: DataFrame, batch_id: int) -> None:
+            lines = batch.groupBy("product_id").agg(
+                F.count(F.lit(1)).alias("lines"), F.lit(0).cast("long").alias("orders"), F.sum("reordered").alias("reordered")
+            )
+            pairs = write_new_keys(
+                batch.filter("order_id IS NOT NULL"), batch_id, state, PAIR, [], PAIR, f"{self.ckpt}/product_counts_pairs"
+            )
+            orders = pairs.groupBy("product_id").agg(
+                F.lit(0).cast("long").alias("lines"), F.count(F.lit(1)).alias("orders"), F.lit(0).cast("long").alias("reordered")
+            )
+            parts = lines.unionByName(orders)
+            prev = state.latest_before(batch_id)
+            if prev is not None:
+                parts = state.read(prev, "counts").unionByName(parts)
+            sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "orders", "reordered")]
+            state.write(batch_id, "counts", parts.groupBy("product_id").agg(*sums))
+            state.read(batch_id, "counts").write.mode("overwrite").parquet(path)
+            state.complete(batch_id)
+
+        lines = read_drops(self.spark, line_drops, LINES_SCHEMA)
+        run_available(lines.writeStream.foreachBatch(fold), f"{self.ckpt}/product_counts")
 
-            run_available(self.spark, agg.writeStream.outputMode("complete").foreachBatch(publish), f"{self.ckpt}/{name}")
+    def product_counts_path(self) -> str:
+        return f"{self.out}/product_counts"
 
     def product_counts(self) -> DataFrame:
-        lines = self.spark.read.parquet(f"{self.out}/product_lines")
-        orders = self.spark.read.parquet(f"{self.out}/product_orders")
-        j = lines.join(orders, lines["product_id"].eqNullSafe(orders["product_id"]), "left")
-        return j.select(lines["product_id"], lines["lines"], F.coalesce(orders["orders"], F.lit(0)).alias("orders"), lines["reordered"])
+        return self.spark.read.parquet(self.product_counts_path())
 
     # first delivery per order, counted per weekday and hour ---------------------------
 
     def process_order_cells(self, order_drops: str) -> None:
         """Count each order once, in the weekday/hour cell of its first delivery.
 
-        The first delivery per order (earliest load, then smallest file, then
-        least weekday and hour, NULLs first) is a streaming aggregate; new
-        orders of each batch are added to small versioned cell counts.
+        The first delivery per order is the earliest load, then the smallest
+        file, then the least weekday and hour, NULLs first; new orders of each
+        batch are added to small versioned cell counts.
         """
-        orders = read_drops(self.spark, order_drops, ORDERS_SCHEMA)
-        firsts = first_sightings(
-            orders,
-            ["order_id"],
-            ["_ingest_ts", "_source_file", "order_dow", "order_hour_of_day"],
-            ["order_dow", "order_hour_of_day"],
-        )
         state = BatchVersions(self.spark, f"{self.ckpt}/order_cells_state")
         path = f"{self.out}/orders_by_dow_hour"
-        spark = self.spark
+        cell = ["order_dow", "order_hour_of_day"]
 
         def fold(batch: DataFrame, batch_id: int) -> None:
-            new, prev, meta = fold_new_keys(spark, state, batch, batch_id)
-            part = new.groupBy("order_dow", "order_hour_of_day").agg(F.count(F.lit(1)).alias("orders"))
+            new = write_new_keys(
+                batch, batch_id, state, ["order_id"], ["_ingest_ts", "_source_file", *cell], ["order_id", *cell], f"{self.ckpt}/order_cells_firsts"
+            )
+            part = new.groupBy(*cell).agg(F.count(F.lit(1)).alias("orders"))
+            prev = state.latest_before(batch_id)
             cells = part if prev is None else state.read(prev, "cells").unionByName(part)
-            cells = cells.groupBy("order_dow", "order_hour_of_day").agg(F.sum("orders").cast("long").alias("orders"))
-            state.write(batch_id, "cells", cells)
+            state.write(batch_id, "cells", cells.groupBy(*cell).agg(F.sum("orders").cast("long").alias("orders")))
             state.read(batch_id, "cells").write.mode("overwrite").parquet(path)
-            state.write(batch_id, "meta", meta)
+            state.complete(batch_id)
 
-        run_available(self.spark, firsts.writeStream.outputMode("update").foreachBatch(fold), f"{self.ckpt}/order_cells")
+        run_available(read_drops(self.spark, order_drops, ORDERS_SCHEMA).writeStream.foreachBatch(fold), f"{self.ckpt}/order_cells")
 
     def order_cells(self) -> DataFrame:
         cells = read_or_empty(self.spark, f"{self.out}/orders_by_dow_hour", "order_dow int, order_hour_of_day int, orders bigint")

@@ -3,7 +3,9 @@
 Streams read Parquet drops from a folder with a declared schema.  Every job is
 run with ``trigger(availableNow=True)``: it processes whatever has landed and
 stops, resuming from its checkpoint the next time.  Restarting between
-batches is therefore the normal way these jobs run.
+batches is therefore the normal way these jobs run.  A batch may hold many
+loads when a job has fallen behind; rows are told apart by their load time, so
+results don't depend on how loads were dealt to batches.
 """
 
 from __future__ import annotations
@@ -13,29 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from retailflow.operators.cleaning import min_struct_per_key
+
 
 def read_drops(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream over the Parquet drops landing anywhere under ``folder``."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Process everything available now, then stop (progress kept in ``checkpoint``).
-
-    A stateful query fixes its number of state partitions when its checkpoint
-    is created, from ``spark.sql.shuffle.partitions`` at that moment.  It is set
-    to ``state_partitions`` (default: the cluster's default parallelism) while
-    the query runs and restored afterwards; later restarts keep the
-    checkpoint's own count.
-    """
-    n = state_partitions or max(spark.sparkContext.defaultParallelism, 1)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, then stop (progress kept in ``checkpoint``)."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -74,29 +65,36 @@ class BatchVersions:
     def read(self, version: int, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}/b={version}")
 
+    def read_until(self, version: int | None, name: str) -> DataFrame | None:
+        """All versions up to ``version`` together, for tables to which every batch adds rows."""
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/{name}").filter(F.col("b") <= version).drop("b")
 
-def first_sightings(stream: DataFrame, keys: list[str], order_cols: list[str], payload: list[str]) -> DataFrame:
-    """Per key, the smallest ``(order_cols…)`` copy seen so far, as a streaming aggregate.
-
-    Run in update mode, each batch emits the keys that received rows, with the
-    times of the first and the last batch that had any: ``current_timestamp``
-    is one fixed value per batch, also when the batch is repeated.  A key is
-    new exactly when both are the same, whatever the rows' load times.  The
-    aggregate runs in the JVM with partial aggregation before the shuffle.
-    """
-    fields = list(order_cols) + [c for c in payload if c not in order_cols]
-    agg = stream.withColumn("__batch", F.current_timestamp()).groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(c) for c in fields])).alias("__first"),
-        F.min("__batch").alias("__first_batch"),
-        F.max("__batch").alias("__last_batch"),
-    )
-    return agg.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in payload if c not in keys], "__first_batch", "__last_batch")
+    def complete(self, batch_id: int) -> None:
+        """Make version ``batch_id`` count."""
+        self.write(batch_id, "meta", self.spark.createDataFrame([(batch_id,)], "batch bigint"))
 
 
-def fold_new_keys(spark: SparkSession, state: BatchVersions, batch: DataFrame, batch_id: int):
-    """The new keys of an update-mode batch of :func:`first_sightings`, the previous version, and this one's ``meta``.
+def write_new_keys(
+    batch: DataFrame, batch_id: int, state: BatchVersions, keys: list[str], order_cols: list[str], payload: list[str], path: str
+) -> DataFrame:
+    """Write the keys of ``batch`` that no earlier batch held to ``path/b=<batch_id>``; returns what was written.
 
-    The caller writes ``meta`` last, which makes version ``batch_id`` count.
+    Each key comes with its smallest ``(order_cols…)`` copy.  The keys of all
+    earlier batches are tables in ``state``, compared with the new ones in one
+    sorted join, which needs no memory for keys that the batch doesn't hold.
+    A repeated batch leaves its own earlier attempt out of account.
     """
-    new = batch.filter(F.col("__first_batch") == F.col("__last_batch")).drop("__first_batch", "__last_batch")
-    return new, state.latest_before(batch_id), spark.createDataFrame([(batch_id,)], "batch bigint")
+    spark = state.spark
+    others = [c for c in payload if c not in keys]
+    new = min_struct_per_key(batch, keys, order_cols, others) if order_cols or others else batch.select(*keys).distinct()
+    seen = state.read_until(state.latest_before(batch_id), "keys")
+    if seen is not None:
+        earlier = seen.select(*[F.col(k).alias(f"__seen_{i}") for i, k in enumerate(keys)])
+        same = [F.col(k).eqNullSafe(F.col(f"__seen_{i}")) for i, k in enumerate(keys)]
+        new = new.join(earlier, same, "left_anti")
+    new.select(*payload).write.mode("overwrite").parquet(f"{path}/b={batch_id}")
+    written = spark.read.schema(new.select(*payload).schema).parquet(f"{path}/b={batch_id}")
+    state.write(batch_id, "keys", written.select(*keys))
+    return written

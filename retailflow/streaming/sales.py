@@ -8,7 +8,7 @@ checkpoint root; rerunning after a stop continues where they left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.rounding import exact_ratio, money, round_decimal
@@ -22,13 +22,13 @@ from retailflow.plans.sales import (
 )
 from retailflow.streaming.common import (
     BatchVersions,
-    first_sightings,
-    fold_new_keys,
     read_drops,
     read_or_empty,
     run_available,
+    write_new_keys,
 )
 
+MART_GROUP = ["year", "month", "product_category"]
 _MART_SUM_NAMES = ["rev", "total_units", "price_sum", "price_n", "disc_sum", "disc_n", "spend"]
 
 
@@ -44,11 +44,10 @@ def _mart_sums() -> list:
     ]
 
 
-def _publish_mart(sums: DataFrame, path: str) -> None:
-    mart = sums.select(
-        "year",
-        "month",
-        "product_category",
+def _measures(sums: DataFrame, *others: str) -> DataFrame:
+    return sums.select(
+        *others,
+        *MART_GROUP,
         round_decimal("rev").alias("total_revenue"),
         F.col("total_units").cast("long").alias("total_units"),
         exact_ratio("price_sum", "price_n").alias("avg_price"),
@@ -56,7 +55,6 @@ def _publish_mart(sums: DataFrame, path: str) -> None:
         round_decimal("spend").alias("total_marketing_spend"),
         exact_ratio("rev", "total_units").alias("revenue_per_unit"),
     )
-    mart.write.mode("overwrite").parquet(path)
 
 
 RAW_SALES_SCHEMA = (
@@ -71,15 +69,19 @@ SILVER_SCHEMA = (
 QUARANTINE_SCHEMA = RAW_SALES_SCHEMA + ", reason string"
 
 
-def kept_sales(raw_stream: DataFrame) -> DataFrame:
-    """Valid sales rows with the first copy of each business key (update-mode aggregate).
-
-    Row-level rules are stateless; the cross-batch dedup keeps, per business
-    key, the smallest ``(_ingest_ts, _source_file)`` in the checkpointed state.
-    """
+def valid_sales(raw_stream: DataFrame) -> DataFrame:
+    """The rows that pass the cleaning rules, repeats included."""
     valid = rejection_reason(typed_sales(raw_stream)).filter(F.col("reason").isNull())
-    rows = add_revenue(valid).select(*SILVER_COLUMNS)
-    return first_sightings(rows, BUSINESS_COLUMNS, ["_ingest_ts", "_source_file"], SILVER_COLUMNS)
+    return add_revenue(valid).select(*SILVER_COLUMNS)
+
+
+def sums_after_each_load(new: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The mart's sums for the groups that each load changed, as they stood after it; ``before`` comes with no load time."""
+    part = new.groupBy("_ingest_ts", *MART_GROUP).agg(*_mart_sums())
+    if before is not None:
+        part = before.withColumn("_ingest_ts", F.lit(None).cast("timestamp")).unionByName(part)
+    so_far = Window.partitionBy(*MART_GROUP).orderBy(F.col("_ingest_ts").asc_nulls_first())
+    return part.select("_ingest_ts", *MART_GROUP, *[F.sum(c).over(so_far).alias(c) for c in _MART_SUM_NAMES])
 
 
 class SalesStreams:
@@ -102,33 +104,36 @@ class SalesStreams:
     def mart_path(self) -> str:
         return f"{self.out}/monthly_by_category"
 
+    def updates_path(self) -> str:
+        return f"{self.out}/monthly_by_category_updates"
+
     def process(self, with_mart: bool = False) -> None:
         """Append newly kept rows to the cleaned table; optionally fold them into the monthly mart.
 
         New rows of batch ``b`` go to ``silver_sales/b=<b>`` (a replayed batch
         rewrites the same folder).  The mart keeps exact per-group sums as
-        small versioned state and republishes the changed totals.
+        small versioned state and republishes the totals; the groups that each
+        load changed, with their new measures, are added to a table of updates.
         """
         state = BatchVersions(self.spark, f"{self.ckpt}/silver_state")
-        silver, mart_path = self.silver_path(), self.mart_path()
-        spark = self.spark
+        silver = self.silver_path()
 
         def fold(batch: DataFrame, batch_id: int) -> None:
-            new, prev, meta = fold_new_keys(spark, state, batch, batch_id)
-            new = new.select(*SILVER_COLUMNS).persist()
-            new.write.mode("overwrite").parquet(f"{silver}/b={batch_id}")
+            new = write_new_keys(
+                batch, batch_id, state, BUSINESS_COLUMNS, ["_ingest_ts", "_source_file"], SILVER_COLUMNS, silver
+            )
             if with_mart:
-                part = new.groupBy("year", "month", "product_category").agg(*_mart_sums())
-                sums = part if prev is None else state.read(prev, "sums").unionByName(part)
-                sums = sums.groupBy("year", "month", "product_category").agg(
-                    *[F.sum(c).alias(c) for c in _MART_SUM_NAMES]
-                )
-                state.write(batch_id, "sums", sums)
-                _publish_mart(state.read(batch_id, "sums"), mart_path)
-            new.unpersist()
-            state.write(batch_id, "meta", meta)
-
-        run_available(self.spark, kept_sales(self._raw()).writeStream.outputMode("update").foreachBatch(fold), f"{self.ckpt}/silver")
+                prev = state.latest_before(batch_id)
+                state.write(batch_id, "loads", sums_after_each_load(new, None if prev is None else state.read(prev, "sums")))
+                loads = state.read(batch_id, "loads")
+                last = F.max_by(F.struct(*_MART_SUM_NAMES), F.coalesce("_ingest_ts", F.timestamp_micros(F.lit(-(1 << 62)))))
+                state.write(batch_id, "sums", loads.groupBy(*MART_GROUP).agg(last.alias("s")).select(*MART_GROUP, "s.*"))
+                updates = _measures(loads.filter(F.col("_ingest_ts").isNotNull()), "_ingest_ts")
+                updates.write.mode("overwrite").parquet(f"{self.updates_path()}/b={batch_id}")
+                _measures(state.read(batch_id, "sums")).write.mode("overwrite").parquet(self.mart_path())
+            state.complete(batch_id)
+
+        run_available(valid_sales(self._raw()).writeStream.foreachBatch(fold), f"{self.ckpt}/silver")
 
     def process_silver(self) -> None:
         self.process(with_mart=False)
@@ -142,19 +147,24 @@ class SalesStreams:
     def monthly(self) -> DataFrame:
         return self.spark.read.parquet(self.mart_path())
 
+    def monthly_updates(self) -> DataFrame:
+        """The mart's changed groups after each load, with the load's time."""
+        return self.spark.read.parquet(self.updates_path()).drop("b")
+
     # watermarked daily revenue ---------------------------------------------------
 
     def process_daily(self, lateness_days: int = 7) -> None:
         """Daily revenue with a lateness allowance; late rows are dropped and counted.
 
-        The watermark of a batch is the greatest valid date of all earlier
-        batches minus ``lateness_days``.  Per-day totals and the running
-        greatest date are small state tables versioned by batch id.
+        The watermark of a load is the greatest valid date of all earlier
+        loads minus ``lateness_days``, also when one batch holds many loads.
+        Per-day totals and the running greatest date are small state tables
+        versioned by batch id.
         """
         state = BatchVersions(self.spark, f"{self.ckpt}/daily_state")
         closed_path = self.closed_days_path()
         valid = rejection_reason(typed_sales(self._raw())).filter(F.col("reason").isNull())
-        rows = add_revenue(valid).select("date", "total_revenue")
+        rows = add_revenue(valid).select("date", "total_revenue", "_ingest_ts")
 
         def fold(batch: DataFrame, batch_id: int) -> None:
             prev = state.latest_before(batch_id)
@@ -164,18 +174,25 @@ class SalesStreams:
             else:
                 daily = state.read(prev, "daily")
                 max_date = state.read(prev, "meta").first()["max_date"]
-            late = F.lit(False) if max_date is None else F.col("date") < F.date_sub(F.lit(max_date), lateness_days)
-            part = batch.withColumn("late", late).groupBy("date").agg(
-                F.count_if(~F.col("late")).alias("kept_rows"),
-                F.sum(F.when(~F.col("late"), money("total_revenue"))).alias("rev"),
-                F.count_if(F.col("late")).alias("late_rows"),
+            per_load = batch.groupBy("_ingest_ts", "date").agg(F.count(F.lit(1)).alias("rows"), F.sum(money("total_revenue")).alias("rev"))
+            state.write(batch_id, "loads", per_load)
+            per_load = state.read(batch_id, "loads")
+            # one row per load, so a single window over all of them stays small
+            earlier = Window.orderBy("_ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
+            greatest = F.greatest(F.max("greatest").over(earlier), F.lit(max_date).cast("date"))
+            loads = per_load.groupBy("_ingest_ts").agg(F.max("date").alias("greatest")).select("_ingest_ts", greatest.alias("before"))
+            late = F.coalesce(F.col("date") < F.date_sub("before", lateness_days), F.lit(False))
+            part = per_load.join(loads, "_ingest_ts").withColumn("late", late).groupBy("date").agg(
+                F.coalesce(F.sum(F.when(~F.col("late"), F.col("rows"))), F.lit(0)).alias("kept_rows"),
+                F.sum(F.when(~F.col("late"), F.col("rev"))).alias("rev"),
+                F.coalesce(F.sum(F.when(F.col("late"), F.col("rows"))), F.lit(0)).alias("late_rows"),
             )
             merged = part if daily is None else daily.unionByName(part)
             merged = merged.groupBy("date").agg(
                 F.sum("kept_rows").alias("kept_rows"), F.sum("rev").alias("rev"), F.sum("late_rows").alias("late_rows")
             )
             state.write(batch_id, "daily", merged)
-            batch_max = batch.agg(F.max("date").alias("m")).first()["m"]
+            batch_max = per_load.agg(F.max("date").alias("m")).first()["m"]
             new_max = max([d for d in (max_date, batch_max) if d is not None], default=None)
             if new_max is not None:
                 # days the watermark has now passed: later rows for them are late, so their
@@ -189,7 +206,7 @@ class SalesStreams:
             meta = self.spark.createDataFrame([(new_max,)], "max_date date")
             state.write(batch_id, "meta", meta)
 
-        run_available(self.spark, rows.writeStream.foreachBatch(fold), f"{self.ckpt}/daily")
+        run_available(rows.writeStream.foreachBatch(fold), f"{self.ckpt}/daily")
 
     def closed_days_path(self) -> str:
         return f"{self.out}/daily_revenue_closed"
@@ -232,7 +249,7 @@ class SalesStreams:
             )
             batch.unpersist()
 
-        run_available(self.spark, judged.writeStream.foreachBatch(route), f"{self.ckpt}/quarantine")
+        run_available(judged.writeStream.foreachBatch(route), f"{self.ckpt}/quarantine")
 
     def quarantine(self) -> DataFrame:
         return read_or_empty(self.spark, self.quarantine_path(), QUARANTINE_SCHEMA + ", b bigint").drop("b")
