@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from retailflow.streaming.baskets import LINES_SCHEMA, ORDERS_SCHEMA
+from retailflow.streaming.baskets import LINES_SCHEMA, ORDERS_SCHEMA, BasketStreams
 from retailflow.streaming.sales import RAW_SALES_SCHEMA, SalesStreams
 
 
@@ -30,3 +30,12 @@ def test_lateness_is_judged_by_load(spark, tmp_path):
     found = {str(r["date"]): (r["kept_rows"], r["revenue"], r["late_rows"]) for r in streams.daily().collect()}
     kept, late = (1, 2.0, 0), (0, None, 1)
     assert found == {"2024-04-30": kept, "2024-04-01": late, "2024-05-20": kept, "2024-05-01": late, "2024-05-12": late, "2024-05-13": kept}
+
+
+def test_mart_is_kept_for_every_load(spark, tmp_path):
+    first = [sale("2024-04-30", 1.0, 1), sale("2024-04-30", 1.0, 2), sale("2024-04-02", 3.0, 2), sale("2024-05-02", 5.0, 3)]
+    for streams in sales_streams(spark, tmp_path, first, [sale("2024-04-03", 7.0, 4), sale("2024-05-02", 5.0, 4)]):
+        streams.process_monthly()
+    updates = {(r["_ingest_ts"].day, r["month"]): r["total_revenue"] for r in streams.monthly_updates().collect()}
+    assert updates == {(1, 4): 2.0, (2, 4): 8.0, (3, 5): 10.0, (4, 4): 22.0}
+    assert {r["month"]: r["total_revenue"] for r in streams.monthly().collect()} == {4: 22.0, 5: 10.0}
