@@ -39,3 +39,17 @@ def test_mart_is_kept_for_every_load(spark, tmp_path):
     updates = {(r["_ingest_ts"].day, r["month"]): r["total_revenue"] for r in streams.monthly_updates().collect()}
     assert updates == {(1, 4): 2.0, (2, 4): 8.0, (3, 5): 10.0, (4, 4): 22.0}
     assert {r["month"]: r["total_revenue"] for r in streams.monthly().collect()} == {4: 22.0, 5: 10.0}
+
+
+def baskets(spark, tmp_path, schema, *drops):
+    streams = BasketStreams(spark, str(tmp_path / "out"), str(tmp_path / "state"))
+    for i, rows in enumerate(drops):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "drops" / str(i)))
+        yield streams
+
+
+def test_orders_of_a_product_count_once_over_batches(spark, tmp_path):
+    first = [(1, 7, 1, 1, load(1), "a"), (1, 7, 2, None, load(2), "b"), (None, 7, 1, 1, load(2), "b")]
+    for streams in baskets(spark, tmp_path, LINES_SCHEMA, first, [(1, 7, 1, 0, load(3), "c"), (2, 7, 1, 1, load(3), "c")]):
+        streams.process_product_counts(str(tmp_path / "drops"))
+    assert [tuple(r) for r in streams.product_counts().collect()] == [(7, 5, 2, 3)]
