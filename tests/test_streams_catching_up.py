@@ -53,3 +53,11 @@ def test_orders_of_a_product_count_once_over_batches(spark, tmp_path):
     for streams in baskets(spark, tmp_path, LINES_SCHEMA, first, [(1, 7, 1, 0, load(3), "c"), (2, 7, 1, 1, load(3), "c")]):
         streams.process_product_counts(str(tmp_path / "drops"))
     assert [tuple(r) for r in streams.product_counts().collect()] == [(7, 5, 2, 3)]
+
+
+def test_orders_count_in_the_cell_of_their_first_load(spark, tmp_path):
+    first = [(1, 5, "prior", 1, 3, 9, None, load(1), "a"), (1, 5, "prior", 1, 4, 9, None, load(2), "b")]
+    second = [(1, 5, "prior", 1, 0, 1, None, load(3), "c"), (2, 5, "prior", 2, None, 1, None, load(3), "c")]
+    for streams in baskets(spark, tmp_path, ORDERS_SCHEMA, first, second):
+        streams.process_order_cells(str(tmp_path / "drops"))
+    assert {(r["order_dow"], r["order_hour_of_day"], r["orders"]) for r in streams.order_cells().collect()} == {(3, 9, 1), (None, 1, 1)}
