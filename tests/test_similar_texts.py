@@ -48,3 +48,9 @@ def test_sample_catalog(spark):
     names = {" ".join(r[0].lower().split()) for r in spark.read.parquet(f"{root}/grocery_products.parquet").select("product_name").collect()}
     found = {(r["name_a"], r["name_b"]): r["similarity"] for r in similar_product_names_job(spark, root).collect()}
     assert found == all_pairs(names, 0.8)
+
+
+def test_many_names_of_common_pieces(spark):
+    texts = [f"{kind} {thing} {size}" for kind in ("organic", "organics", "frozen", "zesty") for thing in ("pasta", "pastas", "kimchi") for size in ("1 l", "10 l", "500 g")]
+    found = {(r["a"], r["b"]): r["similarity"] for r in similar_pairs(spark.createDataFrame([(t,) for t in texts], "name string"), "name").collect()}
+    assert found == all_pairs(texts, 0.8)
