@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.operators.relational import broadcast_up_to
 from retailflow.plans.baskets import enrich_order_lines, orders_by_dow_hour, top_products
 from retailflow.plans.sales import stamp
 from retailflow.sources.lake import Lakehouse
@@ -31,6 +32,9 @@ MARTS = {"top_products": top_products, "orders_by_dow_hour": orders_by_dow_hour}
 #: Tables with a row per order or line.  Orders come last: they tell which lines to erase if a run has to be repeated.
 BY_ORDER = [("bronze", "order_lines_prior"), ("bronze", "order_lines_train"), ("silver", "order_lines"), ("bronze", "orders")]
 
+#: Up to so many ids of erased orders are sent to every task, which saves the shuffle of all tables.
+ERASED_ORDERS = 4_000_000
+
 
 def store_grocery_tables(lake: Lakehouse, tables: dict[str, DataFrame]) -> None:
     """Store the raw grocery tables, the cleaned order lines and both marts."""
@@ -57,13 +61,15 @@ def erase_customers(lake: Lakehouse, customers: DataFrame) -> DataFrame:
     spark, tables = lake.spark, [*BY_ORDER, *[("gold", table) for table in MARTS]]
     before = {t: lake.read(*t).count() for t in tables}
     # not checkpointed, as the ids would stay behind in the checkpoint folder
-    erased = lake.read("bronze", "orders").join(customers.select("user_id").distinct(), "user_id", "left_semi").select("order_id").distinct()
+    erased = lake.read("bronze", "orders").join(customers.select("user_id").distinct(), "user_id", "left_semi").select("order_id").distinct().persist()
     if not erased.isEmpty():
+        ids = broadcast_up_to(erased, ERASED_ORDERS)
         for layer, table in BY_ORDER:
             if table == "orders":
                 _publish_marts(lake)
             rows = lake.read(layer, table)
-            lake.publish(rows.join(erased, "order_id", "left_anti").select(rows.columns), layer, table)
+            lake.publish(rows.join(ids, "order_id", "left_anti").select(rows.columns), layer, table)
+    erased.unpersist()
     # also without such orders: a run that was stopped may have left old versions
     for path in [path for t in tables for path in lake.remove_versions(*t, older_than=dt.timedelta(0))]:
         LOGGER.warning("files of an older version still hold erased rows: %s", path)

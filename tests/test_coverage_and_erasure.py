@@ -6,6 +6,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from retailflow.plans import erasure
 from retailflow.plans.baskets import fact_from, orders_by_dow_hour, top_products
 from retailflow.plans.coverage import order_coverage, product_order_coverage_job
 from retailflow.plans.erasure import erase_customers, store_grocery_tables
@@ -105,3 +106,15 @@ def test_a_stopped_erasure_is_finished_by_the_next(spark, tmp_path, monkeypatch)
     erase_customers(lake, customers)
     assert lake.read("bronze", "orders").filter("user_id % 5 = 0").isEmpty()
     assert all(lake.versions(*t).count() == 1 for t in [("bronze", "orders"), ("silver", "order_lines"), ("gold", "top_products")])
+
+
+def test_tables_are_not_shuffled_to_erase_a_few_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "MARTS", {})
+    lake = Lakehouse(spark, root=str(tmp_path))
+    for layer, table in erasure.BY_ORDER:
+        lake.publish(spark.range(1, 7).select(F.col("id").alias("order_id"), (F.col("id") % 3).alias("user_id")), layer, table)
+    plans, publish = [], lake.publish
+    monkeypatch.setattr(lake, "publish", lambda rows, *to: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or publish(rows, *to))
+    report = erase_customers(lake, spark.createDataFrame([(0,)], "user_id long")).collect()
+    assert [(r["rows_before"], r["rows_after"]) for r in report] == [(6, 4)] * 4
+    assert len(plans) == 4 and all("strategy=broadcast" in p for p in plans)
