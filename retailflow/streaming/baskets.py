@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.scalar import weekday_name
+from retailflow.operators.relational import spread_by
 from retailflow.streaming.common import BatchVersions, read_drops, read_or_empty, run_available, write_new_keys
 
 LINES_SCHEMA = (
@@ -21,6 +22,8 @@ ORDERS_SCHEMA = (
 )
 
 PAIR = ["product_id", "order_id"]
+FEW_ROWS = 1_000_000  # ids of so many rows fit into every task
+MOST_ROWS_PER_TASK = 5_000_000
 
 
 class BasketStreams:
@@ -47,9 +50,8 @@ class BasketStreams:
             lines = batch.groupBy("product_id").agg(
                 F.count(F.lit(1)).alias("lines"), F.lit(0).cast("long").alias("orders"), F.sum("reordered").alias("reordered")
             )
-            pairs = write_new_keys(
-                batch.filter("order_id IS NOT NULL"), batch_id, state, PAIR, [], PAIR, f"{self.ckpt}/product_counts_pairs"
-            )
+            bought = batch.filter("order_id IS NOT NULL").select(*PAIR)
+            pairs = write_new_keys(spread_by(bought, "order_id", most_rows_per_task=MOST_ROWS_PER_TASK), batch_id, state, PAIR, [], PAIR, few=batch.count() <= FEW_ROWS)
             orders = pairs.groupBy("product_id").agg(
                 F.lit(0).cast("long").alias("lines"), F.count(F.lit(1)).alias("orders"), F.lit(0).cast("long").alias("reordered")
             )
@@ -83,11 +85,11 @@ class BasketStreams:
         state = BatchVersions(self.spark, f"{self.ckpt}/order_cells_state")
         path = f"{self.out}/orders_by_dow_hour"
         cell = ["order_dow", "order_hour_of_day"]
+        first = ["_ingest_ts", "_source_file", *cell]
 
         def fold(batch: DataFrame, batch_id: int) -> None:
-            new = write_new_keys(
-                batch, batch_id, state, ["order_id"], ["_ingest_ts", "_source_file", *cell], ["order_id", *cell], f"{self.ckpt}/order_cells_firsts"
-            )
+            copies = spread_by(batch.select("order_id", *first), "order_id")
+            new = write_new_keys(copies, batch_id, state, ["order_id"], first, ["order_id", *cell], few=batch.count() <= FEW_ROWS)
             part = new.groupBy(*cell).agg(F.count(F.lit(1)).alias("orders"))
             prev = state.latest_before(batch_id)
             cells = part if prev is None else state.read(prev, "cells").unionByName(part)

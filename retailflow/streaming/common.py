@@ -77,13 +77,16 @@ class BatchVersions:
 
 
 def write_new_keys(
-    batch: DataFrame, batch_id: int, state: BatchVersions, keys: list[str], order_cols: list[str], payload: list[str], path: str
+    batch: DataFrame, batch_id: int, state: BatchVersions, keys: list[str], order_cols: list[str], payload: list[str],
+    path: str | None = None, few: bool = False,
 ) -> DataFrame:
     """Write the keys of ``batch`` that no earlier batch held to ``path/b=<batch_id>``; returns what was written.
 
     Each key comes with its smallest ``(order_cols…)`` copy.  The keys of all
     earlier batches are tables in ``state``, compared with the new ones in one
     sorted join, which needs no memory for keys that the batch doesn't hold.
+    A batch of ``few`` rows is sent to the earlier keys instead, which are then
+    only read.  Without ``path`` the rows are written once, into ``state``.
     A repeated batch leaves its own earlier attempt out of account.
     """
     spark = state.spark
@@ -93,8 +96,14 @@ def write_new_keys(
     if seen is not None:
         earlier = seen.select(*[F.col(k).alias(f"__seen_{i}") for i, k in enumerate(keys)])
         same = [F.col(k).eqNullSafe(F.col(f"__seen_{i}")) for i, k in enumerate(keys)]
+        if few:
+            earlier = earlier.join(F.broadcast(batch.select(*keys)), same, "left_semi")
         new = new.join(earlier, same, "left_anti")
-    new.select(*payload).write.mode("overwrite").parquet(f"{path}/b={batch_id}")
-    written = spark.read.schema(new.select(*payload).schema).parquet(f"{path}/b={batch_id}")
+    new = new.select(*payload)
+    if path is None:
+        state.write(batch_id, "keys", new)
+        return spark.read.schema(new.schema).parquet(f"{state.root}/keys/b={batch_id}")
+    new.write.mode("overwrite").parquet(f"{path}/b={batch_id}")
+    written = spark.read.schema(new.schema).parquet(f"{path}/b={batch_id}")
     state.write(batch_id, "keys", written.select(*keys))
     return written
