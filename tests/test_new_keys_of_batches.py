@@ -11,8 +11,8 @@ def test_keys_of_earlier_batches_are_left_out(spark, tmp_path, few):
     state = BatchVersions(spark, str(tmp_path / "state"))
     found = []
     for i, rows in enumerate(([(1, 7), (1, 7), (None, 8)], [(None, 8), (2, 7), (2, 7), (1, None)], [(1, None), (1, 7)])):
-        batch = spark.createDataFrame(rows, "a long, b long")
-        found.append({tuple(r) for r in write_new_keys(batch, i, state, ["a", "b"], [], ["a", "b"], few=few).collect()})
+        batch = spark.createDataFrame(rows, "x long, y long")
+        found.append({tuple(r) for r in write_new_keys(batch, i, state, ["x", "y"], [], ["x", "y"], few=few).collect()})
         state.complete(i)
     assert found == [{(1, 7), (None, 8)}, {(2, 7), (1, None)}, set()]
     assert not [p for p in tmp_path.iterdir() if p.name != "state"]
